@@ -2,7 +2,7 @@
 
 import pytest
 
-from tradeflow.operators import alerts, kpis, listings, margins, reorder, reports
+from tradeflow.operators import alerts, exports, kpis, listings, margins, quality, reorder, reports
 from tradeflow.sources.tables import Tables
 from tests.oracle import assert_matches_sql
 
@@ -58,6 +58,22 @@ CASES = {
     "profit_summary": (margins.profit_summary, margins.PROFIT_SUMMARY_SQL),
     "reorder_suggestions": (reorder.reorder_suggestions, reorder.REORDER_SUGGESTIONS_SQL),
     "notifications": (alerts.notifications, alerts.NOTIFICATIONS_SQL),
+    "validate_customers": (quality.validate_customers, quality.VALIDATE_CUSTOMERS_SQL),
+    "validate_products": (quality.validate_products, quality.VALIDATE_PRODUCTS_SQL),
+    "validate_suppliers": (quality.validate_suppliers, quality.VALIDATE_SUPPLIERS_SQL),
+    "validate_purchase_orders": (quality.validate_purchase_orders, quality.VALIDATE_PURCHASE_ORDERS_SQL),
+    "check_violations": (quality.check_violations, quality.CHECK_VIOLATIONS_SQL),
+    "unique_violations": (quality.unique_violations, quality.UNIQUE_VIOLATIONS_SQL),
+    "fk_violations": (quality.fk_violations, quality.FK_VIOLATIONS_SQL),
+    "order_total_mismatch": (quality.order_total_mismatch, quality.ORDER_TOTAL_MISMATCH_SQL),
+    "stock_reconciliation": (quality.stock_reconciliation, quality.STOCK_RECONCILIATION_SQL),
+    "duplicate_movements": (quality.duplicate_movements, quality.DUPLICATE_MOVEMENTS_SQL),
+    "export_customers": (exports.export_customers, exports.EXPORT_CUSTOMERS_SQL),
+    "export_products": (exports.export_products, exports.EXPORT_PRODUCTS_SQL),
+    "export_orders": (exports.export_orders, exports.EXPORT_ORDERS_SQL),
+    "export_transactions": (exports.export_transactions, exports.EXPORT_TRANSACTIONS_SQL),
+    "export_suppliers": (exports.export_suppliers, exports.EXPORT_SUPPLIERS_SQL),
+    "export_purchase_orders": (exports.export_purchase_orders, exports.EXPORT_PURCHASE_ORDERS_SQL),
 }
 
 
