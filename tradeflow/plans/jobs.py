@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators import alerts, kpis, listings, margins, reorder, reports
+from tradeflow.operators import alerts, changes, exports, kpis, listings, margins, quality, reorder, reports
+from tradeflow.plans import ingest, refresh
+from tradeflow.sources import drift
 from tradeflow.sources.tables import Tables
+from tradeflow.streaming import jobs as streaming_jobs
+from tradeflow.streaming.runner import fresh_location
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -231,3 +235,140 @@ def reorder_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def notifications(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.notifications(_t(spark, folder))
+
+
+# Data quality
+def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_customers(_t(spark, folder))
+
+
+def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_products(_t(spark, folder))
+
+
+def validate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_suppliers(_t(spark, folder))
+
+
+def validate_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_purchase_orders(_t(spark, folder))
+
+
+def check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_violations(_t(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_violations(_t(spark, folder))
+
+
+def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fk_violations(_t(spark, folder))
+
+
+def order_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_total_mismatch(_t(spark, folder))
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stock_reconciliation(_t(spark, folder))
+
+
+def duplicate_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_movements(_t(spark, folder))
+
+
+def schema_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.schema_audit(spark, folder)
+
+
+# Exports (the frames; ``exports.export_to_csv`` writes the files)
+def export_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_customers(_t(spark, folder))
+
+
+def export_products(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_products(_t(spark, folder))
+
+
+def export_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_orders(_t(spark, folder))
+
+
+def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_transactions(_t(spark, folder))
+
+
+def export_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_suppliers(_t(spark, folder))
+
+
+def export_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_purchase_orders(_t(spark, folder))
+
+
+# Maintenance changes driven by parameters (reports of the change)
+def cancel_stale_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.cancel_stale_orders(_t(spark, folder)).report
+
+
+def purge_inactive_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.purge_inactive_suppliers(_t(spark, folder)).report
+
+
+def purge_blocked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.purge_blocked_customers(_t(spark, folder)).report
+
+
+def purge_cancelled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.purge_cancelled_orders(_t(spark, folder)).report
+
+
+def delete_last_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.delete_last_movement(_t(spark, folder)).report
+
+
+def bulk_price_update(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.bulk_price_update(_t(spark, folder)).report
+
+
+def recompute_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.recompute_order_totals(_t(spark, folder)).report
+
+
+def po_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.po_bootstrap(_t(spark, folder)).report
+
+
+# Streaming jobs run over everything available, returning their final state
+def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_stock_levels(spark, folder)
+
+
+def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_order_totals(spark, folder)
+
+
+def stream_stock_admission(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_stock_admission(spark, folder)
+
+
+def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_status_changes(spark, folder)
+
+
+def stream_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_audit_counts(spark, folder)
+
+
+def stream_audit_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_audit_dedup(spark, folder)
+
+
+# Nightly batch
+def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_snapshot(spark, folder, fresh_location(spark, "ingest_snapshot"))
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.daily_refresh(spark, folder, fresh_location(spark, "daily_refresh"))
