@@ -162,3 +162,11 @@ def test_commit_writes_new_version(spark, tiny, tmp_path):
     t2 = commit(tiny, ch, str(tmp_path / "v2"))
     totals = {r.order_id: r.total_amount for r in t2.sales_order.collect()}
     assert totals[10] == Decimal("40.00") and totals[12] == Decimal("5.00")
+
+
+def test_new_ids_are_dense_ordered_and_after_the_maximum(spark):
+    existing = spark.createDataFrame([(5,), (17,)], "po_id long")
+    rows = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 3 % 5000).alias("k"))
+    got = changes.with_new_ids(rows, "po_id", existing, ["k"]).select("k", "po_id").toPandas()
+    got = got.sort_values("k")
+    assert list(got["po_id"]) == list(range(18, 18 + 5000))

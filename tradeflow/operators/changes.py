@@ -20,9 +20,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradeflow.functions.columns import round_money
 from tradeflow.functions.rules import strip_or_null, strip_text
@@ -43,18 +42,23 @@ class Change:
 def with_new_ids(rows: DataFrame, id_col: str, existing: DataFrame, order: list[str]) -> DataFrame:
     """Give ``rows`` fresh ids in ``id_col``: max existing id + 1, + 2, ... in ``order``.
 
-    ``zipWithIndex`` numbers the sorted rows partition by partition (one
-    small job counts the partitions), so no single task sees all rows.
+    The rows are sorted (range partitioned); within a partition the position
+    comes from ``monotonically_increasing_id`` (partition index in the high
+    bits, row position in the low bits), and each partition's offset is the
+    running count of the partitions before it.  Only the per-partition
+    counts -- one row per partition -- are gathered into one task.
     """
-    spark = rows.sparkSession
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
     body = rows.drop(id_col) if id_col in rows.columns else rows
-    ordered = body.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_idx", T.LongType(), False)])
-    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda p: tuple(p[0]) + (p[1],)), schema)
-    with_id = (indexed.crossJoin(F.broadcast(base))
-               .withColumn(id_col, F.col("_base") + F.col("_idx") + 1).drop("_base", "_idx"))
-    return with_id
+    tagged = (body.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", 33))
+              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_part", "_off"))
+    return (tagged.join(F.broadcast(offsets), "_part").crossJoin(F.broadcast(base))
+            .withColumn(id_col, F.col("_base") + F.col("_off") + F.col("_pos") + 1)
+            .drop("_mid", "_part", "_pos", "_off", "_base"))
 
 
 def audit_rows(df: DataFrame, table_name: str, operation: str, record_id: Column,

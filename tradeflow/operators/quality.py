@@ -207,19 +207,26 @@ CHECK_VIOLATIONS_SQL = _check_violations_sql()
 
 
 def unique_violations(t: Tables) -> DataFrame:
-    """Key values held by two or more rows where a primary key or unique rule forbids it."""
+    """Key values held by two or more rows where a primary key or unique rule forbids it.
+
+    All key rules of a table are checked in one scan: each row yields one
+    (key_columns, key_value) item per rule whose key has no null, and one
+    aggregate counts them.
+    """
     parts = []
     for name in TABLE_NAMES:
-        df = t.get(name)
+        items = []
         for cols in UNIQUE_KEYS[name]:
-            value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
             present = F.lit(True)
             for c in cols:
                 present = present & F.col(c).isNotNull()
-            parts.append(df.filter(present).groupBy(value.alias("key_value"))
-                         .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-                         .select(F.lit(name).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
-                                 "key_value", "rows"))
+            items.append(F.when(present, F.struct(
+                F.lit(",".join(cols)).alias("key_columns"),
+                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"))))
+        keys = t.get(name).select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("k"))
+        parts.append(keys.groupBy(F.col("k.key_columns").alias("key_columns"), F.col("k.key_value").alias("key_value"))
+                     .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+                     .select(F.lit(name).alias("table_name"), "key_columns", "key_value", "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -124,9 +124,10 @@ GROUP BY c.customer_id, c.name, c.customer_status
 def report_customer_history_v1(t: Tables) -> DataFrame:
     """Older customer history: one row per order line (and payment) with product and category.
 
-    The fact-to-fact join (lines to orders) shuffles on order_id, which is
-    not skewed (a few lines per order); customers, products and categories
-    are dimension joins.
+    The two fact-to-fact joins (lines to orders, then payments) both key on
+    order_id, which is not skewed (a few lines per order), and share one
+    hash partitioning; customers, products and categories are dimension
+    joins after that.
     """
     c = t.customer_account.select("customer_id", F.col("name").alias("customer_name"), "email",
                                   "customer_status")
@@ -135,8 +136,8 @@ def report_customer_history_v1(t: Tables) -> DataFrame:
     cat = t.product_category.select("category_id", "category_name")
     pay = t.payment.select("order_id", "payment_method")
     lines = t.order_detail.select("order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
-    return (lines.join(o, "order_id").join(c, "customer_id").join(p, "product_id")
-            .join(cat, "category_id").join(pay, "order_id", "left")
+    return (lines.join(o, "order_id").join(pay, "order_id", "left")
+            .join(c, "customer_id").join(p, "product_id").join(cat, "category_id")
             .select("customer_id", "customer_name", "email", "customer_status", "order_id", "order_date",
                     "order_status", "product_name", "category_name", "quantity", "unit_price",
                     (F.col("quantity") * F.col("unit_price")).alias("line_total"), "payment_method"))
