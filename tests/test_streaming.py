@@ -113,3 +113,22 @@ def test_restart_from_checkpoint_counts_each_row_once(spark, small, tmp_path):
         F.coalesce(F.sum(F.when(F.col("transaction_type") == "OUT", F.col("quantity"))), F.lit(0)).alias("o"),
         F.count(F.when(~F.coalesce(F.col("transaction_type").isin("IN", "OUT"), F.lit(False)), 1)).alias("g")))
     assert got == {r.product_id: (r.i, r.o, r.g) for r in expected.collect()}
+
+
+def test_refused_withdrawals_are_written_with_their_message(spark, tmp_path):
+    """Made-up ledger rows for one known and one unknown product."""
+    import datetime as dt
+    src = tmp_path / "landing"
+    ts = dt.datetime(2026, 3, 1)
+    ledger = spark.createDataFrame([(1, 1, "OUT", 4, ts), (2, 1, "OUT", 3, ts), (3, 1, "IN", 5, ts),
+                                    (4, 1, "OUT", 3, ts), (5, 9, "OUT", 50, ts)], SCHEMAS["stock_movement"])
+    ledger.coalesce(1).write.parquet(str(src / "stock_movement.parquet"))
+    products = spark.createDataFrame([(1, "Mouse", None, 6, 1)], SCHEMAS["product"])
+    stream = spark.readStream.schema(SCHEMAS["stock_movement"]).parquet(str(src / "stock_movement.parquet"))
+    sink = str(tmp_path / "out")
+    jobs.start_stock_admission(stream, products, str(tmp_path / "ckpt"), sink)
+    rejected = [tuple(r) for r in spark.read.parquet(f"{sink}/rejected").select("stock_txn_id", "message").collect()]
+    assert rejected == [(2, "Insufficient stock for product_id 1. Available: 2, Requested: 3")]
+    levels = {r.product_id: (r.opening_stock, r.admitted_out, r.rejected_out, r.closing_stock)
+              for r in jobs.current_stock_admission(spark, sink).collect()}
+    assert levels == {1: (6, 2, 1, 4), 9: (None, 1, 0, None)}

@@ -1,14 +1,16 @@
-"""The stock admission rule, applied to one product's movements in arrival order.
+"""The stock admission rule, applied to products' movements in arrival order.
 
 A withdrawal (OUT) is admitted only if the remaining stock covers it; a
-rejected withdrawal takes nothing.  Receipts (IN) add to the stock.  Other
+refused withdrawal takes nothing.  Receipts (IN) add to the stock.  Other
 movement types are skipped.  For an unknown product (no opening stock)
 every withdrawal is admitted and no level is kept.
 
-The rule is order dependent and not a running sum, so it is applied per
-product to rows sorted by arrival id.  This module is the per-group helper;
-Spark groups and distributes the products (``applyInPandas`` in batch,
-``applyInPandasWithState`` in streaming, where the level is the state).
+The rule is order dependent and not a running sum, so it is applied to rows
+sorted by (product, arrival id).  This module is the per-task helper; Spark
+groups and distributes the products: rows are grouped by a hash bucket of
+the product (``applyInPandas`` in batch, ``applyInPandasWithState`` in
+streaming, where each bucket's product levels are the state), so one
+Python call folds many products.
 """
 
 from __future__ import annotations
@@ -16,28 +18,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-
-def admit(kinds: np.ndarray, quantities: np.ndarray, level: int | None) -> tuple[np.ndarray, np.ndarray, int | None]:
-    """Decide each movement in order.
-
-    Returns (admitted flags for OUT rows, level before each row, final level).
-    ``level`` None means the product is unknown.
-    """
-    n = len(kinds)
-    admitted = np.zeros(n, dtype=bool)
-    before = np.zeros(n, dtype=np.int64)
-    for i in range(n):
-        kind, q = kinds[i], int(quantities[i])
-        before[i] = level if level is not None else 0
-        if kind == "IN":
-            if level is not None:
-                level += q
-        elif kind == "OUT":
-            if level is None or level >= q:
-                admitted[i] = True
-                if level is not None:
-                    level -= q
-    return admitted, before, level
+# A product's running entry: [known, opening, level, admitted, refused].
+KNOWN, OPENING, LEVEL, ADMITTED, REFUSED = range(5)
 
 
 def insufficient_message(product_id: int, available: int, requested: int) -> str:
@@ -45,14 +27,58 @@ def insufficient_message(product_id: int, available: int, requested: int) -> str
     return f"Insufficient stock for product_id {product_id}. Available: {available}, Requested: {requested}"
 
 
-def admit_frame(pdf: pd.DataFrame, level: int | None) -> tuple[pd.DataFrame, int | None]:
-    """Apply the rule to one product's rows (columns stock_txn_id, transaction_type, quantity).
+def new_entry(opening) -> list:
+    known = opening is not None and not pd.isna(opening)
+    start = int(opening) if known else None
+    return [known, start, start, 0, 0]
+
 
-    Returns the rows with ``admitted`` (for OUT rows) and ``available``
-    (level before the row), and the final level.
+def fold(book: dict, pdf: pd.DataFrame) -> tuple[pd.DataFrame, list]:
+    """Apply the rule to the rows of ``pdf`` (several products) in (product, arrival) order.
+
+    ``pdf`` has product_id, stock_txn_id, transaction_type, quantity and
+    opening_stock (used for a product not yet in ``book``).  ``book`` maps
+    product id to its running entry and is updated in place.  Returns the
+    rows sorted, with ``admitted`` (OUT rows taken) and ``available`` (level
+    before the row), and the product ids touched, in order.
     """
-    pdf = pdf.sort_values("stock_txn_id", kind="stable")
-    admitted, before, final = admit(pdf["transaction_type"].to_numpy(object),
-                                    pdf["quantity"].to_numpy(np.int64), level)
-    out = pdf.assign(admitted=admitted, available=before)
-    return out, final
+    order = np.lexsort((pdf["stock_txn_id"].to_numpy(np.int64), pdf["product_id"].to_numpy(np.int64)))
+    rows = pdf.iloc[order].reset_index(drop=True)
+    pids = rows["product_id"].tolist()
+    kinds = rows["transaction_type"].tolist()
+    qtys = rows["quantity"].tolist()
+    openings = rows["opening_stock"].tolist()
+    admitted = [False] * len(pids)
+    available = [0] * len(pids)
+    touched: list = []
+    current, entry = None, None
+    for i, pid in enumerate(pids):
+        if pid != current:
+            current = pid
+            entry = book.get(pid)
+            if entry is None:
+                entry = book[pid] = new_entry(openings[i])
+            touched.append(pid)
+        level = entry[LEVEL]
+        available[i] = level if level is not None else 0
+        kind, q = kinds[i], qtys[i]
+        if kind == "IN":
+            if entry[KNOWN]:
+                entry[LEVEL] = level + q
+        elif kind == "OUT":
+            if not entry[KNOWN] or level >= q:
+                admitted[i] = True
+                entry[ADMITTED] += 1
+                if entry[KNOWN]:
+                    entry[LEVEL] = level - q
+            else:
+                entry[REFUSED] += 1
+    return rows.assign(admitted=admitted, available=available), touched
+
+
+def admit_frame(pdf: pd.DataFrame, level: int | None) -> tuple[pd.DataFrame, int | None]:
+    """The rule for one product's rows (stock_txn_id, transaction_type, quantity) from ``level``."""
+    rows = pdf.assign(product_id=0, opening_stock=level)
+    book: dict = {}
+    out, _ = fold(book, rows)
+    return out.drop(columns=["opening_stock"]), book[0][LEVEL] if book else level

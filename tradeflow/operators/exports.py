@@ -1,14 +1,15 @@
 """CSV exports for download: six listings with fixed header lines.
 
-``*_export`` functions build the frame (columns named as in the file,
-without ordering); ``write_csv`` writes it with the download conventions:
-header line, CRLF line ends, a field quoted only when it must be (inner
-quotes doubled), nulls as empty fields, text exactly as stored.
+``export_*`` functions build the frame (one column per file column, no
+ordering); ``write_csv`` writes it with the download conventions: header
+line, CRLF line ends, a field quoted only when it must be (inner quotes
+doubled), nulls as empty fields, text exactly as stored, decimals as plain
+text with their two places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_decimal, day_text, minute_text, stock_band
@@ -145,33 +146,41 @@ EXPORTS = {
     "export_purchase_orders": (export_purchase_orders, PURCHASE_ORDER_HEADER, ("po_id", False)),
 }
 
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+def csv_field(c: Column) -> Column:
+    """A value as a CSV field: empty for null, quoted (inner quotes doubled) only when it holds
+    a comma, a quote or a line break, otherwise the text as stored."""
+    text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+
+
+def csv_line(values: list[str]) -> str:
+    """The same quoting rule for a header line built on the driver."""
+    def field(v: str) -> str:
+        return '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ',"\r\n') else v
+    return ",".join(field(v) for v in values)
 
 
 def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[str, bool],
               single_file: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV under ``path`` with the download conventions.
-
-    ``single_file`` gives one part file in row order (one writing task, as
-    a single download file requires).  With ``single_file=False`` the rows
-    are range-partitioned by the order and every part file is written in
-    parallel; reading the parts in name order gives the rows in order.
+    """Write ``df`` as CSV under ``path``: header line, CRLF line ends, rows in ``order``.
+
+    Each row becomes one text line built by column expressions, so values are
+    written exactly as stored (a line break inside a value stays as it is).
+    ``single_file`` gives one part file (one writing task, as a single
+    download file requires).  With ``single_file=False`` the rows are range
+    partitioned by the order and every part is written in parallel; reading
+    the parts in name order gives the header and then the rows in order.
     """
     col, ascending = order
-    ordered = df.orderBy(F.col(col).asc() if ascending else F.col(col).desc()).toDF(*header)
+    body = df.select(F.lit(1).alias("_part"), F.col(col).alias("_key"),
+                     F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
+    head = df.sparkSession.createDataFrame([(0, None, csv_line(list(header)))], body.schema)
+    key = F.col("_key").asc() if ascending else F.col("_key").desc()
+    lines = head.unionByName(body).orderBy(F.col("_part"), key)
     if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+        lines = lines.coalesce(1)
+    lines.select("value").write.mode(mode).option("lineSep", "\r\n").text(path)
 
 
 def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.admission import admit_frame
+from tradeflow.functions.admission import fold
 from tradeflow.operators.changes import (DEFAULT_AS_OF, Change, _add_stock, _ledger_rows, with_new_ids)
 from tradeflow.sources.tables import FOREIGN_KEYS, PAYMENT_METHODS, SCHEMAS, TABLE_NAMES, Tables
 
@@ -34,23 +34,24 @@ ADMISSION_SCHEMA = T.StructType([
 ])
 
 
-def admit_movements(moves: DataFrame, opening: DataFrame) -> DataFrame:
+def admit_movements(moves: DataFrame, opening: DataFrame, buckets: int = 256) -> DataFrame:
     """Batch form of the admission rule over (product_id, stock_txn_id, transaction_type, quantity).
 
-    ``opening`` holds (product_id, opening_stock).  Each product's rows are
-    one group of ``applyInPandas``; products are spread over tasks by the
-    shuffle.  Use it on bounded change sets; for a ledger stream the
-    streaming job carries the level from batch to batch instead.
+    ``opening`` holds (product_id, opening_stock).  Rows are grouped by a
+    hash bucket of the product and each bucket is folded in (product,
+    arrival) order in one ``applyInPandas`` call; a product's rows stay in
+    one task.  For a ledger stream the streaming job carries the levels from
+    batch to batch instead.
     """
-    joined = moves.join(opening.select("product_id", F.col("opening_stock").cast("bigint")), "product_id", "left")
+    joined = (moves.join(opening.select("product_id", F.col("opening_stock").cast("bigint")), "product_id", "left")
+              .withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
+    names = [f.name for f in ADMISSION_SCHEMA.fields]
 
-    def per_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf["opening_stock"].iloc[0]
-        level = None if pd.isna(first) else int(first)
-        out, _ = admit_frame(pdf, level)
-        return out[[f.name for f in ADMISSION_SCHEMA.fields]]
+    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, _ = fold({}, pdf)
+        return rows[names]
 
-    return joined.groupBy("product_id").applyInPandas(per_product, ADMISSION_SCHEMA)
+    return joined.groupBy("_bucket").applyInPandas(per_bucket, ADMISSION_SCHEMA)
 
 
 def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: DataFrame,

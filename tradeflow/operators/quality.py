@@ -159,7 +159,11 @@ def broken_rules(df: DataFrame, table: str) -> Column:
 
 
 def check_violations(t: Tables) -> DataFrame:
-    """Rows that break a declared not-null, length or value rule, counted per key."""
+    """Rows that break a declared not-null, length or value rule, counted per key.
+
+    One scan per table; each table's broken-rule items are combined map-side
+    by their own aggregate before the small results are unioned.
+    """
     parts = []
     for name in TABLE_NAMES:
         df = t.get(name)

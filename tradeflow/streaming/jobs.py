@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tradeflow.functions.admission import admit_frame, insufficient_message
+from tradeflow.functions.admission import ADMITTED, LEVEL, OPENING, REFUSED, fold, insufficient_message
 from tradeflow.sources.tables import SCHEMAS, read_table
 from tradeflow.streaming.runner import (batch_writer, fresh_location, latest_per_key, read_batches, run_to_end,
                                         table_stream)
@@ -98,50 +99,59 @@ ADMISSION_OUT = T.StructType([
     T.StructField("rejected_out", T.LongType()), T.StructField("closing_stock", T.LongType()),
     T.StructField("stock_txn_id", T.LongType()), T.StructField("message", T.StringType())])
 ADMISSION_STATE = T.StructType([
-    T.StructField("known", T.BooleanType()), T.StructField("opening", T.LongType()),
-    T.StructField("level", T.LongType()), T.StructField("admitted", T.LongType()),
-    T.StructField("rejected", T.LongType())])
+    T.StructField("product_id", T.ArrayType(T.LongType())), T.StructField("known", T.ArrayType(T.BooleanType())),
+    T.StructField("opening", T.ArrayType(T.LongType())), T.StructField("level", T.ArrayType(T.LongType())),
+    T.StructField("admitted", T.ArrayType(T.LongType())), T.StructField("rejected", T.ArrayType(T.LongType()))])
+ADMISSION_BUCKETS = 256
 
 
 def _admission_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One product's rows of one micro-batch, decided in arrival order against the carried level."""
-    product_id = int(key[0])
-    pdf = pd.concat(list(batches), ignore_index=True)
+    """One bucket's rows of one micro-batch, decided per product in arrival order.
+
+    The state holds the running entry of every product of the bucket seen so far.
+    """
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    book: dict = {}
     if state.exists:
-        known, opening, level, admitted, rejected = state.get
-    else:
-        first = pdf["opening_stock"].iloc[0]
-        known = not pd.isna(first)
-        opening = int(first) if known else None
-        level, admitted, rejected = opening, 0, 0
-    decided, final = admit_frame(pdf, level if known else None)
-    outs = decided[decided["transaction_type"] == "OUT"]
-    refused = outs[~outs["admitted"]]
-    admitted += int(outs["admitted"].sum())
-    rejected += len(refused)
-    state.update((known, opening, final if known else None, admitted, rejected))
-    summary = pd.DataFrame([{"kind": "level", "product_id": product_id,
-                             "opening_stock": opening if known else None, "admitted_out": admitted,
-                             "rejected_out": rejected, "closing_stock": final if known else None,
-                             "stock_txn_id": None, "message": None}])
+        for entry in zip(*state.get):
+            book[entry[0]] = list(entry[1:])
+    rows, touched = fold(book, pdf)
+    state.update(tuple(list(col) for col in zip(*[(pid, *e) for pid, e in book.items()])))
+    refused = rows[(rows["transaction_type"] == "OUT") & ~rows["admitted"]]
+    entries = [book[pid] for pid in touched]
+    levels = pd.DataFrame({
+        "kind": "level", "product_id": np.array(touched, dtype=np.int64),
+        "opening_stock": pd.array([e[OPENING] for e in entries], dtype="Int32"),
+        "admitted_out": pd.array([e[ADMITTED] for e in entries], dtype="Int64"),
+        "rejected_out": pd.array([e[REFUSED] for e in entries], dtype="Int64"),
+        "closing_stock": pd.array([e[LEVEL] for e in entries], dtype="Int64"),
+        "stock_txn_id": pd.array([None] * len(entries), dtype="Int64"), "message": None})
     rejects = pd.DataFrame({
-        "kind": "rejected", "product_id": product_id, "opening_stock": opening if known else None,
-        "admitted_out": None, "rejected_out": None, "closing_stock": None,
-        "stock_txn_id": refused["stock_txn_id"].astype("int64"),
-        "message": [insufficient_message(product_id, int(a), int(q))
-                    for a, q in zip(refused["available"], refused["quantity"])]})
-    yield pd.concat([summary, rejects], ignore_index=True).astype(
-        {"opening_stock": "Int32", "admitted_out": "Int64", "rejected_out": "Int64", "closing_stock": "Int64",
-         "stock_txn_id": "Int64"})
-
-
-def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: str, sink: str):
-    """Admit or refuse each withdrawal in arrival order; refused rows are written with their message."""
+        "kind": "rejected", "product_id": refused["product_id"].to_numpy(np.int64),
+        "opening_stock": pd.array([None] * len(refused), dtype="Int32"),
+        "admitted_out": pd.array([None] * len(refused), dtype="Int64"),
+        "rejected_out": pd.array([None] * len(refused), dtype="Int64"),
+        "closing_stock": pd.array([None] * len(refused), dtype="Int64"),
+        "stock_txn_id": pd.array(refused["stock_txn_id"].tolist(), dtype="Int64"),
+        "message": [insufficient_message(p, a, q) for p, a, q in
+                    zip(refused["product_id"].tolist(), refused["available"].tolist(), refused["quantity"].tolist())]})
+    yield pd.concat([levels, rejects], ignore_index=True) if len(rejects) else levels
+
+
+def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: str, sink: str,
+                          buckets: int = ADMISSION_BUCKETS):
+    """Admit or refuse each withdrawal in arrival order; refused rows are written with their message.
+
+    Products are grouped by a hash bucket so that one Python call folds many
+    products; each product's rows still go to exactly one task.
+    """
     opening = products.groupBy("product_id").agg(F.first("stock_quantity").alias("opening_stock"))
     rows = (ledger.select("stock_txn_id", "product_id", "transaction_type", "quantity")
             .filter(F.col("product_id").isNotNull())
-            .join(opening, "product_id", "left"))
-    decided = rows.groupBy("product_id").applyInPandasWithState(
+            .join(opening, "product_id", "left")
+            .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
+    decided = rows.groupBy("bucket").applyInPandasWithState(
         _admission_step, ADMISSION_OUT, ADMISSION_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
