@@ -7,6 +7,8 @@ Date patterns follow the report formats of the operations pages
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,14 @@ def sum_or_zero(c: Column) -> Column:
 
 def as_decimal(c: Column, precision: int = 38, scale: int = 2) -> Column:
     return c.cast(f"decimal({precision},{scale})")
+
+
+def ntz(value) -> Column:
+    """A date or date-time as a zone-free timestamp literal.
+
+    ``lit(datetime)`` would make a zoned timestamp in the local zone of the
+    Python process; the tables hold zone-free times, so literals must too.
+    """
+    if not hasattr(value, "hour"):
+        value = dt.datetime.combine(value, dt.time())
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")

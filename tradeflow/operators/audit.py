@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.columns import ntz
 from tradeflow.operators.changes import DEFAULT_AS_OF, DEFAULT_USER
 
 
@@ -31,4 +32,4 @@ def audit_from_diff(old: DataFrame, new: DataFrame, key: str, table_name: str, f
                     op.alias("operation"), F.col("_k").cast("bigint").alias("record_id"),
                     F.lit(changed_by).alias("changed_by"),
                     F.to_json("_old").alias("old_values"), F.to_json("_new").alias("new_values"),
-                    F.lit(at).cast("timestamp_ntz").alias("changed_at")))
+                    ntz(at).alias("changed_at")))

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.columns import round_money
+from tradeflow.functions.columns import ntz, round_money
 from tradeflow.functions.rules import strip_or_null, strip_text
 from tradeflow.operators import quality
 from tradeflow.sources.tables import ORDER_STATUSES, SCHEMAS, Tables
@@ -71,7 +71,7 @@ def audit_rows(df: DataFrame, table_name: str, operation: str, record_id: Column
         record_id.cast("bigint").alias("record_id"), F.lit(changed_by).alias("changed_by"),
         (old_values if old_values is not None else null_text).alias("old_values"),
         (new_values if new_values is not None else null_text).alias("new_values"),
-        F.lit(at).cast("timestamp_ntz").alias("changed_at"))
+        ntz(at).alias("changed_at"))
 
 
 def append_audit(t: Tables, rows: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _ledger_rows(t: Tables, rows: DataFrame, kind: str, at: dt.datetime, order:
     """New stock ledger rows (product_id, quantity) of one type, dated ``at``, with new ids."""
     extra = [c for c in order if c not in ("product_id", "quantity")]
     body = rows.select("product_id", F.lit(kind).alias("transaction_type"), F.col("quantity").cast("int"),
-                       F.lit(at).cast("timestamp_ntz").alias("transaction_date"), *extra)
+                       ntz(at).alias("transaction_date"), *extra)
     names = [f.name for f in SCHEMAS["stock_movement"].fields]
     return with_new_ids(body, "stock_txn_id", t.stock_movement, order).select(*names)
 
@@ -192,7 +192,7 @@ def create_purchase_orders(t: Tables, requests: DataFrame, changed_by: str = DEF
            .select("product_id", "supplier_id", "quantity", "unit_cost", "accepted", "errors"))
     ok = rep.filter("accepted")
     rows = ok.select(F.lit(None).cast("bigint").alias("po_id"), "supplier_id", "product_id", "quantity", "unit_cost",
-                     F.lit("Pending").alias("po_status"), F.lit(at).cast("timestamp_ntz").alias("created_at"))
+                     F.lit("Pending").alias("po_status"), ntz(at).alias("created_at"))
     names = [f.name for f in SCHEMAS["purchase_order"].fields]
     new_po = with_new_ids(rows, "po_id", t.purchase_order, ["product_id", "supplier_id"]).select(*names)
     audit = audit_rows(new_po, "Purchase_Order", "INSERT", F.col("po_id"), None,
@@ -303,7 +303,7 @@ def cancel_stale_orders(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date(), days:
     at = dt.datetime.combine(as_of, dt.time())
     cutoff = at - dt.timedelta(days=days)
     o = t.sales_order
-    stale = o.filter((F.col("order_status") == "Pending") & (F.col("order_date") < F.lit(cutoff))).select("order_id")
+    stale = o.filter((F.col("order_status") == "Pending") & (F.col("order_date") < ntz(cutoff))).select("order_id")
     back = (t.order_detail.filter(F.col("quantity") > 0).join(stale, "order_id", "left_semi")
             .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity")))
     existing = t.product.select("product_id")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.columns import (as_decimal, month_abbrev, month_year_text,
+from tradeflow.functions.columns import (as_decimal, month_abbrev, month_year_text, ntz,
                                          padded_month_year_text)
 from tradeflow.operators import reports
 from tradeflow.sources.tables import Tables
@@ -45,7 +45,7 @@ def dashboard_kpis(t: Tables, as_of: dt.date = DEFAULT_AS_OF, period=30) -> Data
     since = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(days=days)
     pay = t.payment.select("order_id", "amount")
     o = t.sales_order
-    recent_done = (o.filter((F.col("order_status") == "Completed") & (F.col("order_date") >= F.lit(since)))
+    recent_done = (o.filter((F.col("order_status") == "Completed") & (F.col("order_date") >= ntz(since)))
                    .select("order_id"))
     revenue = pay.agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("total_revenue"))
     period_rev = (pay.join(recent_done, "order_id", "left_semi")

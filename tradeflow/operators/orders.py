@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.admission import fold
+from tradeflow.functions.columns import ntz
 from tradeflow.operators.changes import (DEFAULT_AS_OF, Change, _add_stock, _ledger_rows, with_new_ids)
 from tradeflow.sources.tables import FOREIGN_KEYS, PAYMENT_METHODS, SCHEMAS, TABLE_NAMES, Tables
 
@@ -103,7 +104,7 @@ def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: Data
     new_pay = with_new_ids(payments.join(ok.select("order_id"), "order_id", "left_semi")
                            .select(F.lit(None).cast("bigint").alias("transaction_id"), "order_id", "amount",
                                    "payment_method", F.lit("Paid").alias("payment_status"),
-                                   F.lit(at).cast("timestamp_ntz").alias("transaction_date")),
+                                   ntz(at).alias("transaction_date")),
                            "transaction_id", t.payment, ["order_id"]).select(
         *[f.name for f in SCHEMAS["payment"].fields])
     out_rows = new_lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))

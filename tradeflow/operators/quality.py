@@ -86,10 +86,10 @@ def validate_purchase_orders(t: Tables) -> DataFrame:
 
 
 _WS = R.WHITE
-_BLANK_SQL = rf"(name IS NULL OR regexp_matches(name, '\A[{_WS}]*\z'))"
+BLANK_NAME_SQL = rf"(name IS NULL OR regexp_matches(name, '\A[{_WS}]*\z'))"
 
 
-def _nonempty_bad_sql(col: str, pattern: str) -> str:
+def nonempty_bad_sql(col: str, pattern: str) -> str:
     return f"({col} IS NOT NULL AND {col} <> '' AND NOT regexp_matches({col}, '{pattern}'))"
 
 
@@ -102,19 +102,19 @@ SELECT {key}, errors FROM (
 
 
 VALIDATE_CUSTOMERS_SQL = _errors_sql("customer_id", "customer_account", [
-    (_BLANK_SQL, CUSTOMER_MESSAGES[0]),
-    (_nonempty_bad_sql("email", R.EMAIL_PATTERN), CUSTOMER_MESSAGES[1]),
-    (_nonempty_bad_sql("phone", R.PHONE_PATTERN), CUSTOMER_MESSAGES[2]),
+    (BLANK_NAME_SQL, CUSTOMER_MESSAGES[0]),
+    (nonempty_bad_sql("email", R.EMAIL_PATTERN), CUSTOMER_MESSAGES[1]),
+    (nonempty_bad_sql("phone", R.PHONE_PATTERN), CUSTOMER_MESSAGES[2]),
     ("coalesce(customer_status NOT IN ('Active', 'Inactive', 'Blocked'), true)", CUSTOMER_MESSAGES[3])])
 
 VALIDATE_PRODUCTS_SQL = _errors_sql("product_id", "product", [
-    (_BLANK_SQL, PRODUCT_MESSAGES[0]), ("coalesce(price <= 0, true)", PRODUCT_MESSAGES[1]),
+    (BLANK_NAME_SQL, PRODUCT_MESSAGES[0]), ("coalesce(price <= 0, true)", PRODUCT_MESSAGES[1]),
     ("coalesce(stock_quantity < 0, true)", PRODUCT_MESSAGES[2]),
     ("category_id IS NULL", PRODUCT_MESSAGES[3])])
 
 VALIDATE_SUPPLIERS_SQL = _errors_sql("supplier_id", "supplier_firm", [
-    (_BLANK_SQL, SUPPLIER_MESSAGES[0]),
-    (_nonempty_bad_sql("contact", R.PHONE_PATTERN), SUPPLIER_MESSAGES[1]),
+    (BLANK_NAME_SQL, SUPPLIER_MESSAGES[0]),
+    (nonempty_bad_sql("contact", R.PHONE_PATTERN), SUPPLIER_MESSAGES[1]),
     ("coalesce(supplier_status NOT IN ('Active', 'Inactive'), true)", SUPPLIER_MESSAGES[2])])
 
 VALIDATE_PURCHASE_ORDERS_SQL = _errors_sql("po_id", "purchase_order", [

@@ -19,6 +19,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.columns import ntz
 from tradeflow.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -33,7 +34,7 @@ def reorder_suggestions(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     preferred = (t.supplier_product.select("supplier_id", "product_id").join(active, "supplier_id")
                  .groupBy("product_id").agg(F.min("name").alias("_supplier")))
     recent_done = (t.sales_order
-                   .filter((F.col("order_status") == "Completed") & (F.col("order_date") >= F.lit(since)))
+                   .filter((F.col("order_status") == "Completed") & (F.col("order_date") >= ntz(since)))
                    .select("order_id"))
     sold = (t.order_detail.join(recent_done, "order_id", "left_semi").groupBy("product_id")
             .agg(F.sum("quantity").alias("_sold")))
@@ -109,7 +110,7 @@ def reorder_audit_row(suggestions: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         F.lit(changed_by).alias("changed_by"), F.lit(None).cast("string").alias("old_values"),
         F.to_json(F.struct(F.col("n").alias("products_analysed"),
                            F.lit(False).alias("ai_powered"))).alias("new_values"),
-        F.lit(at).cast("timestamp_ntz").alias("changed_at"))
+        ntz(at).alias("changed_at"))
 
 
 def reorder_audit_json(n: int) -> str:

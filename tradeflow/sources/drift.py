@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tradeflow.functions.columns import day_text, minute_text
+from tradeflow.functions.columns import day_text, minute_text, ntz
 from tradeflow.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -34,7 +34,7 @@ def migrate_stock_columns(ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
     if "transaction_type" not in out.columns:
         out = out.withColumn("transaction_type", F.lit("OUT"))
     if "transaction_date" not in out.columns:
-        out = out.withColumn("transaction_date", F.lit(as_of).cast("timestamp_ntz"))
+        out = out.withColumn("transaction_date", ntz(as_of))
     return out
 
 

@@ -235,21 +235,29 @@ COUNT_SCHEMA = T.StructType([
 LATENESS = "16 days"
 
 
+def _hour_of(col: str):
+    """The stored time cut to its hour, still without a zone."""
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def start_audit_counts(audit: DataFrame, checkpoint: str, sink: str, lateness: str = LATENESS):
     """Events per (hour, table, operation); a window's count is final once the watermark passes it.
 
     The watermark trails the newest event by ``lateness`` (events arrive up
     to 15 days late), which also bounds the state: older windows are dropped
-    from it once closed.  Audit times carry no zone; they are read as UTC
-    timestamps for the watermark (the session zone is UTC).
+    from it once closed.  Audit times carry no zone: the hour is taken from
+    the stored time itself, and the watermark runs on the instant whose UTC
+    wall clock equals it, so both agree in any session time zone.
     """
+    zone = audit.sparkSession.conf.get("spark.sql.session.timeZone")
     counts = (audit.filter(F.col("changed_at").isNotNull())
-              .withColumn("_event_time", F.col("changed_at").cast("timestamp"))
+              .withColumn("_event_time", F.to_utc_timestamp(F.col("changed_at").cast("timestamp"), zone))
               .withWatermark("_event_time", lateness)
-              .groupBy(F.window("_event_time", "1 hour"), "table_name", "operation")
+              .groupBy(F.window("_event_time", "1 hour"), _hour_of("changed_at").alias("window_start"),
+                       "table_name", "operation")
               .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "table_name", "operation",
-                      "events"))
+              .select("window_start", "table_name", "operation", "events"))
     return run_to_end(counts, checkpoint, batch_writer(sink), "update")
 
 
@@ -269,15 +277,25 @@ DEDUP_STATE = T.StructType([T.StructField("first_log_id", T.LongType()), T.Struc
 
 
 def _dedup_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[pdf["log_id"].idxmin()]
+    """Count one content group's copies and keep its first delivery.
+
+    The group's rows arrive in chunks; only the running count and the row
+    with the smallest log id are kept, so a group of any size needs one
+    chunk of memory.
+    """
+    seen, first = 0, None
+    for pdf in batches:
+        seen += len(pdf)
+        row = pdf.loc[pdf["log_id"].idxmin()]
+        if first is None or int(row["log_id"]) < int(first["log_id"]):
+            first = row
     if state.exists:
         first_id, copies = state.get
         clean = None
     else:
         first_id, copies = int(first["log_id"]), 0
         clean = first
-    copies += len(pdf)
+    copies += seen
     state.update((first_id, copies))
     rows = [{"kind": "count", "log_id": first_id, "copies": copies}]
     if clean is not None:
