@@ -2,7 +2,7 @@
 
 import pytest
 
-from tradeflow.operators import alerts, exports, kpis, listings, margins, quality, reorder, reports
+from tradeflow.operators import alerts, exports, insights, kpis, listings, margins, quality, reorder, reports
 from tradeflow.sources.tables import Tables
 from tests.oracle import assert_matches_sql
 
@@ -74,6 +74,9 @@ CASES = {
     "export_transactions": (exports.export_transactions, exports.EXPORT_TRANSACTIONS_SQL),
     "export_suppliers": (exports.export_suppliers, exports.EXPORT_SUPPLIERS_SQL),
     "export_purchase_orders": (exports.export_purchase_orders, exports.EXPORT_PURCHASE_ORDERS_SQL),
+    "receivables_aging": (insights.receivables_aging, insights.RECEIVABLES_AGING_SQL),
+    "category_sales_monthly": (insights.category_sales_monthly, insights.CATEGORY_SALES_MONTHLY_SQL),
+    "dead_stock": (insights.dead_stock, insights.DEAD_STOCK_SQL),
 }
 
 

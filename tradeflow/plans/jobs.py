@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators import alerts, changes, exports, kpis, listings, margins, quality, reorder, reports
+from tradeflow.operators import (alerts, changes, exports, insights, kpis, listings, margins, quality, reorder,
+                                 reports)
 from tradeflow.plans import ingest, refresh
 from tradeflow.sources import drift
 from tradeflow.sources.tables import Tables
@@ -372,3 +373,16 @@ def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.daily_refresh(spark, folder, fresh_location(spark, "daily_refresh"))
+
+
+# Further analyses
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.receivables_aging(_t(spark, folder))
+
+
+def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_sales_monthly(_t(spark, folder))
+
+
+def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.dead_stock(_t(spark, folder))
