@@ -151,6 +151,14 @@ def record_key(table: str) -> Column:
     return F.concat(F.col(cols[0]).cast("string"), F.lit("|"), F.col(cols[1]).cast("string"))
 
 
+def breaks_any(table: str) -> Column:
+    """True when the row breaks at least one declared rule (a plain OR, cheap to evaluate)."""
+    out = F.lit(False)
+    for _, _, cond in table_rules(table):
+        out = out | cond
+    return out
+
+
 def broken_rules(df: DataFrame, table: str) -> Column:
     """Array of (column_name, rule) structs of the rules this row breaks."""
     items = [F.when(cond, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
@@ -161,14 +169,15 @@ def broken_rules(df: DataFrame, table: str) -> Column:
 def check_violations(t: Tables) -> DataFrame:
     """Rows that break a declared not-null, length or value rule, counted per key.
 
-    One scan per table; each table's broken-rule items are combined map-side
-    by their own aggregate before the small results are unioned.
+    One scan per table; rows that break nothing are dropped by a plain
+    filter before the per-row list of broken rules is built, and each
+    table's items are combined map-side before the small results are unioned.
     """
     parts = []
     for name in TABLE_NAMES:
         df = t.get(name)
-        parts.append(df.select(record_key(name).alias("record_key"),
-                               F.explode(broken_rules(df, name)).alias("r"))
+        parts.append(df.filter(breaks_any(name))
+                     .select(record_key(name).alias("record_key"), F.explode(broken_rules(df, name)).alias("r"))
                      .groupBy(F.lit(name).alias("table_name"), F.col("r.column_name").alias("column_name"),
                               F.col("r.rule").alias("rule"), "record_key")
                      .agg(F.count(F.lit(1)).alias("rows")))

@@ -54,15 +54,23 @@ def _missing_values(t: Tables, fk) -> DataFrame:
 
 
 def marked(t: Tables, name: str) -> DataFrame:
-    """The table with ``broken_rules``: names ('column:rule') of every rule the row breaks."""
+    """The table with ``broken_rules``: names ('column:rule') of every rule the row breaks.
+
+    The list is built only for rows that break something (a plain OR of the
+    rules decides); clean rows get an empty list.
+    """
     df = t.get(name)
-    items = [F.when(cond, F.lit(f"{col}:{rule}")) for col, rule, cond in table_rules(name)]
+    conds = [(f"{col}:{rule}", cond) for col, rule, cond in table_rules(name)]
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == name):
         flag = f"_orphan{i}"
         df = df.join(_missing_values(t, fk).withColumn(flag, F.lit(True)), fk.column, "left")
-        items.append(F.when(F.col(flag), F.lit(f"{fk.column}:fk")))
+        conds.append((f"{fk.column}:fk", F.coalesce(F.col(flag), F.lit(False))))
+    any_broken = F.lit(False)
+    for _, cond in conds:
+        any_broken = any_broken | cond
+    listed = F.filter(F.array(*[F.when(cond, F.lit(label)) for label, cond in conds]), lambda x: x.isNotNull())
     cols = [f.name for f in SCHEMAS[name].fields]
-    return df.select(*cols, F.filter(F.array(*items), lambda x: x.isNotNull()).alias("broken_rules"))
+    return df.select(*cols, F.when(any_broken, listed).otherwise(F.array().cast("array<string>")).alias("broken_rules"))
 
 
 def split(t: Tables, name: str) -> tuple[DataFrame, DataFrame]:
