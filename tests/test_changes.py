@@ -170,3 +170,13 @@ def test_new_ids_are_dense_ordered_and_after_the_maximum(spark):
     got = changes.with_new_ids(rows, "po_id", existing, ["k"]).select("k", "po_id").toPandas()
     got = got.sort_values("k")
     assert list(got["po_id"]) == list(range(18, 18 + 5000))
+
+
+def test_set_fields_by_key_sets_and_adds(spark, tiny):
+    changes_df = spark.createDataFrame([(1, 3), (3, -10), (77, 5)], "product_id long, stock_quantity int")
+    ch = changes.set_fields_by_key(tiny, "product", changes_df, add=("stock_quantity",))
+    assert {r.product_id: r.stock_quantity for r in ch.tables["product"].collect()} == {1: 8, 2: 0, 3: 90}
+    assert sorted(r.product_id for r in ch.report.collect()) == [1, 3]
+    prices = spark.createDataFrame([(2, Decimal("4.50"))], "product_id long, price decimal(10,2)")
+    ch2 = changes.set_fields_by_key(tiny, "product", prices)
+    assert {r.product_id: r.price for r in ch2.tables["product"].collect()}[2] == Decimal("4.50")

@@ -292,6 +292,34 @@ def delete_suppliers_guarded(t: Tables, requests: DataFrame, changed_by: str = D
                            "Cannot delete — has %d supply record(s).", requests, changed_by, at)
 
 
+def set_fields_by_key(t: Tables, table: str, changes: DataFrame, add: tuple[str, ...] = ()) -> Change:
+    """Keyed updates of a few columns: set new values, or add deltas to the columns in ``add``.
+
+    ``changes`` holds the table's key column (unique) and the columns to
+    change; a null leaves the column as it is.  Keys that match no row
+    change nothing.  The report lists the changed keys with old and new
+    values as JSON.
+    """
+    current = t.get(table)
+    key = SCHEMAS[table].fields[0].name
+    fields = [c for c in changes.columns if c != key]
+    renamed = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in fields])
+    joined = current.join(renamed, key, "left")
+    hit = F.col(f"_new_{fields[0]}").isNotNull() if fields else F.lit(False)
+    for c in fields[1:]:
+        hit = hit | F.col(f"_new_{c}").isNotNull()
+    updated = {}
+    for c in fields:
+        new = F.col(f"_new_{c}")
+        value = (F.col(c) + F.coalesce(new, F.lit(0))) if c in add else F.coalesce(new, F.col(c))
+        updated[c] = value.cast(current.schema[c].dataType)
+    new_table = joined.select(*[updated.get(c, F.col(c)).alias(c) for c in current.columns])
+    report = (joined.filter(hit)
+              .select(key, F.to_json(F.struct(*[F.col(c) for c in fields])).alias("old_values"),
+                      F.to_json(F.struct(*[updated[c].alias(c) for c in fields])).alias("new_values")))
+    return Change(report, {table: new_table})
+
+
 # Maintenance jobs driven by parameters
 
 def cancel_stale_orders(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date(), days: int = 60) -> Change:

@@ -404,3 +404,30 @@ SELECT c.name, CAST(sum(o.total_amount) AS DECIMAL(38,2)) AS total_spent
 FROM sales_order o JOIN customer_account c ON o.customer_id = c.customer_id
 GROUP BY c.name HAVING sum(o.total_amount) > 500000
 """
+
+
+def product_category_flat(t: Tables) -> DataFrame:
+    """Products with their category name, without stock band."""
+    return (t.product.join(t.product_category, "category_id")
+            .select("product_id", "name", "price", "stock_quantity", "category_id", "category_name"))
+
+
+PRODUCT_CATEGORY_FLAT_SQL = """
+SELECT p.product_id, p.name, p.price, p.stock_quantity, p.category_id, c.category_name
+FROM product p JOIN product_category c ON p.category_id = c.category_id
+"""
+
+# Name and status columns of the tables that have them, for the generic lookups.
+NAME_COLUMNS = {"customer_account": "name", "product": "name", "employee": "name", "supplier_firm": "name"}
+STATUS_COLUMNS = {"customer_account": "customer_status", "supplier_firm": "supplier_status",
+                  "sales_order": "order_status", "payment": "payment_status", "purchase_order": "po_status"}
+
+
+def entity_by_name(t: Tables, table: str, name: str) -> DataFrame:
+    """Rows of ``table`` whose name is exactly ``name`` (a filter pushed into the scan)."""
+    return t.get(table).filter(F.col(NAME_COLUMNS[table]) == name)
+
+
+def entity_by_status(t: Tables, table: str, status: str) -> DataFrame:
+    """Rows of ``table`` whose status column is exactly ``status``."""
+    return t.get(table).filter(F.col(STATUS_COLUMNS[table]) == status)
