@@ -132,3 +132,15 @@ def test_refused_withdrawals_are_written_with_their_message(spark, tmp_path):
     levels = {r.product_id: (r.opening_stock, r.admitted_out, r.rejected_out, r.closing_stock)
               for r in jobs.current_stock_admission(spark, sink).collect()}
     assert levels == {1: (6, 2, 1, 4), 9: (None, 1, 0, None)}
+
+
+def test_closed_windows_are_final_and_older_than_the_watermark(spark, small, tmp_path):
+    stream = table_stream(spark, small, "audit_log")
+    sink = str(tmp_path / "counts")
+    q = jobs.start_audit_counts(stream, str(tmp_path / "ckpt"), sink)
+    wm = jobs.final_watermark(q)
+    assert wm is not None
+    closed = jobs.write_closed_windows(spark, sink, wm)
+    newest = spark.read.parquet(os.path.join(small, "audit_log.parquet")).agg(F.max("changed_at")).first()[0]
+    rows = closed.collect()
+    assert rows and all(r.window_start.timestamp() + 3600 <= newest.timestamp() - 16 * 86400 + 1 for r in rows)

@@ -261,9 +261,33 @@ def start_audit_counts(audit: DataFrame, checkpoint: str, sink: str, lateness: s
     return run_to_end(counts, checkpoint, batch_writer(sink), "update")
 
 
+def final_watermark(query) -> str | None:
+    """The watermark (UTC, ISO text) after the query's last batch, if it had one."""
+    progress = query.lastProgress or {}
+    return (progress.get("eventTime") or {}).get("watermark")
+
+
+def write_closed_windows(spark: SparkSession, sink: str, watermark: str | None) -> DataFrame:
+    """Write the windows that end at or before the watermark to ``<sink>_closed``; their counts are final.
+
+    The event time was built so that its UTC wall clock equals the stored
+    time, so the watermark's UTC wall clock compares with the windows directly.
+    """
+    counts = latest_per_key(read_batches(spark, sink, COUNT_SCHEMA), ["window_start", "table_name", "operation"])
+    if watermark is None:
+        closed = counts.limit(0)
+    else:
+        edge = F.to_timestamp(F.lit(watermark)).cast("timestamp")
+        edge_ntz = F.from_utc_timestamp(edge, spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz")
+        closed = counts.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= edge_ntz)
+    closed.write.mode("overwrite").parquet(f"{sink}_closed")
+    return spark.read.parquet(f"{sink}_closed")
+
+
 def stream_audit_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     run = fresh_location(spark, "audit_counts")
-    start_audit_counts(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/counts")
+    q = start_audit_counts(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/counts")
+    write_closed_windows(spark, f"{run}/counts", final_watermark(q))
     return latest_per_key(read_batches(spark, f"{run}/counts", COUNT_SCHEMA),
                           ["window_start", "table_name", "operation"])
 
