@@ -61,11 +61,6 @@ def round_money(c: Column) -> Column:
     return F.round(c, 2).cast("decimal(10,2)")
 
 
-def sum_or_zero(c: Column) -> Column:
-    """Sum that gives 0 over no rows (an aggregate expression)."""
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
 def as_decimal(c: Column, precision: int = 38, scale: int = 2) -> Column:
     return c.cast(f"decimal({precision},{scale})")
 

@@ -83,8 +83,3 @@ def error_text(*rules: tuple[Column, str]) -> Column:
     """
     joined = F.concat_ws(" | ", *[F.when(cond, F.lit(msg)) for cond, msg in rules])
     return F.when(joined == "", F.lit(None).cast("string")).otherwise(joined)
-
-
-# SQL text of the same rules for DuckDB (RE2 understands the same classes).
-def duck_matches(col: str, pattern: str) -> str:
-    return f"regexp_full_match({col}, '{pattern}')"

@@ -356,8 +356,3 @@ FROM stock_movement m JOIN g ON m.product_id IS NOT DISTINCT FROM g.product_id
  AND m.transaction_type IS NOT DISTINCT FROM g.transaction_type
  AND m.quantity IS NOT DISTINCT FROM g.quantity AND m.transaction_date = g.transaction_date
 """
-
-
-def schema_columns() -> dict[str, list[str]]:
-    """Expected columns per table, in declared order."""
-    return {name: [f.name for f in s.fields] for name, s in SCHEMAS.items()}

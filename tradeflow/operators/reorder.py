@@ -14,7 +14,6 @@ days are rounded half to even (``bround``), the order quantity truncates
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +110,3 @@ def reorder_audit_row(suggestions: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         F.to_json(F.struct(F.col("n").alias("products_analysed"),
                            F.lit(False).alias("ai_powered"))).alias("new_values"),
         ntz(at).alias("changed_at"))
-
-
-def reorder_audit_json(n: int) -> str:
-    """The JSON text of the audit entry for ``n`` products (for readers of the log)."""
-    return json.dumps({"products_analysed": n, "ai_powered": False})

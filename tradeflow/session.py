@@ -40,18 +40,3 @@ def get_session(app_name: str = "tradeflow", master: str | None = None,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Streaming checkpoints and lineage-cutting writes go below it, so that a
-    lost executor or a restarted job finds them again.  The folder must be
-    set by the cluster (or by the caller, as the tests do).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")

@@ -174,12 +174,8 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("purchase_order", "supplier_id", "supplier_firm", "supplier_id"),
 )
 
-# Key column(s) that identify a row in reports: the first column, or the pair.
-RECORD_KEY: dict[str, tuple[str, ...]] = {
-    name: ((s.fields[0].name,) if name not in ("order_detail", "supplier_product")
-           else (s.fields[0].name, s.fields[1].name))
-    for name, s in SCHEMAS.items()
-}
+# Key column(s) that identify a row in reports: the first column, or the pair for the two pair tables.
+RECORD_KEY: dict[str, tuple[str, ...]] = {name: (s.fields[0].name,) for name, s in SCHEMAS.items()}
 RECORD_KEY["order_detail"] = ("order_id", "product_id")
 RECORD_KEY["supplier_product"] = ("supplier_id", "product_id")
 
@@ -193,11 +189,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with the schema stored in its files (for drift handling)."""
-    return spark.read.parquet(table_path(folder, name))
-
-
 @dataclass
 class Tables:
     """The operational tables of one snapshot, read lazily.

@@ -144,7 +144,11 @@ def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: st
     """Admit or refuse each withdrawal in arrival order; refused rows are written with their message.
 
     Products are grouped by a hash bucket so that one Python call folds many
-    products; each product's rows still go to exactly one task.
+    products; each product's rows still go to exactly one task.  A bucket's
+    state holds the levels of its products and is rewritten when the bucket
+    is touched, so ``buckets`` should grow with the catalogue (about one per
+    thousand products); it is part of the state layout and must stay fixed
+    for the life of a checkpoint.
     """
     opening = products.groupBy("product_id").agg(F.first("stock_quantity").alias("opening_stock"))
     rows = (ledger.select("stock_txn_id", "product_id", "transaction_type", "quantity")
