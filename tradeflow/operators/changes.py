@@ -446,7 +446,7 @@ def bulk_price_update(t: Tables, category_name: str = "Laptops", factor: float =
     p = t.product
     cats = t.product_category.filter(F.col("category_name") == category_name).select("category_id").distinct()
     hit = p.join(cats, "category_id", "left_semi")
-    f = F.lit(str(factor)).cast("decimal(10,4)")
+    f = F.lit(str(factor)).cast("decimal(20,10)")
     rep = hit.select("product_id", F.col("price").alias("old_price"), round_money(F.col("price") * f).alias("new_price"))
     new_products = (p.join(rep.select("product_id", "new_price"), "product_id", "left")
                     .withColumn("price", F.coalesce("new_price", "price")).select(*p.columns))
@@ -489,7 +489,7 @@ def supply_seed(t: Tables, rules: DataFrame) -> Change:
     """
     priced = (rules.join(t.product.select("product_id", "price"), "product_id")
               .select("supplier_id", "product_id", F.col("quantity").cast("int"),
-                      round_money(F.col("price") * F.col("factor").cast("decimal(10,4)")).alias("supply_price")))
+                      round_money(F.col("price") * F.col("factor").cast("decimal(20,10)")).alias("supply_price")))
     new_rows = (priced.filter(F.col("supply_price") > 0)
                 .join(t.supplier_product.select("supplier_id", "product_id"), ["supplier_id", "product_id"],
                       "left_anti"))
@@ -508,7 +508,7 @@ def po_bootstrap(t: Tables, quantity: int = 20, cost_factor: str = "0.72") -> Ch
     row = (n.crossJoin(s).crossJoin(p)
            .filter((F.col("_n") == 0) & F.col("supplier_id").isNotNull() & F.col("product_id").isNotNull())
            .select("supplier_id", "product_id", F.lit(quantity).cast("int").alias("quantity"),
-                   round_money(F.col("_price") * F.lit(cost_factor).cast("decimal(10,4)")).alias("unit_cost"),
+                   round_money(F.col("_price") * F.lit(cost_factor).cast("decimal(20,10)")).alias("unit_cost"),
                    F.lit("Pending").alias("po_status")))
     return Change(row, {}, {"purchase_order": row})
 
