@@ -7,7 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.functions.admission import admit_frame
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tradeflow.functions.admission import ADMITTED, LEVEL, REFUSED, admit_frame, fold
 from tradeflow.sources.tables import SCHEMAS
 from tradeflow.streaming import jobs
 from tradeflow.streaming.runner import table_stream
@@ -30,16 +33,25 @@ def test_stream_final_state_matches_sql(spark, request, name, which):
 
 
 def brute_force_admission(ledger: pd.DataFrame, products: pd.DataFrame) -> dict:
-    opening = dict(zip(products["product_id"], products["stock_quantity"]))
-    out = {}
-    for pid, rows in ledger.dropna(subset=["product_id"]).groupby("product_id"):
-        start = opening.get(pid)
-        level = None if start is None or pd.isna(start) else int(start)
-        decided, final = admit_frame(rows, level)
-        outs = decided[decided["transaction_type"] == "OUT"]
-        out[int(pid)] = (int(outs["admitted"].sum()), int((~outs["admitted"]).sum()),
-                         None if level is None else int(final))
-    return out
+    """A plain replay of the rule, row by row in arrival order, written independently of the library."""
+    opening = {int(p): (None if pd.isna(q) else int(q))
+               for p, q in zip(products["product_id"], products["stock_quantity"])}
+    level, admitted, refused = {}, {}, {}
+    for row in ledger.dropna(subset=["product_id"]).sort_values("stock_txn_id").itertuples():
+        pid = int(row.product_id)
+        if pid not in level:
+            level[pid], admitted[pid], refused[pid] = opening.get(pid), 0, 0
+        if row.transaction_type == "IN" and level[pid] is not None:
+            level[pid] += int(row.quantity)
+        elif row.transaction_type == "OUT":
+            if level[pid] is None:
+                admitted[pid] += 1
+            elif level[pid] >= int(row.quantity):
+                admitted[pid] += 1
+                level[pid] -= int(row.quantity)
+            else:
+                refused[pid] += 1
+    return {pid: (admitted[pid], refused[pid], level[pid]) for pid in level}
 
 
 def test_stock_admission_equals_sequential_replay(spark, odd):
@@ -50,6 +62,24 @@ def test_stock_admission_equals_sequential_replay(spark, odd):
     assert got == brute_force_admission(ledger, products)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["IN", "OUT", "out", "RETURN"]), st.integers(0, 30)),
+                max_size=60),
+       st.dictionaries(st.integers(1, 3), st.one_of(st.none(), st.integers(-5, 40))))
+def test_fold_equals_plain_replay(moves, stock):
+    """Random movement sequences (product 4 and some others unknown, odd types, zero quantities)."""
+    ledger = pd.DataFrame({"stock_txn_id": list(range(len(moves), 0, -1)),
+                           "product_id": [m[0] for m in moves], "transaction_type": [m[1] for m in moves],
+                           "quantity": [m[2] for m in moves]})
+    products = pd.DataFrame({"product_id": list(stock), "stock_quantity": list(stock.values())})
+    expected = brute_force_admission(ledger, products)
+    book = {}
+    rows = ledger.assign(opening_stock=[stock.get(p) for p in ledger["product_id"]])
+    fold(book, rows)
+    got = {pid: (e[ADMITTED], e[REFUSED], e[LEVEL]) for pid, e in book.items()}
+    assert got == expected
+
+
 def test_admission_rule_on_made_up_rows():
     rows = pd.DataFrame({"stock_txn_id": [3, 1, 2, 4, 5], "transaction_type": ["OUT", "OUT", "IN", "out", "OUT"],
                          "quantity": [8, 5, 2, 1, 3]})
