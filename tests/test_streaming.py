@@ -174,3 +174,13 @@ def test_closed_windows_are_final_and_older_than_the_watermark(spark, small, tmp
     newest = spark.read.parquet(os.path.join(small, "audit_log.parquet")).agg(F.max("changed_at")).first()[0]
     rows = closed.collect()
     assert rows and all(r.window_start.timestamp() + 3600 <= newest.timestamp() - 16 * 86400 + 1 for r in rows)
+
+
+def test_clean_audit_table_holds_first_deliveries(spark, odd, tmp_path):
+    sink = str(tmp_path / "clean")
+    jobs.start_audit_dedup(table_stream(spark, odd, "audit_log"), str(tmp_path / "ckpt"), sink)
+    clean = jobs.clean_audit_log(spark, sink).drop("copies")
+    sql = """SELECT min(log_id) AS log_id, table_name, operation, record_id, changed_by, old_values, new_values,
+                    changed_at FROM audit_log
+             GROUP BY table_name, operation, record_id, changed_by, old_values, new_values, changed_at"""
+    assert_matches_sql(clean.select("log_id", *jobs.DEDUP_KEY), sql, odd)

@@ -296,61 +296,36 @@ def stream_audit_counts(spark: SparkSession, folder: str, max_files: int | None
                           ["window_start", "table_name", "operation"])
 
 
-# Audit de-duplication: stateful per row content.
+# Audit de-duplication: a streaming aggregate per row content.
 
 DEDUP_KEY = ["table_name", "operation", "record_id", "changed_by", "old_values", "new_values", "changed_at"]
-DEDUP_OUT = T.StructType([T.StructField("kind", T.StringType())] + list(SCHEMAS["audit_log"].fields)
-                         + [T.StructField("copies", T.LongType())])
-DEDUP_STATE = T.StructType([T.StructField("first_log_id", T.LongType()), T.StructField("copies", T.LongType())])
+DEDUP_SCHEMA = T.StructType(list(SCHEMAS["audit_log"].fields) + [T.StructField("copies", T.LongType())])
 
 
-def _dedup_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count one content group's copies and keep its first delivery.
+def start_audit_dedup(audit: DataFrame, checkpoint: str, sink: str):
+    """First delivery of each audit row and its number of copies.
 
-    The group's rows arrive in chunks; only the running count and the row
-    with the smallest log id are kept, so a group of any size needs one
-    chunk of memory.
+    Rows are grouped by their whole content (nulls equal) with the smallest
+    log id and a count -- a built-in streaming aggregate, combined map-side
+    within each micro-batch.  The content plus the smallest log id is the
+    first delivery itself, so each batch writes its updated groups as rows
+    of the clean audit table with their copy count.
     """
-    seen, first = 0, None
-    for pdf in batches:
-        seen += len(pdf)
-        row = pdf.loc[pdf["log_id"].idxmin()]
-        if first is None or int(row["log_id"]) < int(first["log_id"]):
-            first = row
-    if state.exists:
-        first_id, copies = state.get
-        clean = None
-    else:
-        first_id, copies = int(first["log_id"]), 0
-        clean = first
-    copies += seen
-    state.update((first_id, copies))
-    rows = [{"kind": "count", "log_id": first_id, "copies": copies}]
-    if clean is not None:
-        row = {c: clean[c] for c in SCHEMAS["audit_log"].fieldNames()}
-        row.update({"kind": "clean", "copies": None})
-        rows.append(row)
-    out = pd.DataFrame(rows, columns=DEDUP_OUT.fieldNames())
-    yield out.astype({"log_id": "int64", "record_id": "Int64", "copies": "Int64"})
-
+    deduped = (audit.groupBy(*DEDUP_KEY)
+               .agg(F.min("log_id").alias("log_id"), F.count(F.lit(1)).alias("copies"))
+               .select(*[f.name for f in DEDUP_SCHEMA.fields]))
+    return run_to_end(deduped, checkpoint, batch_writer(sink), "update")
 
-def start_audit_dedup(audit: DataFrame, checkpoint: str, sink: str):
-    """First delivery of each audit row to a clean table, and the number of copies per row."""
-    deduped = audit.groupBy(*DEDUP_KEY).applyInPandasWithState(
-        _dedup_step, DEDUP_OUT, DEDUP_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"copies": batch.filter(F.col("kind") == "count").select("log_id", "copies"),
-                "clean": batch.filter(F.col("kind") == "clean").select(*SCHEMAS["audit_log"].fieldNames())}
 
-    return run_to_end(deduped, checkpoint, batch_writer(sink, split), "update")
+def clean_audit_log(spark: SparkSession, sink: str) -> DataFrame:
+    """The clean audit table: the first delivery of every row, with its copy count."""
+    return latest_per_key(read_batches(spark, sink, DEDUP_SCHEMA), ["log_id"])
 
 
 def stream_audit_dedup(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     run = fresh_location(spark, "audit_dedup")
-    start_audit_dedup(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/out")
-    schema = T.StructType([T.StructField("log_id", T.LongType()), T.StructField("copies", T.LongType())])
-    return latest_per_key(read_batches(spark, f"{run}/out/copies", schema), ["log_id"])
+    start_audit_dedup(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/clean")
+    return clean_audit_log(spark, f"{run}/clean").select("log_id", "copies")
 
 
 # Final states stated in SQL over the whole tables.
