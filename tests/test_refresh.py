@@ -5,19 +5,21 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.plans import ingest, refresh
+from tradeflow.plans import ingest, refresh, runs
 from tradeflow.sources.tables import TABLE_NAMES, Tables, table_path
 from tests.oracle import assert_matches_sql
 
 
 def test_ingest_counts_match_sql_and_law(spark, odd, tmp_path):
-    counts = ingest.ingest_snapshot(spark, odd, str(tmp_path / "out"))
+    counts = ingest.ingest_snapshot(spark, odd, str(tmp_path / "out"), run_id="a")
     assert_matches_sql(counts, ingest.INGEST_COUNTS_SQL, odd)
     for r in counts.collect():
         assert r.rows_read == r.rows_quarantined + r.rows_clean + r.rows_repeated
-    clean = spark.read.parquet(table_path(str(tmp_path / "out" / "clean"), "order_detail"))
+    run = runs.latest_run(spark, str(tmp_path / "out"))
+    assert run.endswith("/runs/a")
+    clean = spark.read.parquet(table_path(f"{run}/clean", "order_detail"))
     assert clean.count() == clean.distinct().count()
-    quarantined = spark.read.parquet(table_path(str(tmp_path / "out" / "quarantine"), "order_detail"))
+    quarantined = spark.read.parquet(table_path(f"{run}/quarantine", "order_detail"))
     assert quarantined.filter(F.size("broken_rules") == 0).count() == 0
 
 
@@ -46,6 +48,6 @@ def test_daily_refresh_rerun_replaces_outputs(spark, small, tmp_path):
     assert first == second
     audit = spark.read.parquet(f"{out}/audit/reorder")
     assert audit.count() == 1
-    assert refresh.latest_run(spark, out).endswith("/runs/r2")
+    assert runs.latest_run(spark, out).endswith("/runs/r2")
     dash = spark.read.parquet(f"{out}/dashboard")
     assert dash.count() == 10

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators.quality import table_rules
+from tradeflow.plans.runs import publish, run_folder
 from tradeflow.sources.tables import (ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, NUMERIC_CHECKS, SCHEMAS,
                                       TABLE_NAMES, Tables, table_path)
 
@@ -140,29 +141,38 @@ INGEST_COUNTS_SQL = ("WITH " + ",\n".join(f"m_{n} AS (SELECT t.*, ({_broken_sql(
                      + "\n" + "\nUNION ALL\n".join(_counts_sql(n) for n in TABLE_NAMES))
 
 
-def ingest_snapshot(spark: SparkSession, in_folder: str, out_folder: str) -> DataFrame:
-    """Check schemas, then write ``clean/<table>.parquet`` and ``quarantine/<table>.parquet`` under ``out_folder``.
+def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
+    """Write ``clean/<table>.parquet``, ``quarantine/<table>.parquet`` and the counts under ``target``.
 
     Fails before writing anything if a stored schema differs.  Returns the
     counts as read back from what was written.
     """
     check_schemas(spark, in_folder)
     t = Tables.load(spark, in_folder)
-    rows = []
     for name in TABLE_NAMES:
         clean, quarantined = split(t, name)
-        clean.write.mode("overwrite").parquet(table_path(f"{out_folder}/clean", name))
-        quarantined.write.mode("overwrite").parquet(table_path(f"{out_folder}/quarantine", name))
-        rows.append(name)
+        clean.write.mode("overwrite").parquet(table_path(f"{target}/clean", name))
+        quarantined.write.mode("overwrite").parquet(table_path(f"{target}/quarantine", name))
     written = None
-    for name in rows:
+    for name in TABLE_NAMES:
         total = t.get(name).agg(F.count(F.lit(1)).alias("rows_read"))
-        q = spark.read.parquet(table_path(f"{out_folder}/quarantine", name)).agg(
+        q = spark.read.parquet(table_path(f"{target}/quarantine", name)).agg(
             F.count(F.lit(1)).alias("rows_quarantined"))
-        c = spark.read.parquet(table_path(f"{out_folder}/clean", name)).agg(F.count(F.lit(1)).alias("rows_clean"))
+        c = spark.read.parquet(table_path(f"{target}/clean", name)).agg(F.count(F.lit(1)).alias("rows_clean"))
         part = (total.crossJoin(q).crossJoin(c)
                 .select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_clean",
                         (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_clean")).alias("rows_repeated")))
         written = part if written is None else written.unionByName(part)
-    written.write.mode("overwrite").parquet(f"{out_folder}/ingest_counts")
-    return spark.read.parquet(f"{out_folder}/ingest_counts")
+    written.write.mode("overwrite").parquet(f"{target}/ingest_counts")
+    return spark.read.parquet(f"{target}/ingest_counts")
+
+
+def ingest_snapshot(spark: SparkSession, in_folder: str, out_folder: str, run_id: str | None = None) -> DataFrame:
+    """Ingest into a new run folder under ``out_folder`` and publish it as a whole.
+
+    Readers find the newest complete ingest with ``runs.latest_run``; the
+    previous one stays in place until this one has its manifest.
+    """
+    run = run_folder(out_folder, run_id)
+    counts = write_ingest(spark, in_folder, run)
+    return publish(counts, run)

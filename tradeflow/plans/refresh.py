@@ -12,13 +12,13 @@ both are replaced (not appended) by a rerun for the same date.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import alerts, exports, kpis, margins, reorder, reports
-from tradeflow.plans.ingest import check_schemas, ingest_snapshot
+from tradeflow.plans.ingest import check_schemas, write_ingest
+from tradeflow.plans.runs import publish, run_folder
 from tradeflow.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -36,16 +36,12 @@ REPORTS = {
 }
 
 
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
 def daily_refresh(spark: SparkSession, in_folder: str, out_folder: str, as_of: dt.date = DEFAULT_AS_OF,
                   run_id: str | None = None) -> DataFrame:
     """Run the nightly batch and return its manifest: (output_name, rows)."""
     check_schemas(spark, in_folder)
-    run = f"{out_folder.rstrip('/')}/runs/{run_id or new_run_id()}"
-    counts = ingest_snapshot(spark, in_folder, f"{run}/ingest")
+    run = run_folder(out_folder, run_id)
+    counts = write_ingest(spark, in_folder, f"{run}/ingest")
     clean = Tables.load(spark, f"{run}/ingest/clean")
     parts = [counts.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("ingest_snapshot").alias("output_name"), "rows")]
     for name, build in REPORTS.items():
@@ -66,16 +62,4 @@ def daily_refresh(spark: SparkSession, in_folder: str, out_folder: str, as_of: d
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
-    manifest.write.mode("overwrite").parquet(f"{run}/_manifest")
-    return spark.read.parquet(f"{run}/_manifest")
-
-
-def latest_run(spark: SparkSession, out_folder: str) -> str | None:
-    """The newest complete run folder (one with a manifest), or None."""
-    try:
-        paths = (spark.read.parquet(f"{out_folder.rstrip('/')}/runs/*/_manifest")
-                 .select(F.input_file_name().alias("f")).distinct())
-    except Exception:
-        return None
-    newest = paths.select(F.max(F.regexp_extract("f", r"/runs/([^/]+)/_manifest", 1)).alias("r")).first()
-    return None if newest is None or not newest["r"] else f"{out_folder.rstrip('/')}/runs/{newest['r']}"
+    return publish(manifest, run)
