@@ -98,3 +98,17 @@ def test_supplier_receipts_raise_stock_and_log(spark):
     assert [tuple(r) for r in ch.report.collect()] == [(1, 15, 4, 19)]
     assert sorted(r.stock_txn_id for r in ch.appended["stock_movement"].collect()) == [9, 10]
     assert ch.appended["supplier_product"].count() == 2
+
+
+def test_tables_from_a_loader(spark, small):
+    loaded = []
+
+    def loader(name):
+        loaded.append(name)
+        return spark.read.parquet(table_path(small, name))
+
+    t = Tables.with_loader(spark, loader)
+    assert t.product.count() == spark.read.parquet(table_path(small, "product")).count()
+    assert loaded == ["product"]
+    t2 = t.replace(product=t.product.limit(1))
+    assert t2.product.count() == 1 and t2.sales_order.count() > 0 and loaded == ["product", "sales_order"]

@@ -7,6 +7,7 @@ pushes filters into every scan; nothing is read before an action.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -194,12 +195,14 @@ class Tables:
     """The operational tables of one snapshot, read lazily.
 
     ``Tables.load(spark, folder)`` reads Parquet; ``Tables.of(spark, **frames)``
-    wraps DataFrames built elsewhere (a previous job's output, a test).
+    wraps DataFrames built elsewhere (a previous job's output, a test);
+    ``Tables.with_loader`` reads from another source (``sources.jdbc``).
     """
 
     spark: SparkSession
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    loader: Callable[[str], DataFrame] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -209,18 +212,26 @@ class Tables:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, dict(frames))
 
+    @classmethod
+    def with_loader(cls, spark: SparkSession, loader: Callable[[str], DataFrame]) -> "Tables":
+        """Tables produced on first use by ``loader(name)`` (another source than Parquet files)."""
+        return cls(spark, None, {}, loader)
+
     def get(self, name: str) -> DataFrame:
         if name not in self.frames:
-            if self.folder is None:
+            if self.loader is not None:
+                self.frames[name] = self.loader(name)
+            elif self.folder is None:
                 raise KeyError(f"table {name} was not given")
-            self.frames[name] = read_table(self.spark, self.folder, name)
+            else:
+                self.frames[name] = read_table(self.spark, self.folder, name)
         return self.frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new snapshot with some tables replaced (the others shared)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, self.folder, merged)
+        return Tables(self.spark, self.folder, merged, self.loader)
 
     # Attribute access by table name, e.g. ``t.sales_order``.
     def __getattr__(self, name: str) -> DataFrame:
