@@ -42,37 +42,39 @@ def _long(one_row: DataFrame, names: list[str]) -> DataFrame:
 def dashboard_kpis(t: Tables, as_of: dt.date = DEFAULT_AS_OF, period=30) -> DataFrame:
     """Headline figures of the operations dashboard, one row per metric.
 
-    Payments are summed per order once; one pass over the orders, joined to
-    those sums and to the customer keys, gives the order counts, the period
-    revenue and the unpaid balances.  Each table is scanned once.
+    Payments are summed per order once and full-outer-joined to the orders
+    (payments of unknown orders still count toward total revenue); one
+    aggregate over that join, with the customer keys attached, gives every
+    order and payment figure.  Each table is scanned once.
     """
     days = _period_days(period)
     since = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(days=days)
     paid = t.payment.groupBy("order_id").agg(F.sum("amount").alias("_paid"))
-    revenue = paid.agg(F.coalesce(F.sum("_paid"), F.lit(0)).alias("total_revenue"))
     known = t.customer_account.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    o = t.sales_order.join(paid, "order_id", "left").join(known, "customer_id", "left")
+    orders = t.sales_order.withColumn("_order", F.lit(True))
+    o = orders.join(paid, "order_id", "full_outer").join(known, "customer_id", "left")
+    is_order = F.coalesce(F.col("_order"), F.lit(False))
     status = F.col("order_status")
     balance = F.col("total_amount") - F.coalesce(F.col("_paid"), F.lit(0))
-    due = F.coalesce(F.col("_known") & (balance > 0), F.lit(False))
-    recent = (status == "Completed") & (F.col("order_date") >= ntz(since))
-    orders = o.agg(F.count(F.lit(1)).alias("orders_total"),
-                   F.count(F.when(status == "Completed", 1)).alias("orders_completed"),
-                   F.count(F.when(status == "Pending", 1)).alias("orders_pending"),
-                   F.coalesce(F.sum(F.when(recent, F.col("_paid"))), F.lit(0)).alias("period_revenue"),
-                   F.count(F.when(due, 1)).alias("pending_payments_count"),
-                   F.coalesce(F.sum(F.when(due, balance)), F.lit(0)).alias("pending_payments_total"))
+    due = is_order & F.coalesce(F.col("_known") & (balance > 0), F.lit(False))
+    recent = is_order & (status == "Completed") & (F.col("order_date") >= ntz(since))
+    figures = o.agg(F.coalesce(F.sum("_paid"), F.lit(0)).alias("total_revenue"),
+                    F.coalesce(F.sum(F.when(recent, F.col("_paid"))), F.lit(0)).alias("period_revenue"),
+                    F.count(F.when(is_order, 1)).alias("orders_total"),
+                    F.count(F.when(is_order & (status == "Completed"), 1)).alias("orders_completed"),
+                    F.count(F.when(is_order & (status == "Pending"), 1)).alias("orders_pending"),
+                    F.count(F.when(due, 1)).alias("pending_payments_count"),
+                    F.coalesce(F.sum(F.when(due, balance)), F.lit(0)).alias("pending_payments_total"))
     customers = t.customer_account.agg(
         F.count(F.when(F.col("customer_status") == "Active", 1)).alias("active_customers"))
     suppliers = t.supplier_firm.agg(
         F.count(F.when(F.col("supplier_status") == "Active", 1)).alias("active_suppliers"))
     low = t.product.agg(F.count(F.when(F.col("stock_quantity") < 20, 1)).alias("low_stock"))
-    return (_long(revenue, ["total_revenue"])
-            .unionByName(_long(orders, ["period_revenue", "orders_total", "orders_completed", "orders_pending"]))
+    return (_long(figures, ["total_revenue", "period_revenue", "orders_total", "orders_completed", "orders_pending",
+                            "pending_payments_count", "pending_payments_total"])
             .unionByName(_long(customers, ["active_customers"]))
             .unionByName(_long(suppliers, ["active_suppliers"]))
-            .unionByName(_long(low, ["low_stock"]))
-            .unionByName(_long(orders, ["pending_payments_count", "pending_payments_total"])))
+            .unionByName(_long(low, ["low_stock"])))
 
 
 def dashboard_kpis_sql(as_of: dt.date = DEFAULT_AS_OF, period: int = 30) -> str:
