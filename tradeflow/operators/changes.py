@@ -254,7 +254,12 @@ def upsert_suppliers(t: Tables, changes: DataFrame, changed_by: str = DEFAULT_US
 
 def _guarded_delete(t: Tables, table: str, key: str, child: str, child_key: str, audit_name: str,
                     message: str, requests: DataFrame, changed_by: str, at: dt.datetime) -> Change:
-    """Delete requested keys that no child row references; others get ``message`` with the count."""
+    """Delete requested keys that no row of ``child`` references; others get ``message`` with the count.
+
+    Only the one child table of the form's check is counted; to honour every
+    restricted reference of the schema, run the deletes through
+    ``orders.fk_actions`` instead.
+    """
     counts = t.get(child).groupBy(F.col(child_key).alias("id")).agg(F.count(F.lit(1)).alias("_n"))
     req = requests.select(F.col(key).alias("id")).distinct()
     rep = (req.join(counts, "id", "left")
