@@ -82,6 +82,7 @@ CASES = {
     "receivables_aging": (insights.receivables_aging, insights.RECEIVABLES_AGING_SQL),
     "category_sales_monthly": (insights.category_sales_monthly, insights.CATEGORY_SALES_MONTHLY_SQL),
     "dead_stock": (insights.dead_stock, insights.DEAD_STOCK_SQL),
+    "stock_value_by_month": (insights.stock_value_by_month, insights.STOCK_VALUE_BY_MONTH_SQL),
 }
 
 

@@ -5,5 +5,5 @@ kpis       dashboard figures, summaries     margins   profit margins and their s
 reorder    restocking advice                alerts    alert feed
 quality    validation and rule checks       exports   CSV downloads
 changes    change transforms                orders    order placement, receipts, key actions
-audit      audit rows from differences      insights  aging, category sales, dead stock
+audit      audit rows from differences      insights  aging, category sales, dead stock, stock value
 """

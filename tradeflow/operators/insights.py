@@ -1,4 +1,5 @@
-"""Further analyses over the operational tables: receivables aging, category sales, dead stock.
+"""Further analyses over the operational tables: receivables aging, category sales, dead stock,
+month-end stock value.
 
 They follow the same plan shapes as the reports: children aggregated per
 key before joins, dimension lookups left to adaptive execution.
@@ -8,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_decimal, month_year_text, ntz
@@ -119,3 +120,52 @@ WHERE p.stock_quantity > 0 AND (l.last_sold IS NULL OR l.last_sold < TIMESTAMP '
 
 
 DEAD_STOCK_SQL = dead_stock_sql()
+
+
+def stock_value_by_month(t: Tables) -> DataFrame:
+    """Stock value of each category at the end of every month its stock moved, at current prices.
+
+    Replayed backwards from the current stock: the value at the end of month
+    m is today's value minus the price-weighted net movements (IN minus OUT,
+    exact types, dated) after m.  Movements are aggregated per (category,
+    month) first, so the running sums run over a few dozen rows per category
+    however hot a product is.
+    """
+    products = (t.product.join(t.product_category, "category_id")
+                .select("product_id", "category_name", "price", "stock_quantity"))
+    now = products.groupBy("category_name").agg(F.sum(F.col("price") * F.col("stock_quantity")).alias("_now"))
+    kind = F.col("transaction_type")
+    signed = F.when(kind == "IN", F.col("quantity")).when(kind == "OUT", -F.col("quantity"))
+    moves = (t.stock_movement.filter(kind.isin("IN", "OUT") & F.col("transaction_date").isNotNull())
+             .join(products.select("product_id", "category_name", "price"), "product_id")
+             .groupBy("category_name", F.year("transaction_date").alias("year"),
+                      F.month("transaction_date").alias("month_num"))
+             .agg(F.sum(signed).cast("bigint").alias("net_units"), F.sum(signed * F.col("price")).alias("_net")))
+    ordered = Window.partitionBy("category_name").orderBy("year", "month_num")
+    everything = Window.partitionBy("category_name")
+    after = F.sum("_net").over(everything) - F.sum("_net").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return (moves.join(now, "category_name")
+            .select("category_name", month_year_text(F.make_date("year", "month_num", F.lit(1))).alias("month"),
+                    "year", "month_num", "net_units",
+                    as_decimal(F.col("_now") - after).alias("closing_value")))
+
+
+STOCK_VALUE_BY_MONTH_SQL = """
+WITH p AS (SELECT p.product_id, c.category_name, p.price, p.stock_quantity
+           FROM product p JOIN product_category c ON c.category_id = p.category_id),
+now AS (SELECT category_name, sum(price * stock_quantity) AS v FROM p GROUP BY category_name),
+m AS (SELECT p.category_name, CAST(year(s.transaction_date) AS INTEGER) AS year,
+             CAST(month(s.transaction_date) AS INTEGER) AS month_num,
+             CAST(sum(CASE WHEN s.transaction_type = 'IN' THEN s.quantity ELSE -s.quantity END) AS BIGINT) AS net_units,
+             sum((CASE WHEN s.transaction_type = 'IN' THEN s.quantity ELSE -s.quantity END) * p.price) AS net
+      FROM stock_movement s JOIN p ON p.product_id = s.product_id
+      WHERE s.transaction_type IN ('IN', 'OUT') AND s.transaction_date IS NOT NULL
+      GROUP BY 1, 2, 3)
+SELECT m.category_name, strftime(make_date(m.year, m.month_num, 1), '%b %Y') AS month, m.year, m.month_num,
+       m.net_units,
+       CAST(now.v - (sum(net) OVER (PARTITION BY m.category_name)
+                     - sum(net) OVER (PARTITION BY m.category_name ORDER BY m.year, m.month_num
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS DECIMAL(38,2))
+         AS closing_value
+FROM m JOIN now ON now.category_name = m.category_name
+"""

@@ -386,3 +386,7 @@ def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
     return insights.dead_stock(_t(spark, folder))
+
+
+def stock_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.stock_value_by_month(_t(spark, folder))
