@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions import rules as R
 from tradeflow.functions.rules import (bad_email, bad_phone, error_text, is_blank, negative_or_null,
                                        not_in, not_positive)
 from tradeflow.sources.tables import (ALLOWED_VALUES, CUSTOMER_STATUSES, FOREIGN_KEYS, MAX_LENGTH,
-                                      NOT_NULL, NUMERIC_CHECKS, RECORD_KEY, SCHEMAS, SUPPLIER_STATUSES,
+                                      NOT_NULL, NUMERIC_CHECKS, RECORD_KEY, SUPPLIER_STATUSES,
                                       TABLE_NAMES, UNIQUE_KEYS, Tables)
-from tradeflow.functions import rules as R
 
 # Messages of the data-entry forms, in the order the forms check them.
 CUSTOMER_MESSAGES = ("Client name is required.", "Invalid email format.",
