@@ -29,3 +29,30 @@ def test_customer_export_file_format(spark, tmp_path):
     lines = body.split("\r\n")
     assert lines[1] == "1, Sara ,0300-1234567,,,Blocked,,0,0.00"
     assert lines[2] == '2,"Khan, ""Ali""",,a@x.pk,"Line 1\nLine 2",Active,05 Mar 2026,2,1234.50'
+
+
+HEADERS = {
+    "export_customers": "ID,Name,Phone,Email,Address,Status,Join Date,Total Orders,Total Spent (PKR)",
+    "export_products": "ID,Product Name,Category,Price (PKR),Stock Qty,Stock Status",
+    "export_orders": "Order ID,Customer,Handled By,Date,Amount (PKR),Status,Payment Method",
+    "export_transactions": "TXN ID,Customer,Order ID,Amount (PKR),Payment Method,Date,Order Status",
+    "export_suppliers": "ID,Supplier Name,Contact,City,Status,Products Supplied,Total Supply Value (PKR)",
+    "export_purchase_orders": "PO ID,Supplier,Product,Quantity,Unit Cost (PKR),Total Cost (PKR),Status,Date",
+}
+
+
+def test_every_download_on_the_odd_tables(spark, odd, tmp_path):
+    t = Tables.load(spark, odd)
+    for name, header in HEADERS.items():
+        out = str(tmp_path / name)
+        exports.export_to_csv(t, name, out)
+        files = glob.glob(os.path.join(out, "part-*"))
+        assert len(files) == 1, name
+        body = open(files[0], "rb").read().decode("utf-8")
+        assert body.startswith(header + "\r\n") and body.endswith("\r\n"), name
+        build, _, (key, ascending) = exports.EXPORTS[name]
+        frame = build(t)
+        back = spark.read.options(header="true", multiLine="true", lineSep="\r\n").csv(out)
+        assert back.count() == frame.count(), name
+        keys = [int(r[0]) for r in back.select(back.columns[0]).collect()]
+        assert keys == sorted(keys, reverse=not ascending), name
