@@ -193,19 +193,29 @@ STATUS_STATE = T.StructType([T.StructField("seen", T.BooleanType()), T.StructFie
 
 
 def _status_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("log_id", kind="stable")
+    """One order's status entries of one micro-batch, compared in log order with the last status seen."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.argsort(pdf["log_id"].to_numpy(np.int64), kind="stable")
+    ids = pdf["log_id"].to_numpy(np.int64)[order].tolist()
+    olds = pdf["_old"].to_numpy(object)[order].tolist()
+    news = pdf["_new"].to_numpy(object)[order].tolist()
     seen, last = state.get if state.exists else (False, None)
-    out = []
-    for log_id, old, new in zip(pdf["log_id"], pdf["_old"], pdf["_new"]):
+    out_ids, out_old, out_new = [], [], []
+    for log_id, old, new in zip(ids, olds, news):
         if not seen:
-            last = None if pd.isna(old) else old
+            last = None if old is None or old != old else old
             seen = True
         if last is not None and last != new:
-            out.append((int(log_id), int(key[0]), last, new))
+            out_ids.append(log_id)
+            out_old.append(last)
+            out_new.append(new)
         last = new
     state.update((seen, last))
-    yield pd.DataFrame(out, columns=["log_id", "order_id", "old_status", "new_status"]).astype(
-        {"log_id": "int64", "order_id": "int64"})
+    if out_ids:
+        yield pd.DataFrame({"log_id": np.array(out_ids, dtype=np.int64),
+                            "order_id": np.full(len(out_ids), int(key[0]), dtype=np.int64),
+                            "old_status": out_old, "new_status": out_new})
 
 
 def status_events(audit: DataFrame) -> DataFrame:
