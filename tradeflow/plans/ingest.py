@@ -22,6 +22,11 @@ from tradeflow.sources.tables import (ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTH,
                                       TABLE_NAMES, Tables, table_path)
 
 
+# The time column of each fact table that jobs filter on; clean files are sorted by it.
+DATE_COLUMNS = {"sales_order": "order_date", "payment": "transaction_date", "stock_movement": "transaction_date",
+                "purchase_order": "created_at", "audit_log": "changed_at"}
+
+
 class SchemaMismatch(ValueError):
     """A raw table's stored columns or types differ from its declared schema."""
 
@@ -144,13 +149,17 @@ INGEST_COUNTS_SQL = ("WITH " + ",\n".join(f"m_{n} AS (SELECT t.*, ({_broken_sql(
 def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
     """Write ``clean/<table>.parquet``, ``quarantine/<table>.parquet`` and the counts under ``target``.
 
-    Fails before writing anything if a stored schema differs.  Returns the
+    Fails before writing anything if a stored schema differs.  Each clean
+    fact file is sorted by its time column (a local sort, no shuffle), so
+    the min/max statistics of its row groups let date filters skip them.  Returns the
     counts as read back from what was written.
     """
     check_schemas(spark, in_folder)
     t = Tables.load(spark, in_folder)
     for name in TABLE_NAMES:
         clean, quarantined = split(t, name)
+        if name in DATE_COLUMNS:
+            clean = clean.sortWithinPartitions(DATE_COLUMNS[name])
         clean.write.mode("overwrite").parquet(table_path(f"{target}/clean", name))
         quarantined.write.mode("overwrite").parquet(table_path(f"{target}/quarantine", name))
     written = None
