@@ -20,3 +20,8 @@ def test_writes_a_download_file(spark, small, tmp_path):
     assert main(["export_products", small, "--out", out]) == 0
     first = spark.read.text(out).first()[0]
     assert first == "ID,Product Name,Category,Price (PKR),Stock Qty,Stock Status"
+
+
+def test_explains_a_job(spark, small, capsys):
+    assert main(["kpi_top_products", small, "--explain"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out

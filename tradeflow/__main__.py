@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder.
 
-    python -m tradeflow <job> <folder> [--out PATH] [--show N] [--master URL]
+    python -m tradeflow <job> <folder> [--out PATH] [--show N] [--explain] [--master URL]
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (CSV downloads: ``export_*`` jobs with ``--out`` write the file
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master when no session is running")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -44,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
         exports.export_to_csv(Tables.load(spark, args.folder), args.job, args.out)
         return 0
     df = getattr(jobs, args.job)(spark, args.folder)
+    if args.explain:
+        df.explain(mode="formatted")
+        return 0
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
