@@ -184,3 +184,10 @@ def test_clean_audit_table_holds_first_deliveries(spark, odd, tmp_path):
                     changed_at FROM audit_log
              GROUP BY table_name, operation, record_id, changed_by, old_values, new_values, changed_at"""
     assert_matches_sql(clean.select("log_id", *jobs.DEDUP_KEY), sql, odd)
+
+
+def test_an_empty_sink_reads_as_no_rows(spark, tmp_path):
+    sink = str(tmp_path / "never_written")
+    assert jobs.current_stock_levels(spark, sink).count() == 0
+    assert jobs.current_stock_levels(spark, sink).columns == [f.name for f in jobs.LEVEL_SCHEMA.fields]
+    assert "batch_id" not in jobs.LEVEL_SCHEMA.fieldNames()

@@ -13,6 +13,7 @@ short) list of missing values is joined back to mark the rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def schema_problems(spark: SparkSession, folder: str) -> list[str]:
     for name in TABLE_NAMES:
         try:
             stored = spark.read.parquet(table_path(folder, name)).schema
-        except Exception as exc:
+        except AnalysisException as exc:
             problems.append(f"{name}: cannot read ({type(exc).__name__})")
             continue
         got = [(f.name, f.dataType.simpleString()) for f in stored.fields]

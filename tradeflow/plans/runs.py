@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def new_run_id() -> str:
@@ -35,7 +36,7 @@ def latest_run(spark: SparkSession, out_folder: str) -> str | None:
     try:
         paths = (spark.read.parquet(f"{out_folder.rstrip('/')}/runs/*/_manifest")
                  .select(F.input_file_name().alias("f")))
-    except Exception:
+    except AnalysisException:
         return None
     newest = paths.select(F.max(F.regexp_extract("f", r"/runs/([^/]+)/_manifest", 1)).alias("r")).first()
     return None if newest is None or not newest["r"] else f"{out_folder.rstrip('/')}/runs/{newest['r']}"

@@ -16,8 +16,10 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.sources.tables import SCHEMAS
@@ -67,8 +69,8 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batch outputs written under ``path`` (with their batch_id column); empty if none."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema.add("batch_id", "int"))
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
