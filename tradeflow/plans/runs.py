@@ -35,7 +35,7 @@ def latest_run(spark: SparkSession, out_folder: str) -> str | None:
     """The newest complete run folder (one with a manifest), or None."""
     try:
         paths = (spark.read.parquet(f"{out_folder.rstrip('/')}/runs/*/_manifest")
-                 .select(F.input_file_name().alias("f")))
+                 .select(F.col("_metadata.file_path").alias("f")))
     except AnalysisException:
         return None
     newest = paths.select(F.max(F.regexp_extract("f", r"/runs/([^/]+)/_manifest", 1)).alias("r")).first()
