@@ -53,3 +53,16 @@ def counts(spans: str, kinds: Sequence[str]) -> list[Column]:
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
+
+
+def replaced(text: Column, found: Column, by: str) -> Column:
+    """The text with ``by`` in place of every span; spans that overlap are replaced as one."""
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+
+    def step(seen: Column, span: Column) -> Column:
+        new = F.array(F.substr(text, seen.at + 1, F.greatest(span.start - seen.at, F.lit(0))), F.lit(by))
+        return F.struct(F.greatest(seen.at, span.end).alias("at"),
+                        F.concat(seen.parts, F.when(span.start >= seen.at, new).otherwise(F.expr("cast(array() as array<string>)")))
+                        .alias("parts"))
+    return F.aggregate(F.sort_array(found), start, step,
+                       lambda seen: F.concat(F.array_join(seen.parts, ""), F.substr(text, seen.at + 1)))

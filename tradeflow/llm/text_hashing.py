@@ -53,12 +53,15 @@ def pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and the number of the first word of each row (one more at the end)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the number of the first word of each row (one more at the end).
+
+    ``between`` marks the byte values that divide words.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    word = ~_SPACE[data]
+    word = ~between[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[offsets] = True
     before = np.concatenate(([False], word[:-1]))
