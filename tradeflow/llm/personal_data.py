@@ -45,6 +45,11 @@ def _passes(span: Column) -> Column:
             .when(span.kind == "phone", n.between(9, 15)).otherwise(True))
 
 
+def _settled(span: Column) -> Column:
+    """Whether the checks have the last word on a match; short numbers may still be something else."""
+    return (span.kind != "card") | (F.length(spans.digits(span.value)) >= 12)
+
+
 def _wording(text: Column, span: Column) -> Column:
     """The two words before a span in lower case; null where there are fewer or they hold digits."""
     before = F.lower(F.substring(text, F.greatest(span.start - 40, F.lit(0)) + 1, F.least(span.start, F.lit(40))))
@@ -86,9 +91,9 @@ def personal_data(docs: DataFrame, support: int = SUPPORT, trust: float = TRUST,
     matches = [F.when(needs.get(kind, F.lit(True)), spans.find(text, kind, k, PATTERNS[kind])).otherwise(none)
                for k, kind in enumerate(KINDS)]
     scanned = (docs.withColumn("matches", F.concat(*matches))
-               .withColumn("base", F.filter("matches", _passes))
+               .withColumn("base", F.filter("matches", _passes)).withColumn("settled", F.filter("matches", _settled))
                .withColumn("others", F.filter(spans.find(text, "", len(KINDS), IDENTIFIER),
-                                              lambda x: ~spans.overlaps(x, "matches"))))
+                                              lambda x: ~spans.overlaps(x, "settled"))))
 
     def mention(span: Column) -> Column:
         return F.struct(span.start.alias("start"), span.end.alias("end"), span.value.alias("value"),

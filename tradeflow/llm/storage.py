@@ -6,13 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, which the driver and all executors can reach."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return folder.rstrip("/")
+from tradeflow.session import shared_folder
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
