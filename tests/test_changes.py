@@ -180,3 +180,16 @@ def test_set_fields_by_key_sets_and_adds(spark, tiny):
     prices = spark.createDataFrame([(2, Decimal("4.50"))], "product_id long, price decimal(10,2)")
     ch2 = changes.set_fields_by_key(tiny, "product", prices)
     assert {r.product_id: r.price for r in ch2.tables["product"].collect()}[2] == Decimal("4.50")
+
+
+def test_new_ids_over_many_partitions_lose_no_row(spark):
+    wide = spark.range(60_000).select("id", F.repeat(F.lit("x"), 300).alias("filler"), F.xxhash64("id").alias("key"))
+    sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(sizes)
+    spark.conf.set(sizes, "256k")
+    try:
+        got = changes.with_new_ids(wide, "log_id", spark.createDataFrame([(41,)], "log_id long"), ["key"])
+        found = got.agg(F.count("*"), F.countDistinct("log_id"), F.min("log_id"), F.max("log_id")).first()
+    finally:
+        spark.conf.set(sizes, before)
+    assert tuple(found) == (60_000, 60_000, 42, 60_041)

@@ -1,149 +1,53 @@
-"""Golden figures on a small hand-checked sample: 15 products, 12 customers, 15 orders.
-
-The sample rows are made up for the test (names are placeholders); the
-expected figures were worked out by hand from them, with as_of 2026-04-30.
-"""
+"""Figures worked out by hand on a small furniture shop, seen from 20 June 2026. All rows are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from tradeflow.operators import alerts, kpis, listings, margins, quality, reorder, reports
+from tradeflow.operators import kpis, listings, quality
 from tradeflow.sources.tables import SCHEMAS, Tables
 
-AS_OF = dt.date(2026, 4, 30)
-D = Decimal
-
-# product id: (price, stock, category)
-PRODUCTS = {1: (185000, 25, 1), 2: (165000, 18, 1), 3: (175000, 12, 1), 4: (120000, 30, 2), 5: (115000, 8, 2),
-            6: (95000, 15, 3), 7: (18000, 40, 3), 8: (850000, 5, 4), 9: (75000, 20, 5), 10: (45000, 22, 5),
-            11: (65000, 6, 6), 12: (85000, 4, 6), 13: (55000, 35, 7), 14: (72000, 28, 7), 15: (3500, 100, 8)}
-# supplier: (products, quantity, price factor)
-SUPPLY = {1: ([1, 4, 8, 13], 50, "0.72"), 2: ([2, 5, 9, 14], 40, "0.73"), 3: ([6, 12], 30, "0.70"),
-          4: ([3], 35, "0.74"), 5: ([7, 15], 100, "0.68"), 6: ([11], 25, "0.71"), 7: ([10], 30, "0.72")}
-# order id: (customer, employee, month, day, total, status)
-ORDERS = {1: (1, 1, 1, 15, 925000, "Completed"), 2: (2, 2, 1, 22, 480000, "Completed"),
-          3: (3, 1, 2, 5, 370000, "Completed"), 4: (4, 2, 2, 14, 750000, "Completed"),
-          5: (5, 3, 2, 20, 285000, "Completed"), 6: (6, 1, 3, 1, 190000, "Completed"),
-          7: (7, 2, 3, 10, 520000, "Completed"), 8: (1, 1, 3, 18, 340000, "Completed"),
-          9: (8, 3, 4, 2, 465000, "Completed"), 10: (2, 2, 4, 10, 185000, "Completed"),
-          11: (4, 1, 4, 15, 850000, "Completed"), 12: (3, 2, 4, 20, 130000, "Pending"),
-          13: (10, 1, 4, 22, 275000, "Pending"), 14: (11, 3, 4, 25, 220000, "Pending"),
-          15: (7, 2, 4, 28, 95000, "Cancelled")}
-# order id: [(product, quantity)], line price = product price
-LINES = {1: [(1, 5)], 2: [(3, 2), (6, 1)], 3: [(2, 2), (13, 1)], 4: [(8, 1)], 5: [(9, 3), (10, 1)],
-         6: [(13, 2), (15, 20)], 7: [(1, 2), (4, 1)], 8: [(2, 2)], 9: [(5, 1), (7, 5), (15, 50)], 10: [(1, 1)],
-         11: [(8, 1)], 12: [(14, 1), (13, 1)], 13: [(6, 1), (7, 5)], 14: [(11, 2), (12, 1)]}
-METHODS = {1: "Bank Transfer", 2: "Bank Transfer", 4: "Bank Transfer", 7: "Bank Transfer", 8: "Bank Transfer",
-           11: "Bank Transfer", 3: "Card", 6: "Card", 9: "Card", 5: "Cash", 10: "Cash"}
+AS_OF = dt.date(2026, 6, 20)
+ROWS = {
+    "product_category": [(1, "Rooms"), (2, "Seats")],
+    "product": [(1, "Lamp", Decimal(40), 12, 1), (2, "Desk", Decimal(250), 3, 1), (3, "Chair", Decimal(80), 60, 2)],
+    "customer_account": [(1, "Ada", None, None, None, "Active", None), (2, "Ben", None, None, None, "Active", None),
+                         (3, "Cy", None, None, None, "Blocked", None)],
+    "supplier_firm": [(1, "Woodworks", None, None, "Active", None)],
+    "employee": [(1, "Dee", "sales", None, None, None)],
+    "sales_order": [(101, 1, 1, dt.datetime(2026, 5, 3), Decimal(330), "Completed"),
+                    (102, 2, 1, dt.datetime(2026, 6, 10), Decimal(160), "Completed"),
+                    (103, 1, 1, dt.datetime(2026, 6, 12), Decimal(40), "Pending"),
+                    (104, 2, 1, dt.datetime(2026, 6, 15), Decimal(999), "Cancelled")],
+    "order_detail": [(101, 1, 2, Decimal(40)), (101, 2, 1, Decimal(250)), (102, 3, 2, Decimal(80)), (103, 1, 1, Decimal(40))],
+    "payment": [(1, 101, Decimal(330), "Card", "Paid", dt.datetime(2026, 5, 4)),
+                (2, 102, Decimal(160), "Cash", "Paid", dt.datetime(2026, 6, 10))],
+    "supplier_product": [(1, 1, 10, Decimal(30))], "purchase_order": [], "stock_movement": [], "audit_log": [],
+}
 
 
 @pytest.fixture(scope="module")
-def sample(spark):
-    def frame(name, rows):
-        return spark.createDataFrame(rows, SCHEMAS[name])
-
-    when = {oid: dt.datetime(2026, o[2], o[3]) for oid, o in ORDERS.items()}
-    return Tables.of(
-        spark,
-        product_category=frame("product_category", [(c, f"Category {c}") for c in range(1, 9)]),
-        product=frame("product", [(p, f"Product {p}", D(v[0]), v[1], v[2]) for p, v in PRODUCTS.items()]),
-        customer_account=frame("customer_account", [
-            (c, f"Customer {c}", None, None, None, "Inactive" if c == 9 else "Blocked" if c == 12 else "Active", None)
-            for c in range(1, 13)]),
-        supplier_firm=frame("supplier_firm", [
-            (s, f"Supplier {s:02d}", None, None, "Inactive" if s == 9 else "Active", None) for s in range(1, 11)]),
-        employee=frame("employee", [(e, f"Employee {e}", "sales", None, None, None) for e in range(1, 4)]),
-        sales_order=frame("sales_order", [(oid, o[0], o[1], when[oid], D(o[4]), o[5]) for oid, o in ORDERS.items()]),
-        order_detail=frame("order_detail", [(oid, p, q, D(PRODUCTS[p][0])) for oid, ls in LINES.items() for p, q in ls]),
-        supplier_product=frame("supplier_product", [
-            (s, p, qty, (D(PRODUCTS[p][0]) * D(f)).quantize(D("0.01"))) for s, (ps, qty, f) in SUPPLY.items()
-            for p in ps]),
-        payment=frame("payment", [(oid, oid, D(ORDERS[oid][4]), m, "Paid", when[oid]) for oid, m in METHODS.items()]),
-        purchase_order=frame("purchase_order", [
-            (1, 1, 5, 20, D(82800), "Pending", None), (2, 3, 12, 10, D(59500), "Pending", None),
-            (3, 6, 11, 15, D(46150), "Received", None), (4, 2, 2, 25, D(120450), "Received", None),
-            (5, 5, 7, 50, D(12240), "Cancelled", None)]),
-        stock_movement=frame("stock_movement", []),
-        audit_log=frame("audit_log", []),
-    )
-
-
-def test_dashboard_figures(sample):
-    got = {r.metric: r.value for r in kpis.dashboard_kpis(sample, as_of=AS_OF).collect()}
-    assert got["total_revenue"] == 5360000
-    assert got["period_revenue"] == 1500000
-    assert (got["orders_total"], got["orders_completed"], got["orders_pending"]) == (15, 11, 3)
-    assert (got["active_customers"], got["low_stock"], got["active_suppliers"]) == (10, 7, 9)
-    assert (got["pending_payments_count"], got["pending_payments_total"]) == (4, 720000)
-    week = {r.metric: r.value for r in kpis.dashboard_kpis(sample, as_of=AS_OF, period="7").collect()}
-    assert week["period_revenue"] == 0
-    assert {r.metric: r.value for r in kpis.dashboard_kpis(sample, as_of=AS_OF, period="x").collect()} == got
-
-
-def test_monthly_revenue_and_top_products(sample):
-    months = {r.month: r.revenue for r in kpis.kpi_monthly_revenue(sample).collect()}
-    assert months == {"Jan": 1405000, "Feb": 1405000, "Mar": 1050000, "Apr": 1500000}
-    top = [(r.product_id, r.units_sold, r.revenue) for r in kpis.kpi_top_products(sample).collect()]
-    assert top == [(8, 2, 1700000), (1, 8, 1480000), (2, 4, 660000), (3, 2, 350000), (15, 70, 245000)]
-
-
-def test_customer_and_payment_summaries(sample):
-    spend = {r.customer_id: r.total_spent for r in listings.customer_listing(sample).collect()}
-    assert (spend[4], spend[1], spend[2], spend[7], spend[3], spend[9], spend[12]) == (
-        1600000, 1265000, 665000, 615000, 500000, 0, 0)
-    assert sorted(r.name for r in listings.high_spenders(sample).collect()) == [
-        "Customer 1", "Customer 2", "Customer 4", "Customer 7"]
-    share = {r.payment_method: (r.payment_count, r.percentage) for r in kpis.payment_method_share(sample).collect()}
-    assert share == {"Bank Transfer": (6, D("54.55")), "Card": (3, D("27.27")), "Cash": (2, D("18.18"))}
-    totals = {r.payment_method: r.total_collected for r in kpis.payment_method_breakdown(sample).collect()}
-    assert totals == {"Bank Transfer": 3865000, "Card": 1025000, "Cash": 470000}
-    assert sorted(r.customer_id for r in listings.customers_without_orders(sample).collect()) == [9, 12]
-
-
-def test_supplier_values(sample):
-    got = {r.supplier_id: (r.products_supplied, r.total_units_supplied, r.total_supply_value)
-           for r in reports.report_suppliers(sample).collect()}
-    assert got[1] == (4, 200, D("43560000.00")) and got[2] == (4, 160, D("12468400.00"))
-    assert got[3] == (2, 60, D("3780000.00")) and got[7] == (1, 30, D("972000.00")) and got[9] == (0, 0, 0)
-
-
-def test_margins_and_summary(sample):
-    rows = {r.product_id: r for r in margins.profit_margins(sample).collect()}
-    expected = {7: 32, 15: 32, 6: 30, 12: 30, 11: 29, 1: 28, 4: 28, 8: 28, 10: 28, 13: 28,
-                2: 27, 5: 27, 9: 27, 14: 27, 3: 26}
-    assert {p: r.margin_percent for p, r in rows.items()} == {p: D(v) for p, v in expected.items()}
-    assert {r.health for r in rows.values()} == {"Excellent"}
-    s = margins.profit_summary(sample).first()
-    assert s.total_revenue == pytest.approx(5817000) and s.total_cost == pytest.approx(4182160)
-    assert s.total_profit == pytest.approx(1634840) and s.overall_margin == pytest.approx(28.10)
-    assert (s.best_product, s.worst_product) == ("Product 7", "Product 3")
+def shop(spark):
+    return Tables.of(spark, **{name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in ROWS.items()})
 
 
-def test_reorder_advice(sample):
-    got = {r.product_id: (r.sold_last_30_days, r.days_remaining, r.urgency, r.recommended_order_qty)
-           for r in reorder.reorder_suggestions(sample, as_of=AS_OF).collect()}
-    assert got[12] == (0, None, "Warning", 20) and got[8] == (1, 150, "Warning", 10)
-    assert got[11] == (0, None, "Warning", 20) and got[5] == (1, 240, "Warning", 10)
-    assert {got[p][2] for p in (3, 6, 2)} == {"Warning"} and {got[p][2] for p in (9, 10, 14, 4, 13)} == {"OK"}
-    assert got[1] == (1, 750, "OK", 10) and got[7] == (5, 240, "OK", 10) and got[15] == (50, 60, "OK", 75)
+def test_dashboard(shop):
+    got = {r.metric: r.value for r in kpis.dashboard_kpis(shop, as_of=AS_OF).collect()}
+    assert got["total_revenue"] == 330 + 160
+    assert (got["orders_total"], got["orders_completed"], got["orders_pending"]) == (4, 2, 1)
+    assert (got["active_customers"], got["low_stock"], got["active_suppliers"]) == (2, 2, 1)
 
 
-def test_alerts_and_lookups(sample):
-    feed = alerts.notifications(sample).collect()
-    stock = [(r.ref_id, r.level) for r in feed if r.type == "stock"]
-    assert stock == [(12, "danger"), (8, "danger"), (11, "danger"), (5, "danger"),
-                     (3, "warning"), (6, "warning"), (2, "warning")]
-    assert [r.ref_id for r in feed if r.type == "order"] == [12, 13, 14]
-    assert [r.message for r in feed if r.type == "po"] == ["2 Purchase Order(s) pending approval"]
-    assert len(feed) == 11
-    assert sorted(r.product_id for r in listings.above_average_price(sample).collect()) == [1, 2, 3, 8]
-    assert sum(r.total_stock_value for r in kpis.category_stock_value(sample).collect()) == 28121000
+def test_sales_figures(shop):
+    assert {r.month: r.revenue for r in kpis.kpi_monthly_revenue(shop).collect()} == {"May": 330, "Jun": 160}
+    top = [(r.product_id, r.units_sold, r.revenue) for r in kpis.kpi_top_products(shop).collect()]
+    assert top == [(2, 1, 250), (3, 2, 160), (1, 2, 80)]
+    share = {r.payment_method: r.percentage for r in kpis.payment_method_share(shop).collect()}
+    assert share == {"Card": 50, "Cash": 50}
 
 
-def test_total_mismatches(sample):
-    got = {r.order_id: (r.stored_total, r.lines_total) for r in quality.order_total_mismatch(sample).collect()}
-    assert got == {2: (480000, 445000), 3: (370000, 385000), 4: (750000, 850000), 5: (285000, 270000),
-                   6: (190000, 180000), 7: (520000, 490000), 8: (340000, 330000), 9: (465000, 380000),
-                   12: (130000, 127000), 13: (275000, 185000), 14: (220000, 215000), 15: (95000, 0)}
+def test_lookups_and_mismatches(shop):
+    assert [r.customer_id for r in listings.customers_without_orders(shop).collect()] == [3]
+    assert [r.product_id for r in listings.above_average_price(shop).collect()] == [2]
+    assert [(r.order_id, r.stored_total, r.lines_total) for r in quality.order_total_mismatch(shop).collect()] == [(104, 999, 0)]

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tradeflow.functions.admission import ADMITTED, LEVEL, REFUSED, admit_frame, fold
 from tradeflow.sources.tables import SCHEMAS
 from tradeflow.streaming import jobs
-from tradeflow.streaming.runner import table_stream
+from tradeflow.streaming.runner import run_to_end, table_stream
 from tests.oracle import assert_matches_sql
 
 SQL_CASES = {
@@ -191,3 +191,13 @@ def test_an_empty_sink_reads_as_no_rows(spark, tmp_path):
     assert jobs.current_stock_levels(spark, sink).count() == 0
     assert jobs.current_stock_levels(spark, sink).columns == [f.name for f in jobs.LEVEL_SCHEMA.fields]
     assert "batch_id" not in jobs.LEVEL_SCHEMA.fieldNames()
+
+
+def test_stream_reads_tables_of_one_file_and_of_many(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/audit_log.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "audit_log.parquet"))
+    for folder in (small, str(tmp_path)):
+        seen = []
+        run_to_end(table_stream(spark, folder, "audit_log"), str(tmp_path / f"state{len(folder)}"),
+                   lambda batch, _: seen.append(batch.count()), "append")
+        assert sum(seen) == rows.count()

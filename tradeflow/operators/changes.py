@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.columns import ntz, round_money
 from tradeflow.functions.rules import strip_or_null, strip_text
 from tradeflow.operators import quality
+from tradeflow.session import shared_folder
 from tradeflow.sources.tables import ORDER_STATUSES, SCHEMAS, Tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -42,15 +43,15 @@ class Change:
 def with_new_ids(rows: DataFrame, id_col: str, existing: DataFrame, order: list[str]) -> DataFrame:
     """Give ``rows`` fresh ids in ``id_col``: max existing id + 1, + 2, ... in ``order``.
 
-    The rows are sorted (range partitioned); within a partition the position
-    comes from ``monotonically_increasing_id`` (partition index in the high
-    bits, row position in the low bits), and each partition's offset is the
-    running count of the partitions before it.  Only the per-partition
-    counts -- one row per partition -- are gathered into one task.
+    The sorted rows are written once to the shared checkpoint folder, so that numbering and counting
+    see the same partitions. A row's position comes from ``monotonically_increasing_id`` (partition index in
+    the high bits, row position in the low bits), and each partition's offset is the running count of the
+    partitions before it. Only these counts -- one row per partition -- are gathered into one task.
     """
+    shared_folder(rows.sparkSession)
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
     body = rows.drop(id_col) if id_col in rows.columns else rows
-    tagged = (body.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = (body.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

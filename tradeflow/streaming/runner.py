@@ -22,29 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeflow.session import shared_folder
 from tradeflow.sources.tables import SCHEMAS
 
 
-def state_root(spark: SparkSession) -> str:
-    """Folder for checkpoints and sinks: ``spark.checkpoint.dir``, else the warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tradeflow_state"
-    return root.rstrip("/")
-
-
 def fresh_location(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the state root."""
-    return f"{state_root(spark)}/{job}/{uuid.uuid4().hex}"
+    """A new folder for one run of ``job`` below the shared folder."""
+    return f"{shared_folder(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
                  glob: str | None = None) -> DataFrame:
-    """Stream the files of table ``name`` found in ``folder`` (by default ``<name>.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    """Stream table ``name`` of ``folder``: the file or folder ``<name>.parquet``, or all files that match ``glob``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # As a pattern, the path may be a single file as well as a folder.
+    return reader.option("pathGlobFilter", glob).parquet(folder) if glob else reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def batch_writer(sink: str, split: Callable[[DataFrame], dict[str, DataFrame]] | None = None):
