@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import text_hashing as th
+from tradeflow.llm.storage import drawn
 
 UNKNOWN = "und"
 #: Bounds of the training sample: documents, and characters of each.
-SAMPLE, SAMPLE_CHARS = 4000, 1500
+SAMPLE, SAMPLE_CHARS = 3000, 800
 #: Words of a chain. Longer texts are labelled chain by chain.
 CHAIN = 64
 BUCKETS = 1 << 18
@@ -150,9 +151,9 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     a hash of the text, and at most SAMPLE_CHARS characters of each. Texts that are null or without a letter are
     ``und`` with a score of 0, and so is every text if nothing is labelled.
     """
-    sample = (labelled.filter("text is not null and lang is not null").orderBy(F.xxhash64("text"), "lang").limit(SAMPLE)
-              .select(F.lower(F.substring("text", 1, SAMPLE_CHARS)), "lang"))
-    labels, weights, moves = train([tuple(r) for r in sample.collect()])
+    sample = drawn(labelled.filter("text is not null and lang is not null").select(
+        F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"), "lang", F.xxhash64("text").alias("draw")), SAMPLE)
+    labels, weights, moves = train([(r.text, r.lang) for r in sample])
     if not labels:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     model = docs.sparkSession.sparkContext.broadcast((labels, weights, moves))

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import text_hashing as th
 from tradeflow.llm.language import held_out
+from tradeflow.llm.storage import drawn
 
 #: Bounds of the training sample: texts of each label, and characters of each.
-SAMPLE, SAMPLE_CHARS = 1500, 6000
-LANDMARKS = 320
+SAMPLE, SAMPLE_CHARS = 800, 1500
+LANDMARKS = 240
 BUCKETS = 1 << 16
 #: Places of the second and third letter after the first, and the weight of the gap.
 STEPS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (2, 4, 0.25))
@@ -45,10 +46,10 @@ def _subsequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     first, end, starts = th.word_bounds(data, offsets)
     n = end - first + 1
     at = np.concatenate(([0], np.cumsum(n)[:-1])) if len(n) else np.zeros(0, np.int64)
-    here = np.arange(n.sum()) - np.repeat(at - first + 1, n)
-    stop = np.repeat(end, n)
+    here = np.arange(n.sum(), dtype=np.int32) - np.repeat((at - first + 1).astype(np.int32), n)
+    stop = np.repeat(end.astype(np.int32), n)
     padded = np.concatenate((data, np.full(4, 32, np.uint8))).astype(np.uint32)
-    codes, weights = np.empty((len(here), len(STEPS)), np.uint32), np.empty((len(here), len(STEPS)), np.float32)
+    codes, weights = np.empty((len(here), len(STEPS)), np.uint16), np.empty((len(here), len(STEPS)), np.float32)
     for k, (two, three, weight) in enumerate(STEPS):
         code = ((padded[here] * 251 + padded[here + two]) * 241 + padded[here + three]) * np.uint32(2654435761)
         codes[:, k] = code >> np.uint32(16)
@@ -133,7 +134,7 @@ def train(rows: list[tuple[str, int]], seed: int = 7) -> tuple[np.ndarray, np.nd
     for m, word in enumerate(where[marks]):
         own = slice(at[word], ends[word])
         np.add.at(table[:, m], codes[own].ravel(), (weights[own] / np.sqrt((weights[own] ** 2).sum())).ravel())
-    pick = where[np.concatenate((np.argsort(-odds * np.sqrt(in_toxic))[:4000], random.permutation(len(unique))[:8000]))]
+    pick = where[np.concatenate((np.argsort(-odds * np.sqrt(in_toxic))[:2000], random.permutation(len(unique))[:6000]))]
     n = ends[pick] - at[pick]
     first = np.concatenate(([0], np.cumsum(n)[:-1]))
     own = np.arange(n.sum()) - np.repeat(first - at[pick], n)
@@ -175,10 +176,9 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     hash, and at most SAMPLE_CHARS characters of each. Null and empty texts are scored like texts without any
     telling word.
     """
-    rows = labelled.filter("text is not null and toxic in (0, 1)").select(joined(F.substring("text", 1, SAMPLE_CHARS)), "toxic",
-                                                                         F.xxhash64("text").alias("draw"))
-    sample = [(r[0], r[1]) for label in (0, 1) for r in
-              rows.filter(F.col("toxic") == label).orderBy("draw").limit(SAMPLE).collect()]
+    rows = labelled.filter("text is not null and toxic in (0, 1)").select(
+        joined(F.substring("text", 1, SAMPLE_CHARS)).alias("text"), "toxic", F.xxhash64("text").alias("draw"))
+    sample = [(r.text, r.toxic) for label in (0, 1) for r in drawn(rows.filter(F.col("toxic") == label), SAMPLE)]
     model = docs.sparkSession.sparkContext.broadcast(train(sample))
     kept = [f.name for f in docs.schema.fields if f.name not in ("score", "predicted", "_joined")]
     out = docs.select(*kept).schema.add("score", "double").add("predicted", "integer")
