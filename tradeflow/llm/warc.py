@@ -88,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     name = f"{path}/{uuid.uuid4().hex}.warc.gz"
                     raw = files.open_output_stream(name, compression=None)
-                    out, written = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=4, mtime=0), 0
+                    out, written = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=2, mtime=0), 0
                 for part in (headers, block, b"\r\n\r\n"):
                     out.write(part)
                 written += len(block)
@@ -142,7 +142,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     stream = io.BufferedReader(gzip.GzipFile(fileobj=raw), PIECE)
                     while (found := _headers(stream))[0]:
                         head, fields = found
-                        start, member = out.tell(), zlib.compressobj(6, zlib.DEFLATED, 31)
+                        start, member = out.tell(), zlib.compressobj(5, zlib.DEFLATED, 31)
                         out.write(member.compress(head))
                         for part in _pieces(stream, int(fields.get("content-length", 0))):
                             out.write(member.compress(part))
