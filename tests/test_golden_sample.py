@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tradeflow.operators import kpis, listings, quality
+from tradeflow.operators import insights, kpis, listings, quality
 from tradeflow.sources.tables import SCHEMAS, Tables
 
 AS_OF = dt.date(2026, 6, 20)
@@ -51,3 +51,9 @@ def test_lookups_and_mismatches(shop):
     assert [r.customer_id for r in listings.customers_without_orders(shop).collect()] == [3]
     assert [r.product_id for r in listings.above_average_price(shop).collect()] == [2]
     assert [(r.order_id, r.stored_total, r.lines_total) for r in quality.order_total_mismatch(shop).collect()] == [(104, 999, 0)]
+
+
+def test_later_sales_do_not_hide_dead_stock(shop):
+    """On 1 June the chair had never been sold; its sale on 10 June comes later."""
+    got = {r.product_id: r.last_sold for r in insights.dead_stock(shop, as_of=dt.date(2026, 6, 1), days=10).collect()}
+    assert got == {1: dt.datetime(2026, 5, 3), 2: dt.datetime(2026, 5, 3), 3: None}

@@ -94,11 +94,13 @@ GROUP BY 1, 2, 3
 def dead_stock(t: Tables, as_of: dt.date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Products holding stock that sold nothing on completed orders in the ``days`` before ``as_of``.
 
-    ``last_sold`` is the latest completed order date of the product (null if
-    never sold); stock value is price times stock.
+    ``last_sold`` is the product's latest completed order date before ``as_of`` (null if
+    never sold by then); stock value is price times stock.
     """
-    since = dt.datetime.combine(as_of, dt.time()) - dt.timedelta(days=days)
-    done = t.sales_order.filter(F.col("order_status") == "Completed").select("order_id", "order_date")
+    until = dt.datetime.combine(as_of, dt.time())
+    since = until - dt.timedelta(days=days)
+    done = (t.sales_order.filter((F.col("order_status") == "Completed") & (F.col("order_date") < ntz(until)))
+            .select("order_id", "order_date"))
     last = (t.order_detail.select("order_id", "product_id").join(done, "order_id")
             .groupBy("product_id").agg(F.max("order_date").alias("last_sold")))
     return (t.product.filter(F.col("stock_quantity") > 0).join(last, "product_id", "left")
@@ -112,7 +114,7 @@ def dead_stock_sql(as_of: dt.date = DEFAULT_AS_OF, days: int = 90) -> str:
     return f"""
 WITH last AS (SELECT d.product_id, max(o.order_date) AS last_sold FROM order_detail d
               JOIN sales_order o ON o.order_id = d.order_id WHERE o.order_status = 'Completed'
-              GROUP BY d.product_id)
+              AND o.order_date < TIMESTAMP '{as_of} 00:00:00' GROUP BY d.product_id)
 SELECT p.product_id, p.name, p.stock_quantity, p.price * p.stock_quantity AS stock_value, l.last_sold
 FROM product p LEFT JOIN last l ON l.product_id = p.product_id
 WHERE p.stock_quantity > 0 AND (l.last_sold IS NULL OR l.last_sold < TIMESTAMP '{since:%Y-%m-%d %H:%M:%S}')
