@@ -58,7 +58,7 @@ def test_receiving_moves_stock_by_the_ledger(snap):
     ledger_in = ch.appended["stock_movement"].join(known, "product_id", "left_semi").agg(F.sum("quantity")).first()[0] or 0
     assert stock_total(after(snap, ch)) - stock_total(snap) == ledger_in
     added = ch.report.agg(F.sum("quantity_added")).first()[0] or 0
-    assert ch.appended["stock_movement"].agg(F.sum("quantity")).first()[0] or 0 == added
+    assert (ch.appended["stock_movement"].agg(F.sum("quantity")).first()[0] or 0) == added
 
 
 def test_cancelling_stale_orders_moves_stock_by_the_ledger(snap):
