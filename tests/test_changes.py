@@ -115,11 +115,15 @@ def test_upsert_trims_and_audits(spark, tiny):
 
 
 def test_guarded_delete_message_and_snapshot(spark, tiny):
-    req = spark.createDataFrame([(1,), (3,)], "product_id long")
-    ch = changes.delete_products_guarded(tiny, req)
+    """Product 1 is ordered, product 3 only in a purchase order, product 4 nowhere."""
+    t = tiny.replace(product=tiny.product.unionByName(frame(spark, "product", [(4, "Hub", Decimal("9.00"), 1, 1)])),
+                     supplier_product=frame(spark, "supplier_product", []))
+    req = spark.createDataFrame([(1,), (3,), (4,), (4,)], "product_id long")
+    ch = changes.delete_products_guarded(t, req)
     rep = {r.id: (r.deleted, r.error) for r in ch.report.collect()}
-    assert rep == {1: (False, "Cannot delete — in 2 order(s)."), 3: (True, None)}
-    assert sorted(r.product_id for r in ch.tables["product"].collect()) == [1, 2]
+    assert rep == {1: (False, "Cannot delete — in 2 order(s)."), 3: (False, "Cannot delete — still referenced."),
+                   4: (True, None)}
+    assert sorted(r.product_id for r in ch.tables["product"].collect()) == [1, 2, 3]
     assert [r.operation for r in ch.appended["audit_log"].collect()] == ["DELETE"]
 
 
@@ -149,6 +153,22 @@ def test_whole_bundle_rejection(spark, tiny):
     assert {r.product_id: r.stock_quantity for r in versions["product"].collect()} == {1: 2, 2: 0, 3: 99}
 
 
+def test_refused_bundles_and_bad_lines_use_no_stock(spark, tiny):
+    """Product 1 has five units; the first order comes from an unknown customer."""
+    headers = spark.createDataFrame([(40, 5, None, None), (41, 1, None, None)],
+                                    "order_id long, customer_id long, employee_id long, order_date timestamp_ntz")
+    lines = frame(spark, "order_detail", [(40, 1, 4, Decimal("10.00")), (41, 1, 4, Decimal("10.00"))])
+    pays = spark.createDataFrame([], "order_id long, amount decimal(10,2), payment_method string")
+    rep = {r.order_id: r.reason for r in orders.place_orders(tiny, headers, lines, pays).report.collect()}
+    assert rep == {40: "Unknown customer", 41: None}
+    lines = lines.unionByName(frame(spark, "order_detail", [(41, 3, -3, Decimal("2.50"))]))
+    ch = orders.place_orders_partial(tiny, headers, lines)
+    rep = {r.order_id: (r.lines_requested, r.lines_kept) for r in ch.report.collect()}
+    assert rep == {40: (1, 0), 41: (2, 1)}
+    assert [r.order_id for r in ch.appended["sales_order"].collect()] == [41]
+    assert {r.product_id: r.stock_quantity for r in ch.tables["product"].collect()} == {1: 1, 2: 0, 3: 100}
+
+
 def test_audit_from_diff(spark, tiny):
     new = tiny.sales_order.withColumn("order_status", F.when(F.col("order_id") == 10, "Completed")
                                       .otherwise(F.col("order_status"))).filter("order_id <> 12")

@@ -30,24 +30,20 @@ def snap(spark, odd):
     return Tables.load(spark, odd)
 
 
-def test_guarded_deletes_leave_no_new_orphans_in_the_guarded_table(spark, snap):
-    """Each guard counts one child table; that table gains no orphans (other references are not guarded)."""
+def test_guarded_deletes_leave_no_new_orphans(spark, snap):
     before = orphans(snap)
-    for job, table, key, child in ((changes.delete_customers_guarded, "customer_account", "customer_id", "sales_order"),
-                                   (changes.delete_products_guarded, "product", "product_id", "order_detail"),
-                                   (changes.delete_suppliers_guarded, "supplier_firm", "supplier_id",
-                                    "supplier_product")):
+    for job, table, key in ((changes.delete_customers_guarded, "customer_account", "customer_id"),
+                            (changes.delete_products_guarded, "product", "product_id"),
+                            (changes.delete_suppliers_guarded, "supplier_firm", "supplier_id")):
         requests = snap.get(table).select(key)
-        new = {o for o in orphans(after(snap, job(snap, requests))) - before if o[0] == child}
+        new = orphans(after(snap, job(snap, requests))) - before
         assert not new, (table, sorted(new)[:3])
 
 
-def test_purges_leave_no_new_orphans_in_the_guarded_tables(snap):
+def test_purges_leave_no_new_orphans(snap):
     before = orphans(snap)
-    for job, guarded in ((changes.purge_cancelled_orders, {"order_detail", "payment"}),
-                         (changes.purge_blocked_customers, {"sales_order"}),
-                         (changes.purge_inactive_suppliers, {"supplier_product"})):
-        new = {o for o in orphans(after(snap, job(snap))) - before if o[0] in guarded}
+    for job in (changes.purge_cancelled_orders, changes.purge_blocked_customers, changes.purge_inactive_suppliers):
+        new = orphans(after(snap, job(snap))) - before
         assert not new, sorted(new)[:3]
 
 

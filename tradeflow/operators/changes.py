@@ -18,6 +18,7 @@ New ids continue after the current maximum, in request order.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,7 @@ from tradeflow.sources.tables import ORDER_STATUSES, SCHEMAS, Tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 DEFAULT_USER = "system"
+STILL_REFERENCED = "Cannot delete — still referenced."
 
 
 @dataclass
@@ -254,21 +256,21 @@ def upsert_suppliers(t: Tables, changes: DataFrame, changed_by: str = DEFAULT_US
 # Guarded deletes
 
 def _guarded_delete(t: Tables, table: str, key: str, child: str, child_key: str, audit_name: str,
-                    message: str, requests: DataFrame, changed_by: str, at: dt.datetime) -> Change:
-    """Delete requested keys that no row of ``child`` references; others get ``message`` with the count.
+                    message: str, requests: DataFrame, changed_by: str, at: dt.datetime,
+                    others: tuple[str, ...] = ()) -> Change:
+    """Delete requested keys that no other table references.
 
-    Only the one child table of the form's check is counted; to honour every
-    restricted reference of the schema, run the deletes through
-    ``orders.fk_actions`` instead.
+    Keys that rows of ``child`` reference are refused with ``message`` and their count, keys that only
+    tables in ``others`` reference with a general message.
     """
     counts = t.get(child).groupBy(F.col(child_key).alias("id")).agg(F.count(F.lit(1)).alias("_n"))
-    req = requests.select(F.col(key).alias("id")).distinct()
-    rep = (req.join(counts, "id", "left")
-           .withColumn("_n", F.coalesce("_n", F.lit(0)))
-           .withColumn("deleted", F.col("_n") == 0)
-           .withColumn("error", F.when(~F.col("deleted"),
-                                       F.format_string(message, F.col("_n"))))
-           .select("id", "deleted", "error"))
+    rep = (requests.select(F.col(key).alias("id")).distinct().join(counts, "id", "left")
+           .withColumn("error", F.when(F.col("_n") > 0, F.format_string(message, F.col("_n")))))
+    if others:
+        held = functools.reduce(DataFrame.unionByName, [t.get(o).select(F.col(key).alias("id")).distinct() for o in others])
+        rep = (rep.join(held.distinct().withColumn("_held", F.lit(True)), "id", "left")
+               .withColumn("error", F.coalesce("error", F.when(F.col("_held"), F.lit(STILL_REFERENCED)))))
+    rep = rep.select("id", F.col("error").isNull().alias("deleted"), "error")
     gone = rep.filter("deleted").select(F.col("id").alias(key))
     current = t.get(table)
     new_table = current.join(gone, key, "left_anti")
@@ -286,16 +288,17 @@ def delete_customers_guarded(t: Tables, requests: DataFrame, changed_by: str = D
 
 def delete_products_guarded(t: Tables, requests: DataFrame, changed_by: str = DEFAULT_USER,
                             at: dt.datetime = DEFAULT_AS_OF) -> Change:
-    """Delete requested products (column product_id) unless they appear on an order line."""
+    """Delete requested products (column product_id) unless an order line or another table refers to them."""
     return _guarded_delete(t, "product", "product_id", "order_detail", "product_id", "Product",
-                           "Cannot delete — in %d order(s).", requests, changed_by, at)
+                           "Cannot delete — in %d order(s).", requests, changed_by, at,
+                           ("supplier_product", "stock_movement", "purchase_order"))
 
 
 def delete_suppliers_guarded(t: Tables, requests: DataFrame, changed_by: str = DEFAULT_USER,
                              at: dt.datetime = DEFAULT_AS_OF) -> Change:
-    """Delete requested suppliers (column supplier_id) unless they have supply records."""
+    """Delete requested suppliers (column supplier_id) unless they have supply records or purchase orders."""
     return _guarded_delete(t, "supplier_firm", "supplier_id", "supplier_product", "supplier_id", "Supplier",
-                           "Cannot delete — has %d supply record(s).", requests, changed_by, at)
+                           "Cannot delete — has %d supply record(s).", requests, changed_by, at, ("purchase_order",))
 
 
 def set_fields_by_key(t: Tables, table: str, changes: DataFrame, add: tuple[str, ...] = ()) -> Change:
@@ -373,10 +376,11 @@ CANCEL_STALE_ORDERS_SQL = cancel_stale_orders_sql()
 
 
 def purge_inactive_suppliers(t: Tables) -> Change:
-    """Delete suppliers with status exactly 'Inactive' and no supply records."""
+    """Delete suppliers with status exactly 'Inactive' and neither supply records nor purchase orders."""
     s = t.supplier_firm
     gone = (s.filter(F.col("supplier_status") == "Inactive")
-            .join(t.supplier_product.select("supplier_id"), "supplier_id", "left_anti"))
+            .join(t.supplier_product.select("supplier_id"), "supplier_id", "left_anti")
+            .join(t.purchase_order.select("supplier_id"), "supplier_id", "left_anti"))
     return Change(gone.select("supplier_id", "name"), {"supplier_firm": s.join(gone.select("supplier_id"),
                                                                                "supplier_id", "left_anti")})
 
@@ -384,6 +388,7 @@ def purge_inactive_suppliers(t: Tables) -> Change:
 PURGE_INACTIVE_SUPPLIERS_SQL = """
 SELECT supplier_id, name FROM supplier_firm s WHERE supplier_status = 'Inactive'
 AND NOT EXISTS (SELECT 1 FROM supplier_product sp WHERE sp.supplier_id = s.supplier_id)
+AND NOT EXISTS (SELECT 1 FROM purchase_order po WHERE po.supplier_id = s.supplier_id)
 """
 
 
@@ -502,7 +507,7 @@ def supply_seed(t: Tables, rules: DataFrame) -> Change:
     return Change(new_rows, {}, {"supplier_product": new_rows})
 
 
-def po_bootstrap(t: Tables, quantity: int = 20, cost_factor: str = "0.72") -> Change:
+def po_bootstrap(t: Tables, quantity: int = 20, cost_factor: str = "0.72", at: dt.datetime = DEFAULT_AS_OF) -> Change:
     """One starter purchase order (smallest supplier, smallest product) when there are none.
 
     Every input is a one-row aggregate, so the cross joins pair single rows.
@@ -516,7 +521,8 @@ def po_bootstrap(t: Tables, quantity: int = 20, cost_factor: str = "0.72") -> Ch
            .select("supplier_id", "product_id", F.lit(quantity).cast("int").alias("quantity"),
                    round_money(F.col("_price") * F.lit(cost_factor).cast("decimal(20,10)")).alias("unit_cost"),
                    F.lit("Pending").alias("po_status")))
-    return Change(row, {}, {"purchase_order": row})
+    new = row.withColumn("created_at", ntz(at))
+    return Change(row, {}, {"purchase_order": with_new_ids(new, "po_id", t.purchase_order, ["product_id"])})
 
 
 PO_BOOTSTRAP_SQL = """

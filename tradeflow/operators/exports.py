@@ -177,13 +177,14 @@ def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[st
                      F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
     head = df.sparkSession.createDataFrame([(0, None, csv_line(list(header)))], body.schema)
     key = F.col("_key").asc() if ascending else F.col("_key").desc()
-    lines = head.unionByName(body).orderBy(F.col("_part"), key)
-    if single_file:
-        lines = lines.coalesce(1)
+    lines = head.unionByName(body)
+    lines = lines.repartition(1).sortWithinPartitions("_part", key) if single_file else lines.orderBy("_part", key)
     lines.select("value").write.mode(mode).option("lineSep", "\r\n").text(path)
 
 
-def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True) -> None:
-    """Build one of the six exports and write it under ``path``."""
+def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True) -> DataFrame:
+    """Build one of the six exports, write it under ``path`` and return its rows."""
     build, header, order = EXPORTS[name]
-    write_csv(build(t), path, header, order, single_file=single_file)
+    rows = build(t)
+    write_csv(rows, path, header, order, single_file=single_file)
+    return rows

@@ -61,10 +61,9 @@ def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: Data
 
     Checks: known customer; at least one line; every line with a known
     product, quantity and price above 0; a payment, when given, above 0 with
-    a valid method; and stock.  Stock is decided in order id order per
-    product: a bundle passes if the demand of the earlier passing bundles
-    plus its own fits the stock (demand of a bundle refused later is still
-    counted, so stock never goes negative).
+    a valid method; and stock.  Stock is decided in order id order per product among the bundles that
+    pass all other checks: a bundle passes if the demand of the earlier ones plus its own fits the stock.
+    Demand of a bundle that another product's stock refuses still counts, so stock never goes negative.
     """
     prod = t.product.select("product_id", F.col("stock_quantity").alias("_stock"))
     demand = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_q"),
@@ -75,19 +74,20 @@ def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: Data
                              F.when(F.col("_stock").isNull(), F.lit("Unknown product"))
                              .when((F.col("_minq") <= 0) | (F.col("_minp") <= 0), F.lit("Invalid line"))
                              .when(F.col("_q") > F.col("_stock"), F.lit("Insufficient stock"))))
+    pay_fail = (payments.filter(F.coalesce(F.col("amount") <= 0, F.lit(True))
+                                | F.coalesce(~F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(True)))
+                .select("order_id", F.lit("Invalid payment").alias("_reason")))
+    customers = t.customer_account.select("customer_id").distinct().withColumn("_cust", F.lit(True))
+    refused = line_fail.filter(F.col("_reason").isNotNull()).select("order_id", "_reason").unionByName(pay_fail)
+    competing = (headers.join(customers, "customer_id", "left_semi").select("order_id")
+                 .join(refused, "order_id", "left_anti"))
     w = Window.partitionBy("product_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = (line_fail.filter(F.col("_reason").isNull())
+    running = (line_fail.join(competing, "order_id", "left_semi")
                .withColumn("_cum", F.sum("_q").over(w))
                .filter(F.col("_cum") > F.col("_stock"))
                .select("order_id", F.lit("Insufficient stock").alias("_reason")))
-    pay_fail = (payments.filter(F.coalesce(F.col("amount") <= 0, F.lit(True))
-                                | F.coalesce(~F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(True)))
-                .select("order_id", F.lit("Invalid payment").alias("_reason")))
-    fails = (line_fail.filter(F.col("_reason").isNotNull()).select("order_id", "_reason")
-             .unionByName(running).unionByName(pay_fail)
-             .groupBy("order_id").agg(F.min("_reason").alias("_reason")))
+    fails = (refused.unionByName(running).groupBy("order_id").agg(F.min("_reason").alias("_reason")))
     has_lines = lines.select("order_id").distinct().withColumn("_has", F.lit(True))
-    customers = t.customer_account.select("customer_id").distinct().withColumn("_cust", F.lit(True))
     totals = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("_total"))
     rep = (headers.join(customers, "customer_id", "left").join(has_lines, "order_id", "left")
            .join(fails, "order_id", "left").join(totals, "order_id", "left")
@@ -119,11 +119,15 @@ def place_orders_partial(t: Tables, headers: DataFrame, lines: DataFrame,
                          at: dt.datetime = DEFAULT_AS_OF) -> Change:
     """Place orders line by line: lines failing the stock check are dropped, totals recomputed.
 
-    Lines are judged in (order_id, product_id) order per product against the
+    Lines without a quantity and price above 0 are dropped too, and all lines of orders from unknown customers;
+    orders from unknown customers are not written. The other lines are judged in (order_id, product_id) order per product against the
     stock remaining after the lines admitted before them.
     """
-    seq = lines.select("order_id", "product_id", "quantity", "price",
-                       F.row_number().over(Window.partitionBy("product_id").orderBy("order_id", "quantity"))
+    placeable = headers.join(t.customer_account.select("customer_id"), "customer_id", "left_semi")
+    valid = (lines.filter((F.col("quantity") > 0) & (F.col("price") > 0))
+             .join(placeable.select("order_id"), "order_id", "left_semi"))
+    seq = valid.select("order_id", "product_id", "quantity", "price",
+                       F.row_number().over(Window.partitionBy("product_id").orderBy("order_id", "quantity", "price"))
                        .cast("bigint").alias("_seq"))
     moves = seq.select("product_id", F.col("_seq").alias("stock_txn_id"),
                        F.lit("OUT").alias("transaction_type"), "quantity", "order_id", "price")
@@ -132,7 +136,7 @@ def place_orders_partial(t: Tables, headers: DataFrame, lines: DataFrame,
     flagged = moves.join(decided.select("product_id", "stock_txn_id", "admitted"), ["product_id", "stock_txn_id"])
     known = t.product.select("product_id")
     kept = flagged.filter(F.col("admitted")).join(known, "product_id", "left_semi")
-    per_order = (flagged.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_requested"))
+    per_order = (lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_requested"))
                  .join(kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_kept"),
                                                     F.sum(F.col("quantity") * F.col("price")).alias("_t")),
                        "order_id", "left"))
@@ -140,7 +144,7 @@ def place_orders_partial(t: Tables, headers: DataFrame, lines: DataFrame,
            .select("order_id", F.coalesce("lines_requested", F.lit(0)).alias("lines_requested"),
                    F.coalesce("lines_kept", F.lit(0)).alias("lines_kept"),
                    F.coalesce("_t", F.lit(0)).cast("decimal(10,2)").alias("total_amount")))
-    new_orders = (headers.join(rep.select("order_id", "total_amount"), "order_id")
+    new_orders = (placeable.join(rep.select("order_id", "total_amount"), "order_id")
                   .select("order_id", "customer_id", "employee_id", "order_date", "total_amount",
                           F.lit("Pending").alias("order_status")))
     out_rows = kept.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))

@@ -95,16 +95,21 @@ FROM d
 REORDER_SUGGESTIONS_SQL = reorder_suggestions_sql()
 
 
-def reorder_audit_row(suggestions: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                      changed_by: str = "system") -> DataFrame:
+def reorder_audit_row(suggestions: DataFrame, as_of: dt.date = DEFAULT_AS_OF, changed_by: str = "system",
+                      audit_log: DataFrame | None = None) -> DataFrame:
     """The audit entry of one advice run: AI_Reorder INSERT with the number of products analysed.
 
-    ``ai_powered`` is false: the advice is rule based.  ``log_id`` is left
-    null for the audit writer to assign.
+    ``ai_powered`` is false: the advice is rule based.  ``log_id`` follows the last one of ``audit_log``,
+    or is null without it.
     """
     at = dt.datetime.combine(as_of, dt.time())
-    return suggestions.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(None).cast("bigint").alias("log_id"), F.lit("AI_Reorder").alias("table_name"),
+    counted = suggestions.agg(F.count(F.lit(1)).alias("n"))
+    if audit_log is None:
+        counted = counted.withColumn("log_id", F.lit(None).cast("bigint"))
+    else:
+        counted = counted.crossJoin(audit_log.agg((F.coalesce(F.max("log_id"), F.lit(0)) + 1).alias("log_id")))
+    return counted.select(
+        "log_id", F.lit("AI_Reorder").alias("table_name"),
         F.lit("INSERT").alias("operation"), F.lit(None).cast("bigint").alias("record_id"),
         F.lit(changed_by).alias("changed_by"), F.lit(None).cast("string").alias("old_values"),
         F.to_json(F.struct(F.col("n").alias("products_analysed"),

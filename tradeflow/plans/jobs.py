@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder of a snapshot.
 
 These are the entry points a scheduler or a notebook calls.  Each loads the
-tables lazily and returns the job's DataFrame; writing is left to the
-caller (or to ``tradeflow.plans.refresh`` for the nightly batch).
+tables lazily and returns the job's DataFrame. Jobs that change tables or export files also write
+them, to a new folder below the shared one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.operators import (alerts, changes, exports, insights, kpis, listings, margins, quality, reorder,
                                  reports)
 from tradeflow.plans import ingest, refresh
+from tradeflow.plans.snapshots import carry_out, commit, written
 from tradeflow.sources import drift
 from tradeflow.sources.tables import Tables
 from tradeflow.streaming import jobs as streaming_jobs
@@ -166,7 +167,7 @@ def report_filters(spark: SparkSession, folder: str) -> DataFrame:
 
 # KPIs and summaries
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.dashboard_kpis(_t(spark, folder))
+    return written(kpis.dashboard_kpis(_t(spark, folder)), "dashboard_kpis", f"as_of={kpis.DEFAULT_AS_OF:%Y-%m-%d}")
 
 
 def kpi_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +232,11 @@ def profit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reorder_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    return reorder.reorder_suggestions(_t(spark, folder))
+    t = _t(spark, folder)
+    advice = written(reorder.reorder_suggestions(t), "reorder_suggestions", "advice.parquet")
+    entry = reorder.reorder_audit_row(advice, audit_log=t.audit_log)
+    commit(t, changes.Change(advice, {}, {"audit_log": entry}), fresh_location(spark, "reorder_suggestions"))
+    return advice
 
 
 def notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,62 +288,70 @@ def schema_audit(spark: SparkSession, folder: str) -> DataFrame:
     return drift.schema_audit(spark, folder)
 
 
-# Exports (the frames; ``exports.export_to_csv`` writes the files)
+# Exports (each writes its CSV file and returns the rows)
 def export_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_customers(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_customers", fresh_location(spark, "export_customers"))
 
 
 def export_products(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_products(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_products", fresh_location(spark, "export_products"))
 
 
 def export_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_orders(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_orders", fresh_location(spark, "export_orders"))
 
 
 def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_transactions(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_transactions", fresh_location(spark, "export_transactions"))
 
 
 def export_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_suppliers(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_suppliers", fresh_location(spark, "export_suppliers"))
 
 
 def export_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_purchase_orders(_t(spark, folder))
+    return exports.export_to_csv(_t(spark, folder), "export_purchase_orders", fresh_location(spark, "export_purchase_orders"))
 
 
-# Maintenance changes driven by parameters (reports of the change)
+# Maintenance changes driven by parameters (written as a new version; they return the report)
 def cancel_stale_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.cancel_stale_orders(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.cancel_stale_orders(t), "cancel_stale_orders")
 
 
 def purge_inactive_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.purge_inactive_suppliers(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.purge_inactive_suppliers(t), "purge_inactive_suppliers")
 
 
 def purge_blocked_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.purge_blocked_customers(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.purge_blocked_customers(t), "purge_blocked_customers")
 
 
 def purge_cancelled_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.purge_cancelled_orders(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.purge_cancelled_orders(t), "purge_cancelled_orders")
 
 
 def delete_last_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.delete_last_movement(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.delete_last_movement(t), "delete_last_movement")
 
 
 def bulk_price_update(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.bulk_price_update(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.bulk_price_update(t), "bulk_price_update")
 
 
 def recompute_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.recompute_order_totals(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.recompute_order_totals(t), "recompute_order_totals")
 
 
 def po_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.po_bootstrap(_t(spark, folder)).report
+    t = _t(spark, folder)
+    return carry_out(t, changes.po_bootstrap(t), "po_bootstrap")
 
 
 # Streaming jobs run over everything available, returning their final state

@@ -203,6 +203,9 @@ class Tables:
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     loader: Callable[[str], DataFrame] | None = None
+    #: Files of the tables that do not lie in ``folder``.
+    sources: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    _read: set[str] = field(default_factory=set)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -221,17 +224,24 @@ class Tables:
         if name not in self.frames:
             if self.loader is not None:
                 self.frames[name] = self.loader(name)
-            elif self.folder is None:
-                raise KeyError(f"table {name} was not given")
+            elif paths := self.files(name):
+                self.frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+                self._read.add(name)
             else:
-                self.frames[name] = read_table(self.spark, self.folder, name)
+                raise KeyError(f"table {name} was not given")
         return self.frames[name]
 
+    def files(self, name: str) -> tuple[str, ...] | None:
+        """The Parquet files or folders a table is read from; None if it comes from elsewhere."""
+        if self.loader is not None or name in self.frames and name not in self._read:
+            return None
+        return self.sources.get(name) or (self.folder and (table_path(self.folder, name),)) or None
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new snapshot with some tables replaced (the others shared)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, self.folder, merged, self.loader)
+        return Tables(self.spark, self.folder, merged, self.loader, self.sources, self._read - frames.keys())
 
     # Attribute access by table name, e.g. ``t.sales_order``.
     def __getattr__(self, name: str) -> DataFrame:
