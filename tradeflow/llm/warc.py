@@ -154,7 +154,9 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), pa.array(columns[0], pa.int64()),
                                                   pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
                                                  ["path", "offset", "length", "record_id"])
-    return archives.repartition(F.col("path")).mapInArrow(rewrite, INDEX)
+    # With a number given, adaptive execution does not put the short rows into one task: each stands for a large archive.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(tasks, "path").mapInArrow(rewrite, INDEX)
 
 
 def _page(name: str | None) -> int | None:
