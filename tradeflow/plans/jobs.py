@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators import (alerts, changes, exports, insights, kpis, listings, margins, quality, reorder,
-                                 reports)
+from tradeflow.operators import (alerts, changes, exports, forecast, insights, kpis, listings, margins, master_data,
+                                 quality, reorder, reports)
 from tradeflow.plans import ingest, refresh
 from tradeflow.plans.snapshots import carry_out, commit, written
 from tradeflow.sources import drift
@@ -354,6 +354,26 @@ def po_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return carry_out(t, changes.po_bootstrap(t), "po_bootstrap")
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return carry_out(t, master_data.merge_duplicate_customers(t), "merge_duplicate_customers")
+
+
+def recover_from_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one folder per recorded table."""
+    path = fresh_location(spark, "recover_from_audit_log")
+    fields = master_data.recovered_fields(_t(spark, folder).audit_log)
+    fields.write.partitionBy("table_name").parquet(path)
+    return spark.read.schema(fields.schema).parquet(path).select(*fields.columns)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the forecast for the coming 28 days and returns the test on the last 28."""
+    t = _t(spark, folder)
+    written(forecast.demand_forecast(t, forecast.DEFAULT_AS_OF), "demand_forecast", f"from={forecast.DEFAULT_AS_OF:%Y-%m-%d}")
+    return forecast.tested_forecast(t)
+
+
 # Streaming jobs run over everything available, returning their final state
 def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_jobs.stream_stock_levels(spark, folder)

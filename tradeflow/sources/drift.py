@@ -38,6 +38,31 @@ def migrate_stock_columns(ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
     return out
 
 
+#: Older names of renamed columns, and values of columns that older tables lack.
+OLDER_NAMES = {("employee", "phone"): "contact", ("employee", "hire_date"): "join_date",
+               ("stock_movement", "transaction_type"): "type", ("stock_movement", "transaction_date"): "date"}
+MISSING_VALUES = {("payment", "payment_status"): "Paid"}
+
+
+def to_current_shape(older: DataFrame, name: str) -> DataFrame:
+    """An older table with exactly the current columns; a current table stays as it is."""
+    def column(field):
+        found = next((c for c in (field.name, OLDER_NAMES.get((name, field.name))) if c in older.columns), None)
+        value = F.lit(MISSING_VALUES.get((name, field.name))) if found is None else F.col(found)
+        return value.cast(field.dataType).alias(field.name)
+    return older.select(*map(column, SCHEMAS[name].fields))
+
+
+def column_contents(name: str, table: DataFrame) -> DataFrame:
+    """Per column of a table: its rows, those with a value, and the number of different values."""
+    found = table.agg(F.count("*").alias("n"), *(F.count(c).alias(f"filled_{c}") for c in table.columns),
+                      *(F.countDistinct(c).alias(f"distinct_{c}") for c in table.columns))
+    rows = F.array(*(F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("n").alias("row_count"),
+                              F.col(f"filled_{c}").alias("filled"), F.col(f"distinct_{c}").alias("distinct_values"))
+                     for c in table.columns))
+    return found.select(F.inline(rows))
+
+
 def payment_status_or_paid(payment: DataFrame):
     """The stored payment status, or the literal 'Paid' on the older table without it."""
     if "payment_status" in payment.columns:
