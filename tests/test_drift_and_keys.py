@@ -90,14 +90,15 @@ def test_supplier_receipts_raise_stock_and_log(spark):
     t = Tables.of(spark,
                   product=frame(spark, "product", [(1, "Pad", Decimal("3.00"), 4, 1)]),
                   stock_movement=frame(spark, "stock_movement", [(8, 1, "OUT", 1, TS)]),
+                  supplier_firm=frame(spark, "supplier_firm", [(k, "S", None, None, "Active", TS) for k in (3, 4)]),
                   supplier_product=frame(spark, "supplier_product", []))
-    deliveries = spark.createDataFrame([(3, 1, 10, Decimal("2.00")), (4, 1, 5, Decimal("2.10")),
-                                        (3, 99, 7, Decimal("1.00"))],
+    deliveries = spark.createDataFrame([(3, 1, 10, Decimal("2.00")), (4, 1, 5, Decimal("2.10")), (3, 99, 7, Decimal("1.00")),
+                                        (3, 1, -2, Decimal("2.00")), (5, 1, 7, Decimal("2.00")), (3, 1, 7, Decimal("0.00"))],
                                        "supplier_id long, product_id long, quantity int, supply_price decimal(10,2)")
     ch = orders.supplier_receipts(t, deliveries)
     assert [tuple(r) for r in ch.report.collect()] == [(1, 15, 4, 19)]
     assert sorted(r.stock_txn_id for r in ch.appended["stock_movement"].collect()) == [9, 10]
-    assert ch.appended["supplier_product"].count() == 2
+    assert ch.appended["supplier_product"].count() == 2 and ch.appended["refused_receipts"].count() == 4
 
 
 def test_tables_from_a_loader(spark, small):

@@ -356,24 +356,6 @@ FROM per, tot
 """
 
 
-def observed_grants(t: Tables) -> DataFrame:
-    """(role, table_name, privilege) rows observed in the audit log.
-
-    A user's role is the role recorded in that user's latest LOGIN entry; a
-    privilege is an operation (INSERT, UPDATE, DELETE) the user performed on
-    a table.  Entries of users who never logged in carry role 'unknown'.
-    """
-    log = t.audit_log
-    roles = (log.filter((F.col("operation") == "LOGIN") & F.col("changed_by").isNotNull())
-             .select("changed_by", "log_id", F.get_json_object("new_values", "$.role").alias("role"))
-             .filter(F.col("role").isNotNull())
-             .groupBy("changed_by").agg(F.max_by("role", "log_id").alias("role")))
-    acts = (log.filter(F.col("operation").isin("INSERT", "UPDATE", "DELETE"))
-            .select("changed_by", "table_name", F.col("operation").alias("privilege")))
-    return (acts.join(roles, "changed_by", "left")
-            .select(F.coalesce("role", F.lit("unknown")).alias("role"), "table_name", "privilege"))
-
-
 def access_matrix(grants: DataFrame) -> DataFrame:
     """Per role and table, the sorted comma-joined list of granted privileges.
 

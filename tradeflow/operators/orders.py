@@ -55,6 +55,24 @@ def admit_movements(moves: DataFrame, opening: DataFrame, buckets: int = 256) ->
     return joined.groupBy("_bucket").applyInPandas(per_bucket, ADMISSION_SCHEMA)
 
 
+def requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Headers, lines and payments of order requests given as one row per line.
+
+    New order ids follow the last one in the order in which the requests arrived. What belongs to a whole request is
+    taken from its first line; an unknown employee is left out.
+    """
+    last = t.sales_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_last"))
+    rows = requests.crossJoin(F.broadcast(last)).withColumn("order_id", F.col("_last") + F.col("request_id"))
+    whole = F.struct("line_id", "customer_id", "employee_id", "requested_at", "amount", "payment_method")
+    first = rows.groupBy("order_id").agg(F.min(whole).alias("r")).select("order_id", "r.*")
+    known = t.employee.select("employee_id", F.col("employee_id").alias("_known")).distinct()
+    headers = (first.join(known, "employee_id", "left")
+               .select("order_id", "customer_id", F.col("_known").alias("employee_id"),
+                       F.col("requested_at").cast("timestamp_ntz").alias("order_date")))
+    return (headers, rows.select("order_id", "product_id", "quantity", "price"),
+            first.select("order_id", "amount", "payment_method"))
+
+
 def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: DataFrame,
                  at: dt.datetime = DEFAULT_AS_OF) -> Change:
     """Place whole order bundles; a bundle with any failing part is rejected whole.
@@ -156,9 +174,16 @@ def place_orders_partial(t: Tables, headers: DataFrame, lines: DataFrame,
 
 
 def supplier_receipts(t: Tables, receipts: DataFrame, at: dt.datetime = DEFAULT_AS_OF) -> Change:
-    """Record deliveries (supplier_id, product_id, quantity, supply_price): supply rows, IN ledger, stock up."""
-    known = t.product.select("product_id")
-    rows = receipts.join(known, "product_id", "left_semi")
+    """Record deliveries (supplier_id, product_id, quantity, supply_price): supply rows, IN ledger, stock up.
+
+    Deliveries of unknown products or from unknown suppliers, and those without a quantity and price above 0, are
+    returned as ``refused_receipts``.
+    """
+    known = (F.col("quantity") > 0) & (F.col("supply_price") > 0) & F.col("_product") & F.col("_supplier")
+    judged = (receipts.join(t.product.select("product_id", F.lit(True).alias("_product")).distinct(), "product_id", "left")
+              .join(t.supplier_firm.select("supplier_id", F.lit(True).alias("_supplier")).distinct(), "supplier_id", "left")
+              .withColumn("_ok", F.coalesce(known, F.lit(False))))
+    rows, refused = judged.filter("_ok"), judged.filter("not _ok").select(*receipts.columns)
     per_product = rows.groupBy("product_id").agg(F.sum("quantity").alias("received_units"))
     rep = (t.product.select("product_id", F.col("stock_quantity").alias("stock_before")).join(per_product, "product_id")
            .select("product_id", F.col("received_units").cast("bigint"), "stock_before",
@@ -167,7 +192,8 @@ def supplier_receipts(t: Tables, receipts: DataFrame, at: dt.datetime = DEFAULT_
     ledger = _ledger_rows(t, rows, "IN", at, ["supplier_id", "product_id"])
     supply = rows.select("supplier_id", "product_id", F.col("quantity").cast("int"),
                          F.col("supply_price").cast("decimal(10,2)"))
-    return Change(rep, {"product": new_products}, {"supplier_product": supply, "stock_movement": ledger})
+    return Change(rep, {"product": new_products}, {"supplier_product": supply, "stock_movement": ledger,
+                                                    "refused_receipts": refused})
 
 
 def fk_actions(t: Tables, deletes: DataFrame, renames: DataFrame) -> Change:

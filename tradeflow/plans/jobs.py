@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators import (alerts, changes, exports, forecast, insights, kpis, listings, margins, master_data,
-                                 quality, reorder, reports)
+                                 orders, quality, reorder, reports)
 from tradeflow.plans import ingest, refresh
 from tradeflow.plans.snapshots import carry_out, commit, written
 from tradeflow.sources import drift
@@ -215,7 +215,7 @@ def payment_method_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.access_matrix(kpis.observed_grants(_t(spark, folder)))
+    return kpis.access_matrix(spark.read.parquet(f"{folder}/role_grant.parquet"))
 
 
 # Analytics
@@ -354,6 +354,26 @@ def po_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     return carry_out(t, changes.po_bootstrap(t), "po_bootstrap")
 
 
+def supplier_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Books the goods that arrived (``supply_delivery``)."""
+    t = _t(spark, folder)
+    return carry_out(t, orders.supplier_receipts(t, spark.read.parquet(f"{folder}/supply_delivery.parquet")), "supplier_receipts")
+
+
+def place_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Places the orders asked for (``order_request``), each whole or not at all."""
+    t = _t(spark, folder)
+    requests = orders.requested_orders(t, spark.read.parquet(f"{folder}/order_request.parquet"))
+    return carry_out(t, orders.place_orders(t, *requests), "place_orders")
+
+
+def place_orders_partial(spark: SparkSession, folder: str) -> DataFrame:
+    """Places the orders asked for (``order_request``), without the lines that cannot be delivered."""
+    t = _t(spark, folder)
+    headers, lines, _ = orders.requested_orders(t, spark.read.parquet(f"{folder}/order_request.parquet"))
+    return carry_out(t, orders.place_orders_partial(t, headers, lines), "place_orders_partial")
+
+
 def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return carry_out(t, master_data.merge_duplicate_customers(t), "merge_duplicate_customers")
