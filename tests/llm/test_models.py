@@ -52,3 +52,13 @@ def test_toxicity_tolerates_gaps_and_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.toxicity(odd_docs, labelled).count() == odd_docs.count()
     assert {r.predicted for r in toxicity.toxicity(odd_docs, labelled.limit(0)).collect()} == {0}
     assert toxicity.toxicity(no_docs, labelled).count() == 0
+
+
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    """Texts made up for the test: the only telling word stands behind 8000 characters of ordinary ones."""
+    prose = ["".join(f"{a}{b} " for a in "garden summer window".split() for b in "abcdefghij") * 40 + f"n{k}" for k in range(40)]
+    labelled = spark.createDataFrame([(f"{p} {k} {end}", toxic) for k, p in enumerate(prose) for end, toxic in (("a blockhead", 1), ("a neighbour", 0))],
+                                     "text string, toxic int")
+    docs = spark.createDataFrame([(1, "what a blockhead"), (2, "what a neighbour"), (3, prose[0])], "doc_id long, text string")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity(docs, labelled).collect()}
+    assert got == {1: 1, 2: 0, 3: 0}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.session import shared_folder
@@ -31,3 +31,20 @@ def drawn(rows: DataFrame, n: int) -> list:
     if share < 1:
         rows = rows.filter(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     return rows.orderBy(*(F.col(c) for c in ("draw", *(c for c in rows.columns if c != "draw")))).limit(n).collect()
+
+
+def drawn_texts(rows: DataFrame, label: str, n: int) -> DataFrame:
+    """At most ``n`` distinct whole texts of each label, with their hash ``draw``; the same at every run.
+
+    Texts are chosen by their hashes, and a label with few texts keeps all. Where ``rows`` come from a join, let them
+    bring ``draw``, the xxhash64 of the text, from before it: then no text moves that is not drawn.
+    """
+    rows = rows.select(label, "text", F.col("draw") if "draw" in rows.columns else F.xxhash64("text").alias("draw"))
+    hashes = materialised(rows.select(label, "draw").distinct())
+    share = 2.0 * n / F.col("_all")
+    near = hashes.join(F.broadcast(hashes.groupBy(label).agg(F.count("*").alias("_all"))), label).filter(
+        F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20) + 1)
+    order = Window.partitionBy(label).orderBy(F.pmod("draw", F.lit(1 << 20)), "draw")
+    chosen = materialised(near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).select(label, "draw"))
+    rows = rows.join(F.broadcast(chosen.select("draw")), "draw", "left_semi")
+    return rows.join(F.broadcast(chosen), [label, "draw"]).dropDuplicates([label, "draw"])
