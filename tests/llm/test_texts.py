@@ -1,5 +1,6 @@
 """Spans, fingerprints, archives and conversations against plain versions and round trips. Texts are made up."""
 
+import base64
 import gzip
 import hashlib
 import re
@@ -60,6 +61,17 @@ def test_random_strings_are_secrets_and_words_are_not(spark):
     assert sum(got[k] for k in range(30)) >= 25 and not sum(got[100 + k] for k in range(30))
 
 
+def test_short_keys_are_found_among_ordinary_strings(spark):
+    """The keys are made up for the test; one string in thirty is a key, and each stands right behind an equals sign."""
+    keys = [base64.b64encode(hashlib.sha512(str(k).encode()).digest()).decode()[:24] for k in range(20)]
+    parts = "get user account number from order table write index value customer address".split()
+    names = [sep.join(parts[(k * j + j) % 12] for j in range(1, 5)) for k in range(200) for sep in ("_", "/", "-")]
+    docs = spark.createDataFrame([(k, f"SIGNING_KEY={x} there") for k, x in enumerate(keys)]
+                                 + [(100 + k, f"see path={x} there") for k, x in enumerate(names)], "doc_id long, text string")
+    got = {r.doc_id: len(r.found) for r in secret_scan.secrets(docs).collect()}
+    assert sum(got[k] for k in range(20)) >= 15 and not sum(got[100 + k] for k in range(len(names)))
+
+
 def test_replaced_spans(spark):
     docs = spark.createDataFrame([(1, "a token=abcdefgh12 b AKIA1234567890ABCD c")], "doc_id long, text string")
     got = secret_scan.secrets(docs).join(docs, "doc_id").select(spans.replaced(F.col("text"), F.col("base"), "#").alias("t")).first()

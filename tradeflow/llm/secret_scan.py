@@ -1,9 +1,10 @@
 """Secrets in texts: known forms, and strings that pass a battery of randomness tests.
 
 Long unbroken strings are tested as draws from the alphabet of their encoding. Chi-squared tells how evenly
-the symbols are used; its value is compared with what ordinary text of the same length would give, and
-the share of false finds is held below a limit among strings of similar length. What is left must also show
-no order: the runs test and the serial correlation of neighbouring symbols must look random.
+the symbols are used; its value is compared with what ordinary text of the same length would give. So is
+the mix of digits and cases, which tells short keys from names and paths. The share of false finds is held
+below a limit among strings of similar length. What is left must also show no order: the runs test and the
+serial correlation of neighbouring symbols must look random.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tradeflow.llm.storage import materialised
 KINDS = ("assign", "access", "hex")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}+", "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+"}
-STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: Encodings: name, form, symbols in order, and the sum of squared symbol shares in ordinary text of that form.
 ENCODINGS = (
     ("decimal", "^[0-9]+$", "0123456789", 0.2),
@@ -27,6 +28,8 @@ ENCODINGS = (
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.068),
     ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.06),
 )
+#: Where digits meet letters or a capital follows a small letter, and the share of such places in ordinary strings.
+TURN, TURNS = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])", 0.12
 #: Highest share of false finds, and lowest probability of the order tests.
 FALSE_SHARE, ORDER = 0.01, 0.001
 
@@ -37,9 +40,17 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, upper).otherwise(1 - upper)
 
 
+def _mixed(value: Column) -> Column:
+    """How likely an ordinary string mixes digits and cases so much, at most (Chernoff's bound)."""
+    places = F.greatest(F.length(value) - 1, F.lit(1))
+    share = F.least((F.size(F.split(value, TURN)) - 1) / places, F.lit(1 - 1e-9))
+    distance = share * F.log(share / TURNS) + (1 - share) * F.log((1 - share) / (1 - TURNS))
+    return F.when(share > TURNS, F.exp(-places * distance)).otherwise(1.0)
+
+
 def randomness(strings: DataFrame) -> DataFrame:
-    """Adds to rows with ``value``: ``p_text``, how likely text of that length uses its symbols so evenly, and
-    ``p_runs`` and ``p_serial``, how likely random symbols are ordered like these."""
+    """Adds to rows with ``value``: ``p_text``, how likely text of that length uses its symbols so evenly, or so evenly
+    and so mixed, and ``p_runs`` and ``p_serial``, how likely random symbols are ordered like these."""
     value = F.regexp_replace("value", "=+$", "")
 
     def choose(k: int) -> Column:
@@ -69,7 +80,11 @@ def randomness(strings: DataFrame) -> DataFrame:
     expected = 2 * high * low / F.col("_n") + 1
     spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (F.col("_n") - 1), F.lit(1e-9)))
     serial = F.col("_o.product") / F.greatest(F.col("_o.square"), F.lit(1e-9)) * F.sqrt("_n")
-    return (rows.withColumn("p_text", _tail(z_text)).withColumn("p_runs", 2 * _tail(F.abs((F.col("_o.runs") - expected) / spread)))
+    even = _tail(z_text)
+    # Two tests pass a limit together with its square as probability; trying both ways doubles the smaller one.
+    both = F.least(2 * F.least(even, F.pow(F.greatest(even, _mixed(F.col("_v"))), F.lit(2.0))), F.lit(1.0))
+    p_text = F.when(F.col("_v").rlike("^([0-9]+|[a-z]+)$"), even).otherwise(both)
+    return (rows.withColumn("p_text", p_text).withColumn("p_runs", 2 * _tail(F.abs((F.col("_o.runs") - expected) / spread)))
             .withColumn("p_serial", 2 * _tail(F.abs(serial)))
             .drop("_v", "_symbols", "_text", "_n", "_a", "_chars", "_chi", "_o"))
 
