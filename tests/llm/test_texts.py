@@ -87,6 +87,16 @@ def test_shared_passages_share_marks(spark):
     assert all(0 < x <= 1 for x in got[:12]) and got[12:] == [1, 1, 0]
 
 
+def test_passages_without_blanks_share_marks_wherever_they_begin(spark):
+    """Characters made up for the test, in no language's order."""
+    n = winnowing.GRAM + winnowing.WINDOW - 1
+    han, latin = "".join(chr(0x4E00 + 7 * k) for k in range(n)), "".join(chr(97 + 5 * k % 26) for k in range(n))
+    rows = [(chr(0x6000) * k + han, chr(0x7000) * 20 + han) for k in range(1, 13)] + [("0" * (50 + k) + latin, "1" * 60 + latin) for k in range(12)]
+    marks = [winnowing.hashes(winnowing.marks(F.col(c))) for c in "ab"]
+    got = spark.createDataFrame(rows, "a string, b string").select(winnowing.likeness(*marks).alias("near")).collect()
+    assert all(r.near > 0 for r in got)
+
+
 def test_equal_hashes_leave_the_rightmost_mark(spark):
     text = " ".join(["same"] * (winnowing.GRAM + winnowing.WINDOW - 1))
     row = spark.createDataFrame([(text,)], "t string").select(winnowing.written(winnowing.marks(F.col("t"))).alias("m")).first()

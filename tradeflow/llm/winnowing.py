@@ -2,8 +2,9 @@
 
 Runs of GRAM words are hashed at every position, and of every WINDOW neighbouring hashes the smallest is kept,
 the rightmost of equal ones. So any passage of GRAM + WINDOW - 1 words that two texts share leaves at least one
-common hash in both fingerprints, while most hashes are never stored. Unbroken strings count as a word per
-PIECE characters.
+common hash in both fingerprints, while most hashes are never stored. In scripts that are written without
+blanks, and in unbroken strings of more than LONGEST characters, every character counts as a word, so a passage
+gives the same hashes wherever it begins.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM, WINDOW, PIECE = 4, 8, 12
+GRAM, WINDOW, LONGEST = 4, 8, 40
+_UNBROKEN = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_LETTER = rf"[^\s{_UNBROKEN}]"
+WORD = rf"(?<!{_LETTER}){_LETTER}{{1,{LONGEST}}}+(?!{_LETTER})|\S"
 #: A mark holds 44 bits of the hash above 20 bits of the position, counted down: the least mark is the rightmost one.
 _PLACES = 1 << 20
 
@@ -31,7 +35,7 @@ def marks(text: Column) -> Column:
             return F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.slice(h, i, WINDOW)))
         least = F.element_at(F.transform(F.array(hashes), windows), 1)
         return F.when(n > 0, F.array_distinct(least)).otherwise(F.expr("cast(array() as array<bigint>)"))
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"\S{{1,{PIECE}}}"), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
     return F.element_at(F.transform(F.array(pieces), choose), 1)
 
 
