@@ -48,3 +48,20 @@ def drawn_texts(rows: DataFrame, label: str, n: int) -> DataFrame:
     chosen = materialised(near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).select(label, "draw"))
     rows = rows.join(F.broadcast(chosen.select("draw")), "draw", "left_semi")
     return rows.join(F.broadcast(chosen), [label, "draw"]).dropDuplicates([label, "draw"])
+
+
+def with_group_total(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Adds ``name``, the sum of ``value`` over all rows with the same ``key``; nulls are one group.
+
+    Keys that hold more than a thousandth of all rows are fewer than a thousand, so their sums are broadcast. The rows of
+    all others are joined by key, where none is large.
+    """
+    rows = materialised(rows)
+    sums = materialised(rows.groupBy(F.col(key).alias("_key")).agg(F.sum(value).alias(name), F.count("*").alias("_n")))
+    large = F.col("_n") * 1000 > rows.count()
+    known = F.broadcast(sums.filter(large).drop("_n").withColumn("_large", F.lit(True)))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    columns = [*rows.columns, name]
+    marked = rows.join(known, same, "left")
+    rest = marked.filter("_large is null").select(*rows.columns)
+    return marked.filter("_large").select(*columns).unionByName(rest.join(sums.filter(~large), same).select(*columns))
