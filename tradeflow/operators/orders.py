@@ -7,6 +7,7 @@
   recomputed from the kept lines.
 * ``supplier_receipts``: deliveries become supply rows, IN ledger rows and
   stock increases.
+* ``post_day``: a day's deliveries and then its order bundles, as one change.
 * ``fk_actions``: restrict / cascade / set-null on delete and cascade on
   key change, for every declared reference, over any delete or rename set.
 
@@ -17,43 +18,16 @@ joined to the product table.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tradeflow.functions.admission import fold
 from tradeflow.functions.columns import ntz
+from tradeflow.operators.allocation import fitting_requests
 from tradeflow.operators.changes import (DEFAULT_AS_OF, Change, _add_stock, _ledger_rows, with_new_ids)
 from tradeflow.sources.tables import FOREIGN_KEYS, PAYMENT_METHODS, SCHEMAS, TABLE_NAMES, Tables
 
-ADMISSION_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("stock_txn_id", T.LongType()),
-    T.StructField("transaction_type", T.StringType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("admitted", T.BooleanType()), T.StructField("available", T.LongType()),
-])
-
-
-def admit_movements(moves: DataFrame, opening: DataFrame, buckets: int = 256) -> DataFrame:
-    """Batch form of the admission rule over (product_id, stock_txn_id, transaction_type, quantity).
-
-    ``opening`` holds (product_id, opening_stock).  Rows are grouped by a
-    hash bucket of the product and each bucket is folded in (product,
-    arrival) order in one ``applyInPandas`` call; a product's rows stay in
-    one task.  For a ledger stream the streaming job carries the levels from
-    batch to batch instead.
-    """
-    joined = (moves.join(opening.select("product_id", F.col("opening_stock").cast("bigint")), "product_id", "left")
-              .withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
-    names = [f.name for f in ADMISSION_SCHEMA.fields]
-
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows, _ = fold({}, pdf)
-        return rows[names]
-
-    return joined.groupBy("_bucket").applyInPandas(per_bucket, ADMISSION_SCHEMA)
-
 
 def requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Headers, lines and payments of order requests given as one row per line.
@@ -73,38 +47,41 @@ def requested_orders(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFra
             first.select("order_id", "amount", "payment_method"))
 
 
+def _stock(t: Tables) -> DataFrame:
+    """The stock of each product; of rows that share an id, the smallest."""
+    return t.product.groupBy("product_id").agg(F.min("stock_quantity").alias("stock"))
+
+
 def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: DataFrame,
                  at: dt.datetime = DEFAULT_AS_OF) -> Change:
     """Place whole order bundles; a bundle with any failing part is rejected whole.
 
     Checks: known customer; at least one line; every line with a known
     product, quantity and price above 0; a payment, when given, above 0 with
-    a valid method; and stock.  Stock is decided in order id order per product among the bundles that
-    pass all other checks: a bundle passes if the demand of the earlier ones plus its own fits the stock.
-    Demand of a bundle that another product's stock refuses still counts, so stock never goes negative.
+    a valid method; and stock.  Bundles that pass all other checks are judged one by one in the order of their
+    ids: a refused bundle takes nothing, so what it asked for is left to those after it.
     """
-    prod = t.product.select("product_id", F.col("stock_quantity").alias("_stock"))
+    prod = _stock(t)
     demand = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_q"),
                                                          F.min("quantity").alias("_minq"),
                                                          F.min("price").alias("_minp"))
     line_fail = (demand.join(prod, "product_id", "left")
                  .withColumn("_reason",
-                             F.when(F.col("_stock").isNull(), F.lit("Unknown product"))
-                             .when((F.col("_minq") <= 0) | (F.col("_minp") <= 0), F.lit("Invalid line"))
-                             .when(F.col("_q") > F.col("_stock"), F.lit("Insufficient stock"))))
+                             F.when(F.col("stock").isNull(), F.lit("Unknown product"))
+                             .when((F.col("_minq") <= 0) | (F.col("_minp") <= 0), F.lit("Invalid line")))
+                 .filter(F.col("_reason").isNotNull()).select("order_id", "_reason"))
     pay_fail = (payments.filter(F.coalesce(F.col("amount") <= 0, F.lit(True))
                                 | F.coalesce(~F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(True)))
                 .select("order_id", F.lit("Invalid payment").alias("_reason")))
     customers = t.customer_account.select("customer_id").distinct().withColumn("_cust", F.lit(True))
-    refused = line_fail.filter(F.col("_reason").isNotNull()).select("order_id", "_reason").unionByName(pay_fail)
-    competing = (headers.join(customers, "customer_id", "left_semi").select("order_id")
+    refused = line_fail.unionByName(pay_fail)
+    competing = (headers.join(customers, "customer_id", "left_semi").select("order_id").distinct()
                  .join(refused, "order_id", "left_anti"))
-    w = Window.partitionBy("product_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = (line_fail.join(competing, "order_id", "left_semi")
-               .withColumn("_cum", F.sum("_q").over(w))
-               .filter(F.col("_cum") > F.col("_stock"))
-               .select("order_id", F.lit("Insufficient stock").alias("_reason")))
-    fails = (refused.unionByName(running).groupBy("order_id").agg(F.min("_reason").alias("_reason")))
+    wanted = (demand.join(competing, "order_id", "left_semi")
+              .select(F.col("order_id").alias("request"), "product_id", F.col("_q").alias("quantity")))
+    placed = fitting_requests(wanted, prod).withColumnRenamed("request", "order_id")
+    short = competing.join(placed, "order_id", "left_anti").select("order_id", F.lit("Insufficient stock").alias("_reason"))
+    fails = (refused.unionByName(short).groupBy("order_id").agg(F.min("_reason").alias("_reason")))
     has_lines = lines.select("order_id").distinct().withColumn("_has", F.lit(True))
     totals = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("_total"))
     rep = (headers.join(customers, "customer_id", "left").join(has_lines, "order_id", "left")
@@ -113,7 +90,7 @@ def place_orders(t: Tables, headers: DataFrame, lines: DataFrame, payments: Data
                        .when(F.col("_has").isNull(), F.lit("No lines")).otherwise(F.col("_reason")))
            .withColumn("accepted", F.col("reason").isNull())
            .select("order_id", "accepted", "reason",
-                   F.coalesce("_total", F.lit(0)).cast("decimal(10,2)").alias("total_amount")))
+                   F.coalesce("_total", F.lit(0)).cast("decimal(10,2)").alias("total_amount")).checkpoint())
     ok = rep.filter("accepted").select("order_id", "total_amount")
     new_orders = (headers.join(ok, "order_id")
                   .select("order_id", "customer_id", "employee_id", "order_date", "total_amount",
@@ -138,22 +115,14 @@ def place_orders_partial(t: Tables, headers: DataFrame, lines: DataFrame,
     """Place orders line by line: lines failing the stock check are dropped, totals recomputed.
 
     Lines without a quantity and price above 0 are dropped too, and all lines of orders from unknown customers;
-    orders from unknown customers are not written. The other lines are judged in (order_id, product_id) order per product against the
-    stock remaining after the lines admitted before them.
+    orders from unknown customers are not written. The other lines are judged one by one, by order and then by quantity
+    and price, against the stock that the lines before them leave.
     """
-    placeable = headers.join(t.customer_account.select("customer_id"), "customer_id", "left_semi")
+    placeable = headers.join(t.customer_account.select("customer_id").distinct(), "customer_id", "left_semi")
     valid = (lines.filter((F.col("quantity") > 0) & (F.col("price") > 0))
-             .join(placeable.select("order_id"), "order_id", "left_semi"))
-    seq = valid.select("order_id", "product_id", "quantity", "price",
-                       F.row_number().over(Window.partitionBy("product_id").orderBy("order_id", "quantity", "price"))
-                       .cast("bigint").alias("_seq"))
-    moves = seq.select("product_id", F.col("_seq").alias("stock_txn_id"),
-                       F.lit("OUT").alias("transaction_type"), "quantity", "order_id", "price")
-    opening = t.product.select("product_id", F.col("stock_quantity").alias("opening_stock"))
-    decided = admit_movements(moves.select("product_id", "stock_txn_id", "transaction_type", "quantity"), opening)
-    flagged = moves.join(decided.select("product_id", "stock_txn_id", "admitted"), ["product_id", "stock_txn_id"])
-    known = t.product.select("product_id")
-    kept = flagged.filter(F.col("admitted")).join(known, "product_id", "left_semi")
+             .join(placeable.select("order_id"), "order_id", "left_semi")
+             .orderBy("order_id", "product_id", "quantity", "price").withColumn("request", F.monotonically_increasing_id()).checkpoint())
+    kept = valid.join(fitting_requests(valid, _stock(t)), "request", "left_semi").drop("request")
     per_order = (lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_requested"))
                  .join(kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines_kept"),
                                                     F.sum(F.col("quantity") * F.col("price")).alias("_t")),
@@ -177,13 +146,15 @@ def supplier_receipts(t: Tables, receipts: DataFrame, at: dt.datetime = DEFAULT_
     """Record deliveries (supplier_id, product_id, quantity, supply_price): supply rows, IN ledger, stock up.
 
     Deliveries of unknown products or from unknown suppliers, and those without a quantity and price above 0, are
-    returned as ``refused_receipts``.
+    returned as ``refused_receipts`` with the reason.
     """
-    known = (F.col("quantity") > 0) & (F.col("supply_price") > 0) & F.col("_product") & F.col("_supplier")
-    judged = (receipts.join(t.product.select("product_id", F.lit(True).alias("_product")).distinct(), "product_id", "left")
-              .join(t.supplier_firm.select("supplier_id", F.lit(True).alias("_supplier")).distinct(), "supplier_id", "left")
-              .withColumn("_ok", F.coalesce(known, F.lit(False))))
-    rows, refused = judged.filter("_ok"), judged.filter("not _ok").select(*receipts.columns)
+    products = t.product.select("product_id", F.lit(True).alias("_product")).distinct()
+    suppliers = t.supplier_firm.select("supplier_id", F.lit(True).alias("_supplier")).distinct()
+    reason = (F.when(F.col("_product").isNull(), F.lit("Unknown product")).when(F.col("_supplier").isNull(), F.lit("Unknown supplier"))
+              .when(~F.coalesce((F.col("quantity") > 0) & (F.col("supply_price") > 0), F.lit(False)), F.lit("Invalid delivery")))
+    judged = (receipts.join(products, "product_id", "left").join(suppliers, "supplier_id", "left").withColumn("reason", reason)
+              .select(*receipts.columns, "reason"))
+    rows, refused = judged.filter("reason is null"), judged.filter("reason is not null")
     per_product = rows.groupBy("product_id").agg(F.sum("quantity").alias("received_units"))
     rep = (t.product.select("product_id", F.col("stock_quantity").alias("stock_before")).join(per_product, "product_id")
            .select("product_id", F.col("received_units").cast("bigint"), "stock_before",
@@ -196,6 +167,33 @@ def supplier_receipts(t: Tables, receipts: DataFrame, at: dt.datetime = DEFAULT_
                                                     "refused_receipts": refused})
 
 
+def post_day(t: Tables, deliveries: DataFrame, requests: DataFrame, at: dt.datetime = DEFAULT_AS_OF) -> Change:
+    """Book a day's deliveries and then place its orders with the stock that they leave, as one change.
+
+    The report has one row per table with its rows before and after, the rows added and the given rows that end with another
+    value. Refused deliveries and orders are returned as ``refused_receipts`` and ``refused_orders`` with the reason.
+    """
+    received = supplier_receipts(t, deliveries, at)
+    arrived = received.appended["stock_movement"].checkpoint()
+    stocked = t.replace(product=received.tables["product"].checkpoint(), stock_movement=t.stock_movement.unionByName(arrived))
+    placed = place_orders(stocked, *requested_orders(stocked, requests), at)
+    moved = arrived.unionByName(placed.appended["stock_movement"])
+    added = {**placed.appended, "supplier_product": received.appended["supplier_product"], "stock_movement": moved}
+    signed = F.when(F.col("transaction_type") == "IN", F.col("quantity")).otherwise(-F.col("quantity"))
+    other = moved.groupBy("product_id").agg(F.sum(signed).alias("_moved")).filter("_moved != 0")
+
+    def counts(name: str) -> DataFrame:
+        changed = t.product.join(other, "product_id", "left_semi") if name == "product" else None
+        parts = {"rows_before": t.get(name), "rows_added": added.get(name), "rows_changed": changed}
+        rows = [df.select(*[F.lit(int(k == part)).cast("bigint").alias(k) for k in parts]) for part, df in parts.items() if df is not None]
+        total = functools.reduce(DataFrame.unionByName, rows).agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in parts])
+        return total.select(F.lit(name).alias("table_name"), "*", (F.col("rows_before") + F.col("rows_added")).alias("rows_after"))
+    names = ("product", "sales_order", "order_detail", "supplier_product", "payment", "stock_movement")
+    return Change(functools.reduce(DataFrame.unionByName, map(counts, names)), {"product": placed.tables["product"]},
+                  {**added, "refused_receipts": received.appended["refused_receipts"],
+                   "refused_orders": placed.report.filter("not accepted").select("order_id", "reason")})
+
+
 def fk_actions(t: Tables, deletes: DataFrame, renames: DataFrame) -> Change:
     """Apply the declared reference actions to a delete set and a key-change set.
 

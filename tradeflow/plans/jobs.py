@@ -374,6 +374,13 @@ def place_orders_partial(spark: SparkSession, folder: str) -> DataFrame:
     return carry_out(t, orders.place_orders_partial(t, headers, lines), "place_orders_partial")
 
 
+def post_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Books the deliveries of the day (``supply_delivery``), places its orders (``order_request``) and publishes both at once."""
+    t = _t(spark, folder)
+    deliveries, requests = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("supply_delivery", "order_request"))
+    return carry_out(t, orders.post_day(t, deliveries, requests), "post_day")
+
+
 def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return carry_out(t, master_data.merge_duplicate_customers(t), "merge_duplicate_customers")
