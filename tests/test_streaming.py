@@ -1,5 +1,6 @@
 """Streaming jobs: final state equals the batch answer; a restart neither loses nor double counts."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -120,34 +121,66 @@ def test_status_changes_equal_replay(spark, small):
     assert got == brute_force_status_changes(audit)
 
 
-def test_restart_from_checkpoint_counts_each_row_once(spark, small, tmp_path):
-    """Half the ledger files, stop, the rest, restart: totals equal one run over all rows."""
-    src = tmp_path / "landing"
-    src.mkdir()
-    ledger = spark.read.parquet(os.path.join(small, "stock_movement.parquet"))
-    parts = ledger.withColumn("_half", (F.col("stock_txn_id") % 2)).toPandas()
-    products = spark.read.parquet(os.path.join(small, "product.parquet"))
-    ckpt, sink = str(tmp_path / "ckpt"), str(tmp_path / "sink")
-    for half in (0, 1):
-        chunk = parts[parts["_half"] == half].drop(columns="_half")
-        spark.createDataFrame(chunk, SCHEMAS["stock_movement"]).coalesce(1).write.parquet(
-            str(src / f"part{half}"))
-        for f in os.listdir(src / f"part{half}"):
-            if f.endswith(".parquet"):
-                shutil.copy(src / f"part{half}" / f, src / f"stock_movement_{half}.parquet")
-        stream = table_stream(spark, str(src), "stock_movement", glob="stock_movement_*.parquet")
-        jobs.start_stock_levels(stream, products, ckpt, sink)
-    got = {r.product_id: (r.in_units, r.out_units, r.ignored_rows) for r in jobs.current_stock_levels(spark, sink).collect()}
-    expected = (ledger.groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(F.col("transaction_type") == "IN", F.col("quantity"))), F.lit(0)).alias("i"),
-        F.coalesce(F.sum(F.when(F.col("transaction_type") == "OUT", F.col("quantity"))), F.lit(0)).alias("o"),
-        F.count(F.when(~F.coalesce(F.col("transaction_type").isin("IN", "OUT"), F.lit(False)), 1)).alias("g")))
-    assert got == {r.product_id: (r.i, r.o, r.g) for r in expected.collect()}
+RESTARTS = {
+    "levels": ("stock_movement", "product", jobs.start_stock_levels, jobs.current_stock_levels, jobs.stream_stock_levels),
+    "totals": ("order_detail", "sales_order", jobs.start_order_totals, jobs.current_order_totals, jobs.stream_order_totals),
+    "admission": ("stock_movement", "product", jobs.start_stock_admission, jobs.current_stock_admission, jobs.stream_stock_admission),
+    "changes": ("audit_log", None, jobs.start_status_changes, jobs.status_changes, jobs.stream_status_changes),
+    "counts": ("audit_log", None, jobs.start_audit_counts, lambda spark, folder: jobs.audit_counts(folder).current(spark), jobs.stream_audit_counts),
+    "dedup": ("audit_log", None, jobs.start_audit_dedup, lambda spark, folder: jobs.clean_audit_log(spark, folder).select("log_id", "copies"),
+              jobs.stream_audit_dedup),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESTARTS))
+def test_a_restart_neither_loses_nor_repeats_rows(spark, small, tmp_path, name):
+    """The first part of a table arrives, the job runs and stops, the rest arrives: the result is that of one run over all."""
+    table, other, start, current, whole = RESTARTS[name]
+    rows = spark.read.parquet(f"{small}/{table}.parquet")
+    key = F.col(rows.columns[0])
+    middle = rows.select(F.percentile_approx(key, 0.6)).first()[0]
+    given = [spark.read.parquet(f"{small}/{other}.parquet")] if other else []
+    for part, some in enumerate((rows.filter(key <= middle), rows.filter(key > middle))):
+        some.coalesce(1).write.parquet(str(tmp_path / f"part{part}"))
+        file = next((tmp_path / f"part{part}").glob("*.parquet"))
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        shutil.copy(file, tmp_path / "landing" / f"{part}.parquet")
+        for _ in range(2):                                                # the second call finds nothing new
+            start(table_stream(spark, str(tmp_path / "landing"), table, glob="*.parquet"), *given, str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    got = [str(r) for r in current(spark, str(tmp_path / "out")).collect()]
+    assert got and sorted(got) == sorted(str(r) for r in whole(spark, small).collect())
+
+
+def test_a_repeated_batch_counts_once(spark, tmp_path):
+    table = jobs.audit_counts(str(tmp_path))
+    hour = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([(hour, "Orders", "UPDATE", 2), (hour, None, "UPDATE", 1)], jobs.COUNT_SCHEMA)
+    for batch in (0, 0, 1, 0, 1):
+        table.add(rows, batch)
+    assert sorted((r.table_name or "", r.events) for r in table.current(spark).collect()) == [("", 2), ("Orders", 4)]
+
+
+def test_rows_count_however_late_they_are(spark, tmp_path):
+    """One row is dated a year ahead; made-up rows of a normal day follow in the next batch."""
+    audit = [(k, "Orders", "UPDATE", 1, "a", None, None, when) for k, when in enumerate(
+        [dt.datetime(2027, 3, 1, 5)] + [dt.datetime(2026, 3, 1, k % 3) for k in range(9)] + [None])]
+    for part in (audit[:1], audit[1:]):
+        spark.createDataFrame(part, SCHEMAS["audit_log"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        jobs.start_audit_counts(table_stream(spark, str(tmp_path / "landing"), "audit_log", glob="*.parquet"), str(tmp_path / "c"), str(tmp_path / "out"))
+    assert sorted(r.events for r in jobs.audit_counts(str(tmp_path / "out")).current(spark).collect()) == [1, 3, 3, 3]
+    assert sorted(r.events for r in jobs.closed_windows(spark, str(tmp_path / "out")).collect()) == [3, 3, 3]
+
+
+def test_levels_of_one_product_do_not_depend_on_how_its_rows_are_cut():
+    rows = pd.DataFrame({"stock_txn_id": range(40), "product_id": [1] * 30 + [2] * 10, "transaction_type": ["OUT", "OUT", "IN", "x"] * 10,
+                         "quantity": [k % 5 for k in range(40)], "opening_stock": [4] * 30 + [None] * 10})
+    whole, *cut = [sorted(str([None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row]) for part in jobs._decide(iter(parts))
+                          for row in part.itertuples(index=False)) for parts in ([rows], [rows[k:k + 7] for k in range(0, 40, 7)])]
+    assert cut == [whole] and len(whole) > 2
 
 
 def test_refused_withdrawals_are_written_with_their_message(spark, tmp_path):
     """Made-up ledger rows for one known and one unknown product."""
-    import datetime as dt
     src = tmp_path / "landing"
     ts = dt.datetime(2026, 3, 1)
     ledger = spark.createDataFrame([(1, 1, "OUT", 4, ts), (2, 1, "OUT", 3, ts), (3, 1, "IN", 5, ts),
@@ -157,25 +190,13 @@ def test_refused_withdrawals_are_written_with_their_message(spark, tmp_path):
     stream = spark.readStream.schema(SCHEMAS["stock_movement"]).parquet(str(src / "stock_movement.parquet"))
     sink = str(tmp_path / "out")
     jobs.start_stock_admission(stream, products, str(tmp_path / "ckpt"), sink)
-    rejected = [tuple(r) for r in spark.read.parquet(f"{sink}/rejected").select("stock_txn_id", "message").collect()]
+    rejected = [tuple(r) for r in jobs.rejected_withdrawals(spark, sink).select("stock_txn_id", "message").collect()]
     assert rejected == [(2, "Insufficient stock for product_id 1. Available: 2, Requested: 3")]
     levels = {r.product_id: (r.opening_stock, r.admitted_out, r.rejected_out, r.closing_stock)
               for r in jobs.current_stock_admission(spark, sink).collect()}
     assert levels == {1: (6, 2, 1, 4), 9: (None, 1, 0, None)}
 
 
-def test_closed_windows_are_final_and_older_than_the_watermark(spark, small, tmp_path):
-    stream = table_stream(spark, small, "audit_log")
-    sink = str(tmp_path / "counts")
-    q = jobs.start_audit_counts(stream, str(tmp_path / "ckpt"), sink)
-    wm = jobs.final_watermark(q)
-    assert wm is not None
-    closed = jobs.write_closed_windows(spark, sink, wm)
-    newest = spark.read.parquet(os.path.join(small, "audit_log.parquet")).agg(F.max("changed_at")).first()[0]
-    rows = closed.collect()
-    assert rows and all(r.window_start.timestamp() + 3600 <= newest.timestamp() - 16 * 86400 + 1 for r in rows)
-
-
 def test_clean_audit_table_holds_first_deliveries(spark, odd, tmp_path):
     sink = str(tmp_path / "clean")
     jobs.start_audit_dedup(table_stream(spark, odd, "audit_log"), str(tmp_path / "ckpt"), sink)
@@ -190,7 +211,6 @@ def test_an_empty_sink_reads_as_no_rows(spark, tmp_path):
     sink = str(tmp_path / "never_written")
     assert jobs.current_stock_levels(spark, sink).count() == 0
     assert jobs.current_stock_levels(spark, sink).columns == [f.name for f in jobs.LEVEL_SCHEMA.fields]
-    assert "batch_id" not in jobs.LEVEL_SCHEMA.fieldNames()
 
 
 def test_stream_reads_tables_of_one_file_and_of_many(spark, small, tmp_path):

@@ -1,56 +1,68 @@
 """Streaming jobs that keep stock levels, order totals and the audit views current.
 
-Each job has a ``start_*`` function that builds and runs the streaming query
-(source folder, checkpoint and sink given by the caller) and a ``current_*``
-function that reads its keyed result table.  The ``stream_*`` functions run
+Each job has a ``start_*`` function that runs it over what has arrived since the last call (source, checkpoint and
+result folder given by the caller). Results are keyed tables (``streaming.keyed``), which are also the memory of the jobs: what a
+batch needs to know of earlier ones is read from there.  The ``stream_*`` functions run
 a job over everything available in a folder and return the final state;
 they are what the scheduler and the tests call.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeflow.functions.admission import ADMITTED, LEVEL, OPENING, REFUSED, fold, insufficient_message
 from tradeflow.sources.tables import SCHEMAS, read_table
-from tradeflow.streaming.runner import (batch_writer, fresh_location, latest_per_key, read_batches, run_to_end,
-                                        table_stream)
+from tradeflow.streaming.keyed import KeyedTable
+from tradeflow.streaming.runner import fresh_location, run_to_end, table_stream
 
-# Stock levels: a plain streaming aggregate per product.
 
-LEVEL_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("opening_stock", T.IntegerType()),
-    T.StructField("in_units", T.LongType()), T.StructField("out_units", T.LongType()),
-    T.StructField("ignored_rows", T.LongType()), T.StructField("stock_level", T.LongType())])
+LONG, INT, TEXT = T.LongType(), T.IntegerType(), T.StringType()
 
 
-def start_stock_levels(ledger: DataFrame, products: DataFrame, checkpoint: str, sink: str):
-    """Running IN/OUT totals per product; each batch writes the updated products with their level."""
-    kind = F.col("transaction_type")
-    agg = ledger.groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(kind == "IN", F.col("quantity"))), F.lit(0)).cast("bigint").alias("in_units"),
-        F.coalesce(F.sum(F.when(kind == "OUT", F.col("quantity"))), F.lit(0)).cast("bigint").alias("out_units"),
-        F.count(F.when(~F.coalesce(kind.isin("IN", "OUT"), F.lit(False)), 1)).alias("ignored_rows"))
-    opening = products.select("product_id", F.col("stock_quantity").alias("opening_stock"))
+def _schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+# Stock levels.
+
+LEVEL_SCHEMA = _schema(product_id=LONG, opening_stock=INT, in_units=LONG, out_units=LONG, ignored_rows=LONG, stock_level=LONG)
+
+
+def stock_levels(folder: str) -> KeyedTable:
+    """Units in and out and the level of each product."""
+    def merged(rows: DataFrame) -> DataFrame:
+        level = F.col("opening_stock") + F.col("in_units") - F.col("out_units")
+        return (rows.groupBy("product_id").agg(F.max("opening_stock").alias("opening_stock"),
+                                               *[F.sum(c).alias(c) for c in ("in_units", "out_units", "ignored_rows")])
+                .withColumn("stock_level", level))
+    return KeyedTable(folder, LEVEL_SCHEMA, ["product_id"], merged)
+
 
-    def with_level(batch: DataFrame) -> dict[str, DataFrame]:
-        out = (batch.join(opening, "product_id", "left")
-               .withColumn("stock_level", F.col("opening_stock") + F.col("in_units") - F.col("out_units"))
-               .select(*[f.name for f in LEVEL_SCHEMA.fields]))
-        return {"": out}
+def start_stock_levels(ledger: DataFrame, products: DataFrame, checkpoint: str, folder: str):
+    """Adds up movements per product; every batch also emits the products it changed as ``updates``."""
+    table = stock_levels(folder)
+    opening = products.groupBy("product_id").agg(F.first("stock_quantity").alias("opening_stock"))
+    kind = F.col("transaction_type")
+    other = ~F.coalesce(kind.isin("IN", "OUT"), F.lit(False))
 
-    return run_to_end(agg, checkpoint, batch_writer(sink, with_level), "update")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        units = batch.groupBy("product_id").agg(
+            *[F.coalesce(F.sum(F.when(kind == k, F.col("quantity"))), F.lit(0)).cast("long").alias(c) for k, c in (("IN", "in_units"), ("OUT", "out_units"))],
+            F.count_if(other).alias("ignored_rows")).join(opening, "product_id", "left").checkpoint()
+        known = table.current(batch.sparkSession).join(units.select("product_id"), "product_id", "left_semi")
+        rows = units.withColumn("stock_level", F.lit(None).cast("long"))
+        table.add(rows, batch_id, updates=table.merged(known.unionByName(rows)))
+    return run_to_end(ledger, checkpoint, write, "append")
 
 
-def current_stock_levels(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, sink, LEVEL_SCHEMA), ["product_id"])
+def current_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_levels(folder).current(spark)
 
 
 def stream_stock_levels(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -61,26 +73,29 @@ def stream_stock_levels(spark: SparkSession, folder: str, max_files: int | None
     return current_stock_levels(spark, f"{run}/levels")
 
 
-# Order totals: a streaming aggregate per order.
+# Order totals.
 
-TOTAL_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("line_rows", T.LongType()),
-    T.StructField("total", T.DecimalType(38, 2)), T.StructField("stored_total", T.DecimalType(10, 2))])
+TOTAL_SCHEMA = _schema(order_id=LONG, line_rows=LONG, total=T.DecimalType(38, 2), stored_total=T.DecimalType(10, 2))
 
 
-def start_order_totals(lines: DataFrame, orders: DataFrame, checkpoint: str, sink: str):
-    agg = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_rows"),
-                                        F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("total"))
-    stored = orders.groupBy("order_id").agg(F.first("total_amount").alias("stored_total"))
+def order_totals(folder: str) -> KeyedTable:
+    """Lines and total of each order, beside the total stored with it."""
+    return KeyedTable(folder, TOTAL_SCHEMA, ["order_id"], lambda rows: rows.groupBy("order_id").agg(
+        F.sum("line_rows").alias("line_rows"), F.sum("total").cast("decimal(38,2)").alias("total"), F.max("stored_total").alias("stored_total")))
 
-    def with_stored(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"": batch.join(stored, "order_id", "left").select(*[f.name for f in TOTAL_SCHEMA.fields])}
 
-    return run_to_end(agg, checkpoint, batch_writer(sink, with_stored), "update")
+def start_order_totals(lines: DataFrame, orders: DataFrame, checkpoint: str, folder: str):
+    stored = orders.groupBy("order_id").agg(F.first("total_amount").alias("stored_total"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("order_id").agg(F.count("*").alias("line_rows"),
+                                               F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("total"))
+        order_totals(folder).add(totals.join(stored, "order_id", "left"), batch_id)
+    return run_to_end(lines, checkpoint, write, "append")
 
-def current_order_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, sink, TOTAL_SCHEMA), ["order_id"])
+
+def current_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return order_totals(folder).current(spark)
 
 
 def stream_order_totals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -91,89 +106,69 @@ def stream_order_totals(spark: SparkSession, folder: str, max_files: int | None
     return current_order_totals(spark, f"{run}/totals")
 
 
-# Stock admission: stateful, the level of each product is the state.
+# Stock admission: each withdrawal depends on the level that those before it left.
 
-ADMISSION_OUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("product_id", T.LongType()),
-    T.StructField("opening_stock", T.IntegerType()), T.StructField("admitted_out", T.LongType()),
-    T.StructField("rejected_out", T.LongType()), T.StructField("closing_stock", T.LongType()),
-    T.StructField("stock_txn_id", T.LongType()), T.StructField("message", T.StringType())])
-ADMISSION_STATE = T.StructType([
-    T.StructField("product_id", T.ArrayType(T.LongType())), T.StructField("known", T.ArrayType(T.BooleanType())),
-    T.StructField("opening", T.ArrayType(T.LongType())), T.StructField("level", T.ArrayType(T.LongType())),
-    T.StructField("admitted", T.ArrayType(T.LongType())), T.StructField("rejected", T.ArrayType(T.LongType()))])
-ADMISSION_BUCKETS = 256
+ADMISSION_SCHEMA = _schema(product_id=LONG, opening_stock=INT, admitted_out=LONG, rejected_out=LONG, closing_stock=LONG)
+REJECTED_SCHEMA = _schema(stock_txn_id=LONG, product_id=LONG, message=TEXT)
+_DECIDED = T.StructType([*ADMISSION_SCHEMA.fields, *_schema(stock_txn_id=LONG, message=TEXT).fields])
 
 
-def _admission_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One bucket's rows of one micro-batch, decided per product in arrival order.
+def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Refused withdrawals and one result per product, from rows in the order of product and arrival.
 
-    The state holds the running entry of every product of the bucket seen so far.
+    Only the level of the product at hand is kept, so a product with any number of rows takes no more memory.
     """
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    def results(entries: dict) -> pd.DataFrame:
+        columns = {"opening_stock": OPENING, "admitted_out": ADMITTED, "rejected_out": REFUSED, "closing_stock": LEVEL}
+        numbers = {c: pd.array([e[k] for e in entries.values()], dtype="Int64") for c, k in columns.items()}
+        empty = pd.Series([None] * len(entries), dtype=object)
+        return pd.DataFrame({"product_id": pd.Series(list(entries), dtype="int64"), **numbers, "stock_txn_id": empty.astype("Int64"), "message": empty})
     book: dict = {}
-    if state.exists:
-        for entry in zip(*state.get):
-            book[entry[0]] = list(entry[1:])
-    rows, touched = fold(book, pdf)
-    state.update(tuple(list(col) for col in zip(*[(pid, *e) for pid, e in book.items()])))
-    refused = rows[(rows["transaction_type"] == "OUT") & ~rows["admitted"]]
-    entries = [book[pid] for pid in touched]
-    levels = pd.DataFrame({
-        "kind": "level", "product_id": np.array(touched, dtype=np.int64),
-        "opening_stock": pd.array([e[OPENING] for e in entries], dtype="Int32"),
-        "admitted_out": pd.array([e[ADMITTED] for e in entries], dtype="Int64"),
-        "rejected_out": pd.array([e[REFUSED] for e in entries], dtype="Int64"),
-        "closing_stock": pd.array([e[LEVEL] for e in entries], dtype="Int64"),
-        "stock_txn_id": pd.array([None] * len(entries), dtype="Int64"), "message": None})
-    rejects = pd.DataFrame({
-        "kind": "rejected", "product_id": refused["product_id"].to_numpy(np.int64),
-        "opening_stock": pd.array([None] * len(refused), dtype="Int32"),
-        "admitted_out": pd.array([None] * len(refused), dtype="Int64"),
-        "rejected_out": pd.array([None] * len(refused), dtype="Int64"),
-        "closing_stock": pd.array([None] * len(refused), dtype="Int64"),
-        "stock_txn_id": pd.array(refused["stock_txn_id"].tolist(), dtype="Int64"),
-        "message": [insufficient_message(p, a, q) for p, a, q in
-                    zip(refused["product_id"].tolist(), refused["available"].tolist(), refused["quantity"].tolist())]})
-    yield pd.concat([levels, rejects], ignore_index=True) if len(rejects) else levels
-
-
-def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: str, sink: str,
-                          buckets: int = ADMISSION_BUCKETS):
-    """Admit or refuse each withdrawal in arrival order; refused rows are written with their message.
-
-    Products are grouped by a hash bucket so that one Python call folds many
-    products; each product's rows still go to exactly one task.  A bucket's
-    state holds the levels of its products and is rewritten when the bucket
-    is touched, so ``buckets`` should grow with the catalogue (about one per
-    thousand products); it is part of the state layout and must stay fixed
-    for the life of a checkpoint.
-    """
-    opening = products.groupBy("product_id").agg(F.first("stock_quantity").alias("opening_stock"))
-    rows = (ledger.select("stock_txn_id", "product_id", "transaction_type", "quantity")
-            .filter(F.col("product_id").isNotNull())
-            .join(opening, "product_id", "left")
-            .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets))))
-    decided = rows.groupBy("bucket").applyInPandasWithState(
-        _admission_step, ADMISSION_OUT, ADMISSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    for rows in batches:
+        if not len(rows):
+            continue
+        rows, touched = fold(book, rows)
+        refused = rows[(rows["transaction_type"] == "OUT") & ~rows["admitted"]]
+        texts = [insufficient_message(*x) for x in zip(refused["product_id"], refused["available"], refused["quantity"], strict=True)]
+        yield refused[["product_id", "stock_txn_id"]].assign(message=pd.Series(texts, refused.index, dtype=object)).reindex(columns=_DECIDED.names)
+        last = touched[-1]
+        yield results({k: e for k, e in book.items() if k != last})
+        book = {last: book[last]}
+    yield results(book)
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"levels": batch.filter(F.col("kind") == "level")
-                .select("product_id", "opening_stock", "admitted_out", "rejected_out", "closing_stock"),
-                "rejected": batch.filter(F.col("kind") == "rejected")
-                .select("stock_txn_id", "product_id", "message")}
 
-    return run_to_end(decided, checkpoint, batch_writer(sink, split), "update")
+def stock_admission(folder: str) -> KeyedTable:
+    """Withdrawals admitted and refused per product, and the level after them."""
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(F.min_by("opening_stock", "turn").alias("opening_stock"), F.sum("admitted_out").alias("admitted_out"),
+                                              F.sum("rejected_out").alias("rejected_out"), F.max_by("closing_stock", "turn").alias("closing_stock"),
+                                              F.max("turn").alias("turn"))
+    return KeyedTable(folder, T.StructType([*ADMISSION_SCHEMA.fields, T.StructField("turn", T.LongType())]), ["product_id"], merged)
 
 
-ADMISSION_LEVELS = T.StructType([f for f in ADMISSION_OUT.fields
-                                 if f.name in ("product_id", "opening_stock", "admitted_out", "rejected_out",
-                                               "closing_stock")])
+def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: str, folder: str):
+    """Admit or refuse each withdrawal in arrival order; every batch emits the refused ones with their message as ``rejected``."""
+    table = stock_admission(folder)
+    opening = products.groupBy("product_id").agg(F.first("stock_quantity").alias("_stock"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        level = table.current(batch.sparkSession).select("product_id", F.col("closing_stock").alias("_level"))
+        rows = (batch.filter("product_id is not null").select("stock_txn_id", "product_id", "transaction_type", "quantity")
+                .join(opening.join(level, "product_id", "left"), "product_id", "left")
+                .select("stock_txn_id", "product_id", "transaction_type", "quantity", F.coalesce("_level", "_stock").alias("opening_stock")))
+        decided = (rows.repartition("product_id").sortWithinPartitions("product_id", "stock_txn_id")
+                   .mapInPandas(_decide, _DECIDED).checkpoint())
+        results = decided.filter("stock_txn_id is null").select(*ADMISSION_SCHEMA.names, F.lit(batch_id).cast("long").alias("turn"))
+        table.add(results, batch_id, rejected=decided.filter("stock_txn_id is not null").select(*REJECTED_SCHEMA.names))
+    return run_to_end(ledger, checkpoint, write, "append")
 
-def current_stock_admission(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{sink}/levels", ADMISSION_LEVELS), ["product_id"])
+
+def current_stock_admission(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_admission(folder).current(spark).drop("turn")
+
+
+def rejected_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_admission(folder).emitted(spark, "rejected", REJECTED_SCHEMA)
 
 
 def stream_stock_admission(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -184,38 +179,10 @@ def stream_stock_admission(spark: SparkSession, folder: str, max_files: int | No
     return current_stock_admission(spark, f"{run}/out")
 
 
-# Order status changes from the audit stream: stateful per order.
-
-STATUS_OUT = T.StructType([
-    T.StructField("log_id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("old_status", T.StringType()), T.StructField("new_status", T.StringType())])
-STATUS_STATE = T.StructType([T.StructField("seen", T.BooleanType()), T.StructField("last", T.StringType())])
-
-
-def _status_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One order's status entries of one micro-batch, compared in log order with the last status seen."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = np.argsort(pdf["log_id"].to_numpy(np.int64), kind="stable")
-    ids = pdf["log_id"].to_numpy(np.int64)[order].tolist()
-    olds = pdf["_old"].to_numpy(object)[order].tolist()
-    news = pdf["_new"].to_numpy(object)[order].tolist()
-    seen, last = state.get if state.exists else (False, None)
-    out_ids, out_old, out_new = [], [], []
-    for log_id, old, new in zip(ids, olds, news):
-        if not seen:
-            last = None if old is None or old != old else old
-            seen = True
-        if last is not None and last != new:
-            out_ids.append(log_id)
-            out_old.append(last)
-            out_new.append(new)
-        last = new
-    state.update((seen, last))
-    if out_ids:
-        yield pd.DataFrame({"log_id": np.array(out_ids, dtype=np.int64),
-                            "order_id": np.full(len(out_ids), int(key[0]), dtype=np.int64),
-                            "old_status": out_old, "new_status": out_new})
+# Order status changes from the audit stream.
+
+STATUS_SCHEMA = _schema(order_id=LONG, log_id=LONG, status=TEXT)
+CHANGE_SCHEMA = _schema(log_id=LONG, order_id=LONG, old_status=TEXT, new_status=TEXT)
 
 
 def status_events(audit: DataFrame) -> DataFrame:
@@ -228,25 +195,43 @@ def status_events(audit: DataFrame) -> DataFrame:
                     F.get_json_object("old_values", "$.order_status").alias("_old"), new.alias("_new")))
 
 
-def start_status_changes(audit: DataFrame, checkpoint: str, sink: str):
-    changes = status_events(audit).groupBy("order_id").applyInPandasWithState(
-        _status_step, STATUS_OUT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_to_end(changes, checkpoint, batch_writer(sink), "append")
+def last_statuses(folder: str) -> KeyedTable:
+    """The status last seen of each order."""
+    return KeyedTable(folder, STATUS_SCHEMA, ["order_id"], lambda rows: rows.groupBy("order_id").agg(
+        F.max("log_id").alias("log_id"), F.max_by("status", "log_id").alias("status")))
+
+
+def start_status_changes(audit: DataFrame, checkpoint: str, folder: str):
+    """Compares each entry with the one before it, the first of a batch with the status last seen; emits ``changes``."""
+    table = last_statuses(folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = status_events(batch).checkpoint()
+        seen = (table.current(batch.sparkSession).join(events.select("order_id"), "order_id", "left_semi")
+                .select(F.lit(None).cast("long").alias("log_id"), "order_id", F.lit(None).cast("string").alias("_old"), F.col("status").alias("_new")))
+        in_order = Window.partitionBy("order_id").orderBy(F.col("log_id").asc_nulls_first())
+        before = F.when(F.row_number().over(in_order) == 1, F.col("_old")).otherwise(F.lag("_new").over(in_order))
+        changes = (seen.unionByName(events).withColumn("old_status", before).filter("log_id is not null and old_status != _new")
+                   .select("log_id", "order_id", "old_status", F.col("_new").alias("new_status")))
+        table.add(events.select("order_id", "log_id", F.col("_new").alias("status")), batch_id, changes=changes)
+    return run_to_end(audit, checkpoint, write, "append")
+
+
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return last_statuses(folder).emitted(spark, "changes", CHANGE_SCHEMA)
 
 
 def stream_status_changes(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Every logged status change that differs from the last status seen for the order."""
     run = fresh_location(spark, "status_changes")
-    start_status_changes(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/changes")
-    return read_batches(spark, f"{run}/changes", STATUS_OUT).drop("batch_id")
+    start_status_changes(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/statuses")
+    return status_changes(spark, f"{run}/statuses")
 
 
-# Audit counts per hour with late events.
+# Audit counts per hour, late events included.
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("table_name", T.StringType()),
-    T.StructField("operation", T.StringType()), T.StructField("events", T.LongType())])
-LATENESS = "16 days"
+COUNT_SCHEMA = _schema(window_start=T.TimestampNTZType(), table_name=TEXT, operation=TEXT, events=LONG)
+LATENESS_DAYS = 15
 
 
 def _hour_of(col: str):
@@ -255,81 +240,56 @@ def _hour_of(col: str):
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def start_audit_counts(audit: DataFrame, checkpoint: str, sink: str, lateness: str = LATENESS):
-    """Events per (hour, table, operation); a window's count is final once the watermark passes it.
-
-    The watermark trails the newest event by ``lateness`` (events arrive up
-    to 15 days late), which also bounds the state: older windows are dropped
-    from it once closed.  Audit times carry no zone: the hour is taken from
-    the stored time itself, and the watermark runs on the instant whose UTC
-    wall clock equals it, so both agree in any session time zone.
-    """
-    zone = audit.sparkSession.conf.get("spark.sql.session.timeZone")
-    counts = (audit.filter(F.col("changed_at").isNotNull())
-              .withColumn("_event_time", F.to_utc_timestamp(F.col("changed_at").cast("timestamp"), zone))
-              .withWatermark("_event_time", lateness)
-              .groupBy(F.window("_event_time", "1 hour"), _hour_of("changed_at").alias("window_start"),
-                       "table_name", "operation")
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select("window_start", "table_name", "operation", "events"))
-    return run_to_end(counts, checkpoint, batch_writer(sink), "update")
+def audit_counts(folder: str) -> KeyedTable:
+    keys = ["window_start", "table_name", "operation"]
+    return KeyedTable(folder, COUNT_SCHEMA, keys, lambda rows: rows.groupBy(*keys).agg(F.sum("events").alias("events")))
 
 
-def final_watermark(query) -> str | None:
-    """The watermark (UTC, ISO text) after the query's last batch, if it had one."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+def start_audit_counts(audit: DataFrame, checkpoint: str, folder: str):
+    """Events per (hour, table, operation); an event counts however late it arrives."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.filter("changed_at is not null").withColumn("window_start", _hour_of("changed_at"))
+        audit_counts(folder).add(hours.groupBy("window_start", "table_name", "operation").agg(F.count("*").alias("events")), batch_id)
+    return run_to_end(audit, checkpoint, write, "append")
 
 
-def write_closed_windows(spark: SparkSession, sink: str, watermark: str | None) -> DataFrame:
-    """Write the windows that end at or before the watermark to ``<sink>_closed``; their counts are final.
+def closed_windows(spark: SparkSession, folder: str, days: int = LATENESS_DAYS) -> DataFrame:
+    """Windows that ended at least ``days`` before the newest hour with an event, when late events are no longer expected.
 
-    The event time was built so that its UTC wall clock equals the stored
-    time, so the watermark's UTC wall clock compares with the windows directly.
+    Should one arrive all the same, the window has the new count when it is read next.
     """
-    counts = latest_per_key(read_batches(spark, sink, COUNT_SCHEMA), ["window_start", "table_name", "operation"])
-    if watermark is None:
-        closed = counts.limit(0)
-    else:
-        edge = F.to_timestamp(F.lit(watermark)).cast("timestamp")
-        edge_ntz = F.from_utc_timestamp(edge, spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz")
-        closed = counts.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= edge_ntz)
-    closed.write.mode("overwrite").parquet(f"{sink}_closed")
-    return spark.read.parquet(f"{sink}_closed")
+    counts = audit_counts(folder).current(spark)
+    newest = F.broadcast(counts.agg(F.max("window_start").alias("_newest")))
+    return (counts.join(newest, F.col("window_start") + F.expr(f"INTERVAL {24 * days + 1} HOURS") <= F.col("_newest")).drop("_newest"))
 
 
 def stream_audit_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Events per hour, table and operation; closed windows are written beside them."""
     run = fresh_location(spark, "audit_counts")
-    q = start_audit_counts(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/counts")
-    write_closed_windows(spark, f"{run}/counts", final_watermark(q))
-    return latest_per_key(read_batches(spark, f"{run}/counts", COUNT_SCHEMA),
-                          ["window_start", "table_name", "operation"])
+    start_audit_counts(table_stream(spark, folder, "audit_log", max_files), f"{run}/checkpoint", f"{run}/counts")
+    closed_windows(spark, f"{run}/counts").write.parquet(f"{run}/closed")
+    return audit_counts(f"{run}/counts").current(spark)
 
 
-# Audit de-duplication: a streaming aggregate per row content.
+# Audit de-duplication.
 
 DEDUP_KEY = ["table_name", "operation", "record_id", "changed_by", "old_values", "new_values", "changed_at"]
-DEDUP_SCHEMA = T.StructType(list(SCHEMAS["audit_log"].fields) + [T.StructField("copies", T.LongType())])
+DEDUP_SCHEMA = T.StructType([*SCHEMAS["audit_log"].fields, T.StructField("copies", T.LongType())])
 
 
-def start_audit_dedup(audit: DataFrame, checkpoint: str, sink: str):
-    """First delivery of each audit row and its number of copies.
+def clean_audit(folder: str) -> KeyedTable:
+    """The first delivery of each audit row and its number of copies; rows are equal if all but their log id is."""
+    return KeyedTable(folder, DEDUP_SCHEMA, DEDUP_KEY, lambda rows: rows.groupBy(*DEDUP_KEY).agg(
+        F.min("log_id").alias("log_id"), F.sum("copies").alias("copies")))
 
-    Rows are grouped by their whole content (nulls equal) with the smallest
-    log id and a count -- a built-in streaming aggregate, combined map-side
-    within each micro-batch.  The content plus the smallest log id is the
-    first delivery itself, so each batch writes its updated groups as rows
-    of the clean audit table with their copy count.
-    """
-    deduped = (audit.groupBy(*DEDUP_KEY)
-               .agg(F.min("log_id").alias("log_id"), F.count(F.lit(1)).alias("copies"))
-               .select(*[f.name for f in DEDUP_SCHEMA.fields]))
-    return run_to_end(deduped, checkpoint, batch_writer(sink), "update")
+
+def start_audit_dedup(audit: DataFrame, checkpoint: str, folder: str):
+    return run_to_end(audit, checkpoint, lambda batch, batch_id: clean_audit(folder).add(
+        batch.withColumn("copies", F.lit(1).cast("long")), batch_id), "append")
 
 
-def clean_audit_log(spark: SparkSession, sink: str) -> DataFrame:
-    """The clean audit table: the first delivery of every row, with its copy count."""
-    return latest_per_key(read_batches(spark, sink, DEDUP_SCHEMA), ["log_id"])
+def clean_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_audit(folder).current(spark)
 
 
 def stream_audit_dedup(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -1,25 +1,16 @@
-"""Plumbing shared by the streaming jobs: sources, idempotent sinks, reading current state.
+"""Plumbing shared by the streaming jobs: sources and runs.
 
 Sources are file streams of Parquet tables with a declared schema; a
 production deployment points them at the landing folder of the table (or
 swaps in a Kafka source with the same columns).  ``max_files`` bounds each
-micro-batch, which bounds the rows any stateful group sees per batch.
-
-Sinks are written with ``foreachBatch`` into ``<sink>/batch_id=<n>``; a batch
-that is replayed after a failure overwrites its own folder, so a restart
-from the checkpoint neither loses nor double counts rows.  Keyed "current"
-tables are read back as the newest row per key (a map-side ``max_by``).
+micro-batch.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.session import shared_folder
@@ -41,34 +32,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return reader.option("pathGlobFilter", glob).parquet(folder) if glob else reader.parquet(f"{folder}/{name}.parque[t]")
 
 
-def batch_writer(sink: str, split: Callable[[DataFrame], dict[str, DataFrame]] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``<sink>[/<part>]/batch_id=<n>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parts = split(batch) if split else {"": batch}
-        for part, df in parts.items():
-            base = f"{sink}/{part}" if part else sink
-            df.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
-    return write
-
-
 def run_to_end(df: DataFrame, checkpoint: str, write, output_mode: str = "update") -> StreamingQuery:
     """Run a streaming query over everything available now, then stop."""
     q = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
-
-
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batch outputs written under ``path`` (with their batch_id column); empty if none."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
-
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the newest batch per key, without the batch id."""
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
