@@ -23,6 +23,7 @@ PARAM_CASES = {
     "delete_last_movement": (lambda t: changes.delete_last_movement(t).report, changes.DELETE_LAST_MOVEMENT_SQL),
     "bulk_price_update": (lambda t: changes.bulk_price_update(t).report, changes.BULK_PRICE_UPDATE_SQL),
     "recompute_order_totals": (lambda t: changes.recompute_order_totals(t).report, changes.RECOMPUTE_ORDER_TOTALS_SQL),
+    "archive_closed_orders": (lambda t: changes.archive_closed_orders(t).report, changes.ARCHIVE_CLOSED_ORDERS_SQL),
     "po_bootstrap": (lambda t: changes.po_bootstrap(t).report, changes.PO_BOOTSTRAP_SQL),
 }
 
@@ -192,16 +193,6 @@ def test_new_ids_are_dense_ordered_and_after_the_maximum(spark):
     assert list(got["po_id"]) == list(range(18, 18 + 5000))
 
 
-def test_set_fields_by_key_sets_and_adds(spark, tiny):
-    changes_df = spark.createDataFrame([(1, 3), (3, -10), (77, 5)], "product_id long, stock_quantity int")
-    ch = changes.set_fields_by_key(tiny, "product", changes_df, add=("stock_quantity",))
-    assert {r.product_id: r.stock_quantity for r in ch.tables["product"].collect()} == {1: 8, 2: 0, 3: 90}
-    assert sorted(r.product_id for r in ch.report.collect()) == [1, 3]
-    prices = spark.createDataFrame([(2, Decimal("4.50"))], "product_id long, price decimal(10,2)")
-    ch2 = changes.set_fields_by_key(tiny, "product", prices)
-    assert {r.product_id: r.price for r in ch2.tables["product"].collect()}[2] == Decimal("4.50")
-
-
 def test_new_ids_over_many_partitions_lose_no_row(spark):
     wide = spark.range(60_000).select("id", F.repeat(F.lit("x"), 300).alias("filler"), F.xxhash64("id").alias("key"))
     sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -213,3 +204,13 @@ def test_new_ids_over_many_partitions_lose_no_row(spark):
     finally:
         spark.conf.set(sizes, before)
     assert tuple(found) == (60_000, 60_000, 42, 60_041)
+
+
+def test_archived_orders_keep_their_rows(spark, small, tmp_path):
+    t = Tables.load(spark, small)
+    first = commit(t, changes.archive_closed_orders(t), str(tmp_path / "a"))
+    second = commit(first, changes.archive_closed_orders(first), str(tmp_path / "b"))
+    for name in ("sales_order", "order_detail", "payment"):
+        archived = first.get(f"archived_{name}").count()
+        assert archived > 0 and archived + first.get(name).count() == t.get(name).count()
+        assert second.get(f"archived_{name}").count() == archived and second.get(name).count() == first.get(name).count()

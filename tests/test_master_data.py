@@ -38,6 +38,30 @@ def test_recovery_applies_the_log_in_order(spark):
                    ("Orders", 8, "b", "new", 8)}
 
 
+def test_recovery_keeps_values_as_written(spark):
+    texts = ['{"name": "Cable, [2 m]", "price": 129.00}', '{"name": "a: 1.50, \\"b\\": 2.50", "price":7.10,"tags": ["x", "1.0"], "note": ""}', "", "[1.0]", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(master_data.written_fields(F.col("t")).alias("m"))
+    assert [r.m for r in df.collect()] == [{"name": "Cable, [2 m]", "price": "129.00"},
+                                           {"name": 'a: 1.50, "b": 2.50', "price": "7.10", "tags": '["x","1.0"]', "note": ""}, None, None, None]
+
+
+def test_logged_updates_set_fields_that_fit(spark):
+    log = [(1, "UPDATE", 1, '{"name": "New", "price": 12.5, "stock_quantity": 3}'), (2, "UPDATE", 1, '{"price": 12.555, "stock_quantity": "4"}'),
+           (3, "UPDATE", 1, '{"name": 7, "product_id": 9, "colour": "red", "category_id": null}'), (4, "UPDATE", 2, '{"name": "Nobody"}'),
+           (5, "INSERT", 1, '{"name": "Ignored"}'), (6, "UPDATE", 1, '{"stock_quantity": 5.0}'), (7, "UPDATE", 1, "no JSON")]
+    names = {"customer_account", "supplier_firm", "sales_order", "purchase_order"}
+    t = Tables.of(spark, product=spark.createDataFrame([(1, "Old", None, 8, 1)], SCHEMAS["product"]),
+                  audit_log=spark.createDataFrame([(k, "Product", kind, record, None, None, new, DAY) for k, kind, record, new in log], SCHEMAS["audit_log"]),
+                  **{name: spark.createDataFrame([], SCHEMAS[name]) for name in names})
+    change = master_data.set_fields_by_key(t, master_data.logged_updates(t.audit_log))
+    assert sorted(map(tuple, change.report.collect())) == [("Product", 1, "name", "Old", "New", 1), ("Product", 1, "price", None, "12.50", 1),
+                                                           ("Product", 1, "stock_quantity", "8", "5", 6)]
+    after = t.replace(**change.tables)
+    assert [str(r) for r in after.product.collect()] == ["Row(product_id=1, name='New', price=Decimal('12.50'), stock_quantity=5, category_id=1)"]
+    again = master_data.set_fields_by_key(after, master_data.logged_updates(t.audit_log))
+    assert again.tables["product"].collect() == after.product.collect()
+
+
 def test_forecast_learns_from_earlier_orders_only(spark, data_root):
     t = Tables.load(spark, f"{data_root}/sf0.01")
     tested = forecast.tested_forecast(t)

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from tradeflow.operators import kpis, reorder
 from tradeflow.plans import jobs
+from tradeflow.sources.tables import Tables
 
 STREAMING_OR_WRITING = {"stream_stock_levels", "stream_order_totals", "stream_stock_admission",
                         "stream_status_changes", "stream_audit_counts", "stream_audit_dedup",
@@ -49,12 +51,12 @@ def test_margin_report_reads_only_needed_columns(spark, small):
 
 
 def test_dashboard_scans_each_table_once(spark, small):
-    plan = plan_text(jobs.dashboard_kpis(spark, small))
+    plan = plan_text(kpis.dashboard_kpis(Tables.load(spark, small)))
     for table in ("payment", "sales_order", "product", "supplier_firm"):
         assert len([s for s in scans(plan) if f"/{table}.parquet" in s]) == 1, table
 
 
 def test_date_filter_reaches_the_order_scan(spark, small):
-    plan = plan_text(jobs.reorder_suggestions(spark, small))
+    plan = plan_text(reorder.reorder_suggestions(Tables.load(spark, small)))
     order_scans = [s for s in scans(plan) if "sales_order.parquet" in s]
     assert order_scans and any(re.search(r"GreaterThanOrEqual\(order_date,", s) for s in order_scans)

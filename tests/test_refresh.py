@@ -46,8 +46,9 @@ def test_daily_refresh_rerun_replaces_outputs(spark, small, tmp_path):
     assert len(first) == 15 and first["ingest_snapshot"] == 12
     second = {r.output_name: r.rows for r in refresh.daily_refresh(spark, small, out, run_id="r2").collect()}
     assert first == second
-    audit = spark.read.parquet(f"{out}/audit/reorder")
-    assert audit.count() == 1
+    logs = [spark.read.parquet(f"{out}/runs/{run}/{log}") for run, log in (("r2", "audit_log.parquet"), ("r2", "ingest/clean/audit_log.parquet"))]
+    assert logs[0].count() == logs[1].count() + 1 and logs[0].filter("log_id is null").count() == 0
+    assert sorted(os.listdir(out)) == ["runs"]
     assert runs.latest_run(spark, out).endswith("/runs/r2")
-    dash = spark.read.parquet(f"{out}/dashboard")
+    dash = spark.read.parquet(f"{out}/runs/r2/reports/dashboard_kpis")
     assert dash.count() == 10

@@ -31,10 +31,10 @@ CASES = {
     "customers_without_orders": (listings.customers_without_orders, listings.CUSTOMERS_WITHOUT_ORDERS_SQL),
     "high_spenders": (listings.high_spenders, listings.HIGH_SPENDERS_SQL),
     "product_category_flat": (listings.product_category_flat, listings.PRODUCT_CATEGORY_FLAT_SQL),
-    "entity_by_name": (lambda t: listings.entity_by_name(t, "employee", "Ayesha Malik"),
-                       "SELECT * FROM employee WHERE name = 'Ayesha Malik'"),
-    "entity_by_status": (lambda t: listings.entity_by_status(t, "purchase_order", "Pending"),
-                         "SELECT * FROM purchase_order WHERE po_status = 'Pending'"),
+    "entity_lookup": (listings.entity_lookup, listings.ENTITY_LOOKUP_SQL),
+    "customer_statements": (insights.customer_statements, insights.CUSTOMER_STATEMENTS_SQL),
+    "products_bought_together": (insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "profit_at_purchase_cost": (insights.profit_at_purchase_cost, insights.PROFIT_AT_PURCHASE_COST_SQL),
     "report_sales": (reports.report_sales, reports.REPORT_SALES_SQL),
     "report_sales_v1": (reports.report_sales_v1, reports.REPORT_SALES_V1_SQL),
     "report_inventory": (reports.report_inventory, reports.REPORT_INVENTORY_SQL),

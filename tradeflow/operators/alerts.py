@@ -1,7 +1,6 @@
 """The alert feed: low stock, oldest pending orders, pending purchase orders.
 
-Each part is a top-k (``orderBy().limit()``, planned as a per-partition
-top-k followed by one small merge) or a single count, then formatted into a
+Each part is a top-k (a per-partition top-k followed by one small merge) or a single count, then formatted into a
 common (type, level, message, ref_id) shape and unioned.
 """
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import day_month_text
+from tradeflow.functions.top_rows import first_joined
 from tradeflow.sources.tables import Tables
 
 
@@ -32,8 +32,8 @@ def pending_order_alerts(t: Tables, k: int = 5) -> DataFrame:
     A missing date prints as 'None', as on the alert page.
     """
     c = t.customer_account.select("customer_id", F.col("name").alias("_customer"))
-    return (t.sales_order.filter(F.col("order_status") == "Pending").join(c, "customer_id")
-            .orderBy(F.col("order_date").asc_nulls_last(), F.col("order_id").asc()).limit(k)
+    oldest = [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()]
+    return (first_joined(t.sales_order.filter(F.col("order_status") == "Pending"), oldest, k, c, "customer_id")
             .select(F.lit("order").alias("type"), F.lit("info").alias("level"),
                     F.concat(F.lit("Pending Order #"), F.col("order_id").cast("string"), F.lit(" — "),
                              F.col("_customer"), F.lit(" ("),

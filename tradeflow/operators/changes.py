@@ -301,34 +301,6 @@ def delete_suppliers_guarded(t: Tables, requests: DataFrame, changed_by: str = D
                            "Cannot delete — has %d supply record(s).", requests, changed_by, at, ("purchase_order",))
 
 
-def set_fields_by_key(t: Tables, table: str, changes: DataFrame, add: tuple[str, ...] = ()) -> Change:
-    """Keyed updates of a few columns: set new values, or add deltas to the columns in ``add``.
-
-    ``changes`` holds the table's key column (unique) and the columns to
-    change; a null leaves the column as it is.  Keys that match no row
-    change nothing.  The report lists the changed keys with old and new
-    values as JSON.
-    """
-    current = t.get(table)
-    key = SCHEMAS[table].fields[0].name
-    fields = [c for c in changes.columns if c != key]
-    renamed = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in fields])
-    joined = current.join(renamed, key, "left")
-    hit = F.col(f"_new_{fields[0]}").isNotNull() if fields else F.lit(False)
-    for c in fields[1:]:
-        hit = hit | F.col(f"_new_{c}").isNotNull()
-    updated = {}
-    for c in fields:
-        new = F.col(f"_new_{c}")
-        value = (F.col(c) + F.coalesce(new, F.lit(0))) if c in add else F.coalesce(new, F.col(c))
-        updated[c] = value.cast(current.schema[c].dataType)
-    new_table = joined.select(*[updated.get(c, F.col(c)).alias(c) for c in current.columns])
-    report = (joined.filter(hit)
-              .select(key, F.to_json(F.struct(*[F.col(c) for c in fields])).alias("old_values"),
-                      F.to_json(F.struct(*[updated[c].alias(c) for c in fields])).alias("new_values")))
-    return Change(report, {table: new_table})
-
-
 # Maintenance jobs driven by parameters
 
 def cancel_stale_orders(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date(), days: int = 60) -> Change:
@@ -437,6 +409,43 @@ SELECT 'payment', count(*) FILTER (WHERE order_id IN (SELECT order_id FROM gone)
 """
 
 
+def archive_closed_orders(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date(), days: int = 365) -> Change:
+    """Move orders that are closed and older than ``days`` to the archive, with their lines and payments.
+
+    Closed are Cancelled orders, and Completed ones that are paid in full. The archived rows are appended to the
+    ``archived_*`` tables of the new version, which publishes them together with the live tables.
+    """
+    amounts = {"sales_order": F.col("total_amount"), "order_detail": F.col("quantity") * F.col("price"), "payment": F.col("amount")}
+    paid = t.payment.groupBy("order_id").agg(F.sum("amount").alias("_paid"))
+    settled = (F.col("order_status") == "Completed") & (F.col("total_amount") <= F.coalesce("_paid", F.lit(0)))
+    old = F.col("order_date") < ntz(as_of - dt.timedelta(days=days))
+    closed = (t.sales_order.filter(old).join(paid, "order_id", "left").filter((F.col("order_status") == "Cancelled") | settled)
+              .select("order_id").distinct().checkpoint())
+    live = {name: t.get(name).join(closed, "order_id", "left_anti").select(*SCHEMAS[name].names) for name in amounts}
+    archived = {name: t.get(name).join(closed, "order_id", "left_semi").select(*SCHEMAS[name].names) for name in amounts}
+
+    def counts(name: str) -> DataFrame:
+        moved, amount = F.col("_gone").isNotNull(), F.coalesce(amounts[name], F.lit(0))
+        rows = t.get(name).join(closed.withColumn("_gone", F.lit(True)), "order_id", "left")
+        return rows.agg(F.count_if(moved).alias("rows_archived"), F.count_if(~moved).alias("rows_kept"),
+                        *[F.coalesce(F.sum(F.when(which, amount)), F.lit(0)).cast("decimal(38,2)").alias(f"amount_{k}")
+                          for k, which in (("archived", moved), ("kept", ~moved))]).select(F.lit(name).alias("table_name"), "*")
+    return Change(functools.reduce(DataFrame.unionByName, map(counts, amounts)), live, {f"archived_{name}": df for name, df in archived.items()})
+
+
+ARCHIVE_CLOSED_ORDERS_SQL = """
+WITH c AS (SELECT order_id FROM sales_order o WHERE order_date < TIMESTAMP '2026-07-01' - INTERVAL 365 DAY AND (order_status = 'Cancelled'
+  OR order_status = 'Completed' AND total_amount <= coalesce((SELECT sum(amount) FROM payment p WHERE p.order_id = o.order_id), 0))),
+r AS (SELECT 'sales_order' AS table_name, order_id, total_amount AS v FROM sales_order
+      UNION ALL SELECT 'order_detail', order_id, quantity * price FROM order_detail UNION ALL SELECT 'payment', order_id, amount FROM payment),
+m AS (SELECT *, order_id IS NOT NULL AND order_id IN (SELECT order_id FROM c) AS gone FROM r)
+SELECT table_name, count(*) FILTER (WHERE gone) AS rows_archived, count(*) FILTER (WHERE NOT gone) AS rows_kept,
+       CAST(coalesce(sum(v) FILTER (WHERE gone), 0) AS DECIMAL(38,2)) AS amount_archived,
+       CAST(coalesce(sum(v) FILTER (WHERE NOT gone), 0) AS DECIMAL(38,2)) AS amount_kept
+FROM m GROUP BY table_name
+"""
+
+
 def delete_last_movement(t: Tables, product_id: int = 1, movement_type: str = "OUT") -> Change:
     """Delete the ledger row with the highest id of one product and exact movement type."""
     m = t.stock_movement

@@ -161,25 +161,51 @@ def csv_line(values: list[str]) -> str:
     return ",".join(field(v) for v in values)
 
 
-def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[str, bool],
-              single_file: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV under ``path``: header line, CRLF line ends, rows in ``order``.
+def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[str, bool], single_file: bool = True) -> None:
+    """Write ``df`` as CSV into the new folder ``path``: header line, CRLF line ends, rows in ``order``.
 
     Each row becomes one text line built by column expressions, so values are
     written exactly as stored (a line break inside a value stays as it is).
-    ``single_file`` gives one part file (one writing task, as a single
-    download file requires).  With ``single_file=False`` the rows are range
-    partitioned by the order and every part is written in parallel; reading
-    the parts in name order gives the header and then the rows in order.
+    All parts are sorted and written in parallel; in the order of their names they hold the header and then the rows.
+    ``single_file`` joins them into one file for download.
     """
     col, ascending = order
     body = df.select(F.lit(1).alias("_part"), F.col(col).alias("_key"),
                      F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
     head = df.sparkSession.createDataFrame([(0, None, csv_line(list(header)))], body.schema)
     key = F.col("_key").asc() if ascending else F.col("_key").desc()
-    lines = head.unionByName(body)
-    lines = lines.repartition(1).sortWithinPartitions("_part", key) if single_file else lines.orderBy("_part", key)
-    lines.select("value").write.mode(mode).option("lineSep", "\r\n").text(path)
+    lines = head.unionByName(body).orderBy("_part", key).select("value")
+    lines.write.option("lineSep", "\r\n").text(f"{path}/_parts" if single_file else path)
+    if single_file:
+        _join_parts(df.sparkSession, f"{path}/_parts", f"{path}/part-all.txt")
+
+
+def _join_parts(spark: SparkSession, parts: str, target: str) -> None:
+    """Turns the files in ``parts``, in the order of their names, into the file ``target`` and removes the folder.
+
+    Where the file system can link files together, no data move. Elsewhere they are copied through a small buffer.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    where = hadoop.fs.Path(parts)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in files.listStatus(where) if f.getPath().getName().startswith("part-") and f.getLen()]
+    first, *rest = sorted(found, key=lambda path: path.getName())
+    if rest and files.getScheme() == "hdfs":
+        linked = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(rest))
+        for k, path in enumerate(rest):
+            linked[k] = path
+        files.concat(first, linked)
+        rest = []
+    if rest:
+        out = files.create(hadoop.fs.Path(target), False)
+        for path in (first, *rest):
+            part = files.open(path)
+            hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            part.close()
+        out.close()
+    else:
+        files.rename(first, hadoop.fs.Path(target))
+    files.delete(where, True)
 
 
 def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True) -> DataFrame:

@@ -1,5 +1,5 @@
 """Further analyses over the operational tables: receivables aging, category sales, dead stock,
-month-end stock value.
+month-end stock value, customer statements, products bought together and profit at purchase cost.
 
 They follow the same plan shapes as the reports: children aggregated per
 key before joins, dimension lookups left to adaptive execution.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_decimal, month_year_text, ntz
@@ -129,8 +129,8 @@ def stock_value_by_month(t: Tables) -> DataFrame:
 
     Replayed backwards from the current stock: the value at the end of month
     m is today's value minus the price-weighted net movements (IN minus OUT,
-    exact types, dated) after m.  Movements are aggregated per (category,
-    month) first, so the running sums run over a few dozen rows per category
+    exact types, dated) after m.  Movements are aggregated per product and month, then per category and
+    month, so the running sums run over a few dozen rows per category
     however hot a product is.
     """
     products = (t.product.join(t.product_category, "category_id")
@@ -138,11 +138,12 @@ def stock_value_by_month(t: Tables) -> DataFrame:
     now = products.groupBy("category_name").agg(F.sum(F.col("price") * F.col("stock_quantity")).alias("_now"))
     kind = F.col("transaction_type")
     signed = F.when(kind == "IN", F.col("quantity")).when(kind == "OUT", -F.col("quantity"))
-    moves = (t.stock_movement.filter(kind.isin("IN", "OUT") & F.col("transaction_date").isNotNull())
-             .join(products.select("product_id", "category_name", "price"), "product_id")
-             .groupBy("category_name", F.year("transaction_date").alias("year"),
-                      F.month("transaction_date").alias("month_num"))
-             .agg(F.sum(signed).cast("bigint").alias("net_units"), F.sum(signed * F.col("price")).alias("_net")))
+    per_product = (t.stock_movement.filter(kind.isin("IN", "OUT") & F.col("transaction_date").isNotNull())
+                   .groupBy("product_id", F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month_num"))
+                   .agg(F.sum(signed).alias("_units")))
+    moves = (per_product.join(products.select("product_id", "category_name", "price"), "product_id")
+             .groupBy("category_name", "year", "month_num")
+             .agg(F.sum("_units").cast("bigint").alias("net_units"), F.sum(F.col("_units") * F.col("price")).alias("_net")))
     ordered = Window.partitionBy("category_name").orderBy("year", "month_num")
     everything = Window.partitionBy("category_name")
     after = F.sum("_net").over(everything) - F.sum("_net").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
@@ -171,3 +172,108 @@ SELECT m.category_name, strftime(make_date(m.year, m.month_num, 1), '%b %Y') AS
          AS closing_value
 FROM m JOIN now ON now.category_name = m.category_name
 """
+
+
+def _month(date: Column) -> Column:
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("undated"))
+
+
+def _through(*keys: str):
+    """The rows of a key up to the present month; those without a date come first."""
+    return Window.partitionBy(*keys).orderBy(F.expr("month != 'undated'"), "month").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def customer_statements(t: Tables) -> DataFrame:
+    """Account of every customer by month: balance before, orders charged, payments received, balance after.
+
+    All orders but Cancelled ones are charged, and payments for them credited, each in the month of its own date.
+    """
+    orders = (t.sales_order.filter(F.col("order_status") != "Cancelled")
+              .join(t.customer_account.select("customer_id"), "customer_id", "left_semi"))
+    charged = orders.select("customer_id", _month(F.col("order_date")).alias("month"), F.coalesce("total_amount", F.lit(0)).alias("charged"),
+                            F.lit(0).alias("paid"))
+    paid = (t.payment.join(orders.select("order_id", "customer_id").distinct(), "order_id")
+            .select("customer_id", _month(F.col("transaction_date")).alias("month"), F.lit(0).alias("charged"), F.col("amount").alias("paid")))
+    months = charged.unionByName(paid).groupBy("customer_id", "month").agg(*[as_decimal(F.sum(c)).alias(c) for c in ("charged", "paid")])
+    closing = as_decimal(F.sum(F.col("charged") - F.col("paid")).over(_through("customer_id")))
+    return (months.withColumn("closing_balance", closing)
+            .select("customer_id", "month", as_decimal(F.col("closing_balance") - F.col("charged") + F.col("paid")).alias("opening_balance"),
+                    "charged", "paid", "closing_balance"))
+
+
+CUSTOMER_STATEMENTS_SQL = """
+WITH o AS (SELECT * FROM sales_order WHERE order_status <> 'Cancelled' AND customer_id IN (SELECT customer_id FROM customer_account)),
+e AS (SELECT customer_id, coalesce(strftime(order_date, '%Y-%m'), 'undated') AS month, coalesce(total_amount, 0) AS charged, 0 AS paid FROM o
+      UNION ALL
+      SELECT o.customer_id, coalesce(strftime(p.transaction_date, '%Y-%m'), 'undated'), 0, p.amount
+      FROM payment p JOIN (SELECT DISTINCT order_id, customer_id FROM o) o ON o.order_id = p.order_id),
+m AS (SELECT customer_id, month, sum(charged) AS charged, sum(paid) AS paid FROM e GROUP BY 1, 2),
+b AS (SELECT *, sum(charged - paid) OVER (PARTITION BY customer_id ORDER BY month <> 'undated', month) AS closing FROM m)
+SELECT customer_id, month, CAST(closing - charged + paid AS DECIMAL(38,2)) AS opening_balance, CAST(charged AS DECIMAL(38,2)) AS charged,
+       CAST(paid AS DECIMAL(38,2)) AS paid, CAST(closing AS DECIMAL(38,2)) AS closing_balance FROM b
+"""
+
+
+def products_bought_together(t: Tables) -> DataFrame:
+    """Pairs of products in the same completed order, and how much more often than by chance (``lift``)."""
+    done = t.sales_order.filter(F.col("order_status") == "Completed").select("order_id")
+    bought = t.order_detail.filter("quantity > 0").join(done, "order_id", "left_semi").select("order_id", "product_id").distinct()
+    orders = bought.groupBy("product_id").agg(F.count("*").alias("n"))
+    used = bought.agg(F.count_distinct("order_id").alias("_orders"))
+    a, b = (bought.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_together").cast("double") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(used)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_detail WHERE quantity > 0
+           AND order_id IN (SELECT order_id FROM sales_order WHERE order_status = 'Completed')),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, i.n AS orders_a, j.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(i.n AS DOUBLE) * j.n) AS lift
+FROM p JOIN n i ON i.product_id = product_a JOIN n j ON j.product_id = product_b
+"""
+
+
+def profit_at_purchase_cost(t: Tables) -> DataFrame:
+    """Monthly profit of each product when the units bought first are sold first.
+
+    Units are numbered per product in the order they were bought and in the order of the months they were sold in. A
+    month costs what the units with its numbers cost, so only months and purchases that overlap are joined.
+    """
+    before = Window.partitionBy("product_id").orderBy("po_id", "unit_cost", "quantity").rowsBetween(Window.unboundedPreceding, -1)
+    bought = (t.purchase_order.filter((F.col("po_status") == "Received") & (F.col("quantity") > 0))
+              .withColumn("_from", F.coalesce(F.sum("quantity").over(before), F.lit(0)))
+              .select(F.col("product_id").alias("_product"), "unit_cost", "_from", (F.col("_from") + F.col("quantity")).alias("_to")))
+    done = t.sales_order.filter(F.col("order_status") == "Completed").select("order_id", _month(F.col("order_date")).alias("month"))
+    sold = (t.order_detail.filter("quantity > 0").join(done, "order_id").groupBy("product_id", "month")
+            .agg(F.sum("quantity").alias("units_sold"), F.sum(F.col("quantity") * F.col("price")).alias("_revenue"))
+            .withColumn("_end", F.sum("units_sold").over(_through("product_id"))).withColumn("_start", F.col("_end") - F.col("units_sold")))
+    common = F.when(F.col("_from").isNotNull(), F.least("_end", "_to") - F.greatest("_start", "_from"))
+    costed = sold.join(bought, (F.col("product_id") == F.col("_product")) & (F.col("_from") < F.col("_end")) & (F.col("_to") > F.col("_start")), "left")
+    cost = as_decimal(F.coalesce("_cost", F.lit(0)))
+    return (costed.groupBy("product_id", "month", "units_sold", "_revenue")
+            .agg(F.coalesce(F.sum(common), F.lit(0)).alias("costed_units"), F.sum(common * F.col("unit_cost")).alias("_cost"))
+            .select("product_id", "month", "units_sold", as_decimal(F.col("_revenue")).alias("revenue"), "costed_units", cost.alias("cost"),
+                    F.when(F.col("costed_units") == F.col("units_sold"), as_decimal(F.col("_revenue") - cost)).alias("profit")))
+
+
+PROFIT_AT_PURCHASE_COST_SQL = """
+WITH b AS (SELECT product_id, unit_cost, sum(quantity) OVER w - quantity AS f, sum(quantity) OVER w AS t FROM purchase_order
+           WHERE po_status = 'Received' AND quantity > 0
+           WINDOW w AS (PARTITION BY product_id ORDER BY po_id, unit_cost, quantity ROWS UNBOUNDED PRECEDING)),
+m AS (SELECT d.product_id, coalesce(strftime(o.order_date, '%Y-%m'), 'undated') AS month, sum(d.quantity) AS units, sum(d.quantity * d.price) AS revenue
+      FROM order_detail d JOIN sales_order o ON o.order_id = d.order_id WHERE o.order_status = 'Completed' AND d.quantity > 0 GROUP BY 1, 2),
+s AS (SELECT *, sum(units) OVER (PARTITION BY product_id ORDER BY month <> 'undated', month) AS e FROM m),
+c AS (SELECT s.product_id, s.month, sum(least(e, t) - greatest(e - units, f)) AS n, sum((least(e, t) - greatest(e - units, f)) * unit_cost) AS cost
+      FROM s JOIN b ON b.product_id = s.product_id AND f < e AND t > e - units GROUP BY 1, 2)
+SELECT s.product_id, s.month, CAST(s.units AS BIGINT) AS units_sold, CAST(s.revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(n, 0) AS BIGINT) AS costed_units, CAST(coalesce(cost, 0) AS DECIMAL(38,2)) AS cost,
+       CASE WHEN n = s.units THEN CAST(s.revenue - cost AS DECIMAL(38,2)) END AS profit
+FROM s LEFT JOIN c ON c.product_id = s.product_id AND c.month = s.month
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import (as_decimal, month_abbrev, month_year_text, ntz,
                                          padded_month_year_text)
+from tradeflow.functions.top_rows import first_joined
 from tradeflow.operators import reports
 from tradeflow.sources.tables import Tables
 
@@ -156,8 +157,8 @@ GROUP BY p.product_id, p.name ORDER BY revenue DESC, p.product_id LIMIT 5
 def kpi_recent_orders(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` newest orders with their customer; a null date sorts as the newest."""
     c = t.customer_account.select("customer_id", F.col("name").alias("customer"))
-    return (t.sales_order.join(c, "customer_id")
-            .orderBy(F.col("order_date").desc_nulls_first(), F.col("order_id").desc()).limit(k)
+    newest = [F.col("order_date").desc_nulls_first(), F.col("order_id").desc()]
+    return (first_joined(t.sales_order, newest, k, c, "customer_id")
             .select("order_id", "customer", "total_amount", "order_status",
                     F.date_format("order_date", "dd MMM yyyy").alias("order_date")))
 

@@ -14,11 +14,14 @@ the same names; the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import (as_decimal, day_text, minute_text, second_text,
                                          stock_band)
+from tradeflow.functions.top_rows import first_joined
 from tradeflow.sources.tables import TABLE_NAMES, Tables
 
 
@@ -189,13 +192,11 @@ JOIN customer_account c ON o.customer_id = c.customer_id
 def stock_movements_recent(t: Tables, limit: int = 100) -> DataFrame:
     """The latest ledger movements (highest id) with product name and current stock.
 
-    ``orderBy().limit()`` plans as TakeOrderedAndProject: each partition keeps
-    its own top rows and only those reach the final merge.
+    Only rows from the top of the ledger are looked up in the product table.
     """
     p = t.product.select("product_id", F.col("name").alias("product_name"),
                          F.col("stock_quantity").alias("current_stock"))
-    return (t.stock_movement.join(p, "product_id")
-            .orderBy(F.col("stock_txn_id").desc()).limit(limit)
+    return (first_joined(t.stock_movement, [F.col("stock_txn_id").desc()], limit, p, "product_id")
             .select("stock_txn_id", "product_name", "transaction_type", "quantity",
                     minute_text(F.col("transaction_date")).alias("transaction_date"), "current_stock"))
 
@@ -423,11 +424,32 @@ STATUS_COLUMNS = {"customer_account": "customer_status", "supplier_firm": "suppl
                   "sales_order": "order_status", "payment": "payment_status", "purchase_order": "po_status"}
 
 
-def entity_by_name(t: Tables, table: str, name: str) -> DataFrame:
-    """Rows of ``table`` whose name is exactly ``name`` (a filter pushed into the scan)."""
-    return t.get(table).filter(F.col(NAME_COLUMNS[table]) == name)
-
+def entity_lookup(t: Tables, names: tuple[str, ...] = ("Walk-in Customer", "Admin Account", "Flux USB-C Cable 1m"),
+                  statuses: tuple[str, ...] = ("Inactive", "Cancelled", "Refunded")) -> DataFrame:
+    """Rows of all tables with a name or status whose name or status is one of those given, exactly as stored.
 
-def entity_by_status(t: Tables, table: str, status: str) -> DataFrame:
-    """Rows of ``table`` whose status column is exactly ``status``."""
-    return t.get(table).filter(F.col(STATUS_COLUMNS[table]) == status)
+    Both filters reach the scans.
+    """
+    def found(table: str) -> DataFrame:
+        rows, text = t.get(table), F.lit(None).cast("string")
+        name = F.col(NAME_COLUMNS[table]) if table in NAME_COLUMNS else None
+        status = F.col(STATUS_COLUMNS[table]) if table in STATUS_COLUMNS else None
+        wanted = [c.isin(*values) for c, values in ((name, names), (status, statuses)) if c is not None]
+        return rows.filter(functools.reduce(Column.__or__, wanted)).select(
+            F.lit(table).alias("table_name"), F.col(rows.columns[0]).alias("id"), (text if name is None else name).alias("name"),
+            (text if status is None else status).alias("status"))
+    return functools.reduce(DataFrame.unionByName, map(found, sorted({*NAME_COLUMNS, *STATUS_COLUMNS})))
+
+
+ENTITY_LOOKUP_SQL = """
+WITH everything AS (
+  SELECT 'customer_account' AS table_name, customer_id AS id, name, customer_status AS status FROM customer_account
+  UNION ALL SELECT 'supplier_firm', supplier_id, name, supplier_status FROM supplier_firm
+  UNION ALL SELECT 'employee', employee_id, name, NULL FROM employee
+  UNION ALL SELECT 'product', product_id, name, NULL FROM product
+  UNION ALL SELECT 'sales_order', order_id, NULL, order_status FROM sales_order
+  UNION ALL SELECT 'purchase_order', po_id, NULL, po_status FROM purchase_order
+  UNION ALL SELECT 'payment', transaction_id, NULL, payment_status FROM payment)
+SELECT * FROM everything WHERE name IN ('Walk-in Customer', 'Admin Account', 'Flux USB-C Cable 1m')
+                            OR status IN ('Inactive', 'Cancelled', 'Refunded')
+"""

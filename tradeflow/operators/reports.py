@@ -269,7 +269,7 @@ LEFT JOIN paid p ON p.order_id = o.order_id
 
 
 def report_filters(t: Tables, customer_id: int = 1, supplier_id: int = 1,
-                   product_names: tuple[str, ...] = ()) -> DataFrame:
+                   product_names: tuple[str, ...] = ("Flux USB-C Cable 1m",)) -> DataFrame:
     """Filtered reads over the older reports, as one labelled list.
 
     ``view`` names the filter: recent completed sales (newest first), low
@@ -294,7 +294,7 @@ def report_filters(t: Tables, customer_id: int = 1, supplier_id: int = 1,
     bands = (inv.filter(F.col("stock_status").isin("Critical", "Low Stock"))
              .select(F.lit("inventory_by_band").alias("view"), F.col("product_id").alias("ref_id"),
                      F.col("stock_status").alias("label"), F.lit(None).cast("timestamp_ntz").alias("at")))
-    named = (t.product.filter(F.col("name").isin(*product_names) if product_names else F.lit(False))
+    named = (t.product.filter(F.col("name").isin(*product_names))
              .select(F.lit("products_by_name").alias("view"), F.col("product_id").alias("ref_id"),
                      F.col("name").alias("label"), F.lit(None).cast("timestamp_ntz").alias("at")))
     return sales.unionByName(low).unionByName(hist).unionByName(sup).unionByName(bands).unionByName(named)

@@ -381,6 +381,37 @@ def post_day(spark: SparkSession, folder: str) -> DataFrame:
     return carry_out(t, orders.post_day(t, deliveries, requests), "post_day")
 
 
+def archive_closed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return carry_out(t, changes.archive_closed_orders(t), "archive_closed_orders")
+
+
+def set_fields_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the field updates in the audit log to the recorded tables."""
+    t = _t(spark, folder)
+    return carry_out(t, master_data.set_fields_by_key(t, master_data.logged_updates(t.audit_log)), "set_fields_by_key")
+
+
+def entity_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.entity_lookup(_t(spark, folder))
+
+
+def product_category_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.product_category_flat(_t(spark, folder))
+
+
+def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_statements(_t(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.products_bought_together(_t(spark, folder))
+
+
+def profit_at_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.profit_at_purchase_cost(_t(spark, folder))
+
+
 def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return carry_out(t, master_data.merge_duplicate_customers(t), "merge_duplicate_customers")

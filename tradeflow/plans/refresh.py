@@ -3,10 +3,8 @@
 Each run writes into its own folder ``<out>/runs/<run_id>/`` and publishes it
 by writing ``_manifest`` last; readers take the newest run that has a
 manifest, so the previous outputs stay readable until the new run is
-complete, and a failed run is simply ignored.  The dashboard figures are
-also kept as a dated snapshot in ``<out>/dashboard/as_of=<date>/``, and the
-reorder advice writes its audit row to ``<out>/audit/reorder/as_of=<date>/``;
-both are replaced (not appended) by a rerun for the same date.
+complete, and a failed run is simply ignored.  The clean audit log with the entry of the
+reorder advice is an output of the run like all others, so a rerun adds no second entry.
 """
 
 from __future__ import annotations
@@ -49,11 +47,9 @@ def daily_refresh(spark: SparkSession, in_folder: str, out_folder: str, as_of: d
         df.write.mode("overwrite").parquet(f"{run}/reports/{name}")
         written = spark.read.parquet(f"{run}/reports/{name}")
         parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows"))
-        if name == "dashboard_kpis":
-            written.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/dashboard/as_of={as_of:%Y-%m-%d}")
         if name == "reorder_suggestions":
-            audit_row = reorder.reorder_audit_row(written, as_of)
-            audit_row.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/audit/reorder/as_of={as_of:%Y-%m-%d}")
+            entry = reorder.reorder_audit_row(written, as_of, audit_log=clean.audit_log)
+            clean.audit_log.unionByName(entry).write.mode("overwrite").parquet(f"{run}/audit_log.parquet")
     for name in exports.EXPORTS:
         build, header, order = exports.EXPORTS[name]
         frame = build(clean)

@@ -4,7 +4,7 @@ A version is a folder with the new tables, the appended rows and a manifest, whi
 
 * ``<name>.parquet``: tables that the change rewrites, and side outputs such as refused rows;
 * ``appended/<name>.parquet``: rows added to a table, as new files beside the old ones;
-* ``manifest.parquet``: the paths that make up each table of the version.
+* ``manifest.parquet``: the paths that make up each table of the version, archived rows included.
 
 Tables that the change does not touch are never copied. A version without a manifest is incomplete and is
 ignored, so either all tables of a change are published or none.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators.changes import Change
-from tradeflow.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
+from tradeflow.sources.tables import ARCHIVED, SCHEMAS, TABLE_NAMES, Tables, table_path
 from tradeflow.streaming.runner import fresh_location
 
 
@@ -30,8 +30,9 @@ def new_versions(t: Tables, change: Change) -> dict[str, DataFrame]:
 
 def commit(t: Tables, change: Change, folder: str) -> Tables:
     """Write the change as a version in the new folder ``folder`` and return its tables."""
-    files = {name: t.files(name) for name in TABLE_NAMES}
-    for name, paths in files.items():
+    files = {**t.sources, **{name: t.files(name) for name in TABLE_NAMES}}
+    for name in TABLE_NAMES:
+        paths = files[name]
         rewritten = change.tables.get(name)
         if rewritten is None and paths is None and name in t.frames:
             rewritten = t.frames[name]
@@ -45,6 +46,8 @@ def commit(t: Tables, change: Change, folder: str) -> Tables:
             files[name] = (*(files[name] or ()), path)
         else:
             rows.write.parquet(table_path(folder, name))
+            if name.startswith(ARCHIVED):
+                files[name] = (*files.get(name, ()), table_path(folder, name))
     manifest = [(name, path) for name, paths in files.items() for path in paths or ()]
     t.spark.createDataFrame(manifest, "table_name string, path string").coalesce(1).write.parquet(table_path(folder, "manifest"))
     return read_version(t.spark, folder)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tradeflow.functions.columns import day_text, minute_text, ntz
+from tradeflow.functions.top_rows import first_joined
 from tradeflow.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -115,8 +116,7 @@ def stock_movements_drift(t: Tables, limit: int = 100) -> DataFrame:
     """The latest ledger rows with product name and stock, from a ledger of any known shape."""
     p = t.product.select("product_id", F.col("name").alias("product_name"),
                          F.col("stock_quantity").alias("current_stock"))
-    return (ledger_as_current(t.stock_movement).join(p, "product_id")
-            .orderBy(F.col("stock_txn_id").desc()).limit(limit)
+    return (first_joined(ledger_as_current(t.stock_movement), [F.col("stock_txn_id").desc()], limit, p, "product_id")
             .select("stock_txn_id", "product_name", "transaction_type", "quantity",
                     minute_text(F.col("transaction_date")).alias("transaction_date"), "current_stock"))
 

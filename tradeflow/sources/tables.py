@@ -51,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+#: Begins the name under which a version keeps the archived rows of a table.
+ARCHIVED = "archived_"
+
 # Declared rules of the operational schema.
 
 # Columns declared NOT NULL, per table.
@@ -225,7 +228,7 @@ class Tables:
             if self.loader is not None:
                 self.frames[name] = self.loader(name)
             elif paths := self.files(name):
-                self.frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+                self.frames[name] = self.spark.read.schema(SCHEMAS[name.removeprefix(ARCHIVED)]).parquet(*paths)
                 self._read.add(name)
             else:
                 raise KeyError(f"table {name} was not given")
