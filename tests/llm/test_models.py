@@ -16,7 +16,7 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_language_labels_switch_within_a_text():
     rows = [("the house and the garden are over there with them " * 4, "en"), ("das haus und der garten sind dort mit ihnen " * 4, "de")] * 30
-    labels, weights, moves = language.train(rows)
+    labels, weights, moves = language.train(language.pa.array([text for text, _ in rows]), [lang for _, lang in rows])
     data, offsets = language.th.texts(language.pa.array(["the house and the garden das haus und der garten"]))
     own, grams, at, _ = language._features(data, offsets)
     scores = language._scores(weights, own, grams, at)[None]
@@ -24,6 +24,16 @@ def test_language_labels_switch_within_a_text():
     assert [labels[k] for k in probable[0].argmax(axis=1)] == ["en"] * 5 + ["de"] * 5
 
 
+def test_rare_languages_and_short_texts_are_learned(spark):
+    """Made-up languages: each has its own letters; one has thousands of rows, the others three, and all texts are short."""
+    def text(k, n):
+        return " ".join("".join(chr(97 + (5 * k + (n * j + i) % 5) % 26) for i in range(4)) for j in range(3 + n % 4))
+    rows = [(text(0, n), "l0") for n in range(3000)] + [(text(k, n), f"l{k}") for k in range(1, 5) for n in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    got = language.identify(docs, docs).filter("lang = lang_pred").groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in got} == {"l0": 3000, "l1": 3, "l2": 3, "l3": 3, "l4": 3}
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     docs = odd_docs.withColumn("score", F.lit("clash"))
     got = language.identify(docs, odd_docs).collect()

@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import text_hashing as th
-from tradeflow.llm.storage import drawn
+from tradeflow.llm.storage import drawn_texts
 
 UNKNOWN = "und"
-#: Bounds of the training sample: documents, and characters of each.
-SAMPLE, SAMPLE_CHARS = 3000, 800
+#: Most documents of each language that the model learns from.
+SAMPLE = 500
 #: Words of a chain. Longer texts are labelled chain by chain.
 CHAIN = 64
+#: Most words of a training run; a training chain is made of two runs.
+HALF = 16
 BUCKETS = 1 << 18
 AFFIXES, NGRAM = (2, 3, 4), 3
 _BETWEEN = np.ones(256, dtype=bool)
@@ -87,33 +89,41 @@ def forward_backward(scores: np.ndarray, used: np.ndarray, moves: np.ndarray) ->
     return both / both.sum(axis=2, keepdims=True), expected
 
 
-def train(rows: list[tuple[str, str]], epochs: int = 2, seed: int = 3) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Labels, feature weights and transition scores from (text in lower case, language) pairs."""
-    labels = sorted({lang for _, lang in rows})
+def train(texts: pa.Array, langs: list[str], epochs: int = 2, seed: int = 3) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Labels, feature weights and transition scores from texts in lower case and their languages.
+
+    Every text is cut into runs of up to HALF words, and every run begins a chain. A language with few runs repeats them, so
+    that it is learned as well as one with many.
+    """
+    labels = sorted(set(langs))
     random = np.random.default_rng(seed)
-    data, offsets = th.texts(pa.array([text for text, _ in rows], pa.large_string()))
+    data, offsets = th.texts(texts)
     own, grams, at, starts = _features(data, offsets)
     ends = np.concatenate((at[1:], [len(grams)]))
-    langs = np.array([labels.index(lang) for _, lang in rows])
+    spoken = np.array([labels.index(lang) for lang in langs])
     weights, moves = np.zeros((BUCKETS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     seen, seen_moves = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
-    half = 16
-    runs = [(k, langs[d]) for d in range(len(rows)) for k in range(starts[d], starts[d + 1] - half + 1, half)]
-    runs = np.array(runs).reshape(-1, 2)
-    for _ in range(epochs if len(runs) > 1 else 0):
-        one = random.permutation(len(runs))
-        two = np.where(random.random(len(runs)) < 0.5, np.minimum(one + 1, len(runs) - 1), random.permutation(len(runs)))
-        for batch in np.array_split(np.arange(len(runs)), max(1, len(runs) // 256)):
-            a, b = runs[one[batch]], runs[two[batch]]
-            words = np.concatenate((a[:, :1] + np.arange(half), b[:, :1] + np.arange(half)), axis=1)
-            truth = np.repeat(np.stack((a[:, 1], b[:, 1]), axis=1), half, axis=1)
-            flat = words.ravel()
+    n_runs = -(-np.diff(starts) // HALF)
+    text = np.repeat(np.arange(len(langs)), n_runs)
+    first = starts[text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs))
+    runs = np.stack((first, np.minimum(HALF, starts[text + 1] - first), spoken[text]), axis=1)
+    of_label = [np.flatnonzero(runs[:, 2] == k) for k in range(len(labels))]
+    for _ in range(epochs if len(runs) else 0):
+        one = random.permutation(np.concatenate([np.resize(random.permutation(x), max(len(x), len(runs) // len(labels))) for x in of_label if len(x)]))
+        two = np.where(random.random(len(one)) < 0.5, np.minimum(one + 1, len(runs) - 1), random.permutation(one))
+        for batch in np.array_split(np.arange(len(one)), max(1, len(one) // 256)):
+            (a, n_a, lang_a), (b, n_b, lang_b) = runs[one[batch]].T[:, :, None], runs[two[batch]].T[:, :, None]
+            place = np.arange(2 * HALF)
+            used, words = place < n_a + n_b, np.where(place < n_a, a + place, b + place - n_a)
+            truth = np.where(place < n_a, lang_a, lang_b)
+            flat = words[used]
             n = ends[flat] - at[flat]
-            first = np.concatenate(([0], np.cumsum(n)[:-1]))
-            its = grams[np.arange(n.sum()) - np.repeat(first - at[flat], n)]
-            scores = _scores(weights, own[flat], its, first).reshape(*words.shape, -1)
-            probable, expected = forward_backward(scores, np.ones(words.shape, bool), moves)
-            error = (np.eye(len(labels))[truth] - probable).reshape(len(flat), -1).astype(np.float32)
+            start = np.concatenate(([0], np.cumsum(n)[:-1]))
+            its = grams[np.arange(n.sum()) - np.repeat(start - at[flat], n)]
+            scores = np.zeros((*words.shape, len(labels)), np.float32)
+            scores[used] = _scores(weights, own[flat], its, start)
+            probable, expected = forward_backward(scores, used, moves)
+            error = (np.eye(len(labels))[truth] - probable)[used].astype(np.float32)
             index = np.concatenate((own[flat].ravel(), its))
             change = np.concatenate((np.repeat(error, own.shape[1], axis=0), np.repeat(error, n, axis=0)))
             cells, inverse = np.unique(index, return_inverse=True)
@@ -121,13 +131,23 @@ def train(rows: list[tuple[str, str]], epochs: int = 2, seed: int = 3) -> tuple[
             seen[cells] += slope ** 2
             weights[cells] += 0.1 * slope / np.sqrt(seen[cells])
             counted = np.zeros_like(moves)
-            np.add.at(counted, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
+            np.add.at(counted, (truth[:, :-1][used[:, 1:]], truth[:, 1:][used[:, 1:]]), 1)
             slope = (counted - expected) / len(batch)
             seen_moves += slope ** 2
             moves = moves + 0.1 * slope / np.sqrt(seen_moves)
     return labels, weights, moves
 
 
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model, from the rows of the sample."""
+    batches = [b for b in batches if b.num_rows]
+    if batches:
+        sample = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("lang", "ascending")])
+        labels, weights, moves = train(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([labels]), pa.array([weights.tobytes()], pa.binary()), pa.array([moves.tobytes()], pa.binary())],
+                                         ["labels", "weights", "moves"])
+
+
 def _label(weights: np.ndarray, moves: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mean label probabilities of each row."""
     own, grams, at, starts = _features(data, offsets)
@@ -147,15 +167,17 @@ def _label(weights: np.ndarray, moves: np.ndarray, data: np.ndarray, offsets: np
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` (mean probability of that language, 0 to 1) to ``docs``.
 
-    Only ``text`` is read. ``labelled`` has text and lang; the model learns from at most SAMPLE of its rows, chosen by
-    a hash of the text, and at most SAMPLE_CHARS characters of each. Texts that are null or without a letter are
-    ``und`` with a score of 0, and so is every text if nothing is labelled.
+    Only ``text`` is read. ``labelled`` has text and lang; the model learns from at most SAMPLE distinct whole texts of each
+    language, chosen by their hashes, in one task. Texts that are null or without a letter are ``und`` with a score of 0, and so is every
+    text if nothing is labelled. Of equally probable languages the first by name counts.
     """
-    sample = drawn(labelled.filter("text is not null and lang is not null").select(
-        F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"), "lang", F.xxhash64("text").alias("draw")), SAMPLE)
-    labels, weights, moves = train([(r.text, r.lang) for r in sample])
-    if not labels:
+    sample = drawn_texts(labelled.filter("text is not null and lang is not null"), "lang", SAMPLE)
+    row = (sample.select(F.lower("text").alias("text"), "lang", "draw").repartition(1)
+           .mapInArrow(_learned, "labels array<string>, weights binary, moves binary").first())
+    if row is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+    labels = row.labels
+    weights, moves = np.frombuffer(row.weights, np.float32).reshape(BUCKETS, -1), np.frombuffer(row.moves).reshape(len(labels), -1)
     model = docs.sparkSession.sparkContext.broadcast((labels, weights, moves))
     kept = [f.name for f in docs.schema.fields if f.name not in ("lang_pred", "score", "_lower")]
     out = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")

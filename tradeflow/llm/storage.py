@@ -22,17 +22,6 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def drawn(rows: DataFrame, n: int) -> list:
-    """At most ``n`` rows on the driver, chosen by their column ``draw`` (a 64-bit hash); the same at every run.
-
-    Most other rows are left out by their hash before the rest is ordered, so little more than ``n`` rows move.
-    """
-    share = 2.0 * n / max(1, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    return rows.orderBy(*(F.col(c) for c in ("draw", *(c for c in rows.columns if c != "draw")))).limit(n).collect()
-
-
 def drawn_texts(rows: DataFrame, label: str, n: int) -> DataFrame:
     """At most ``n`` distinct whole texts of each label, with their hash ``draw``; the same at every run.
 
