@@ -298,3 +298,19 @@ def report_filters(t: Tables, customer_id: int = 1, supplier_id: int = 1,
              .select(F.lit("products_by_name").alias("view"), F.col("product_id").alias("ref_id"),
                      F.col("name").alias("label"), F.lit(None).cast("timestamp_ntz").alias("at")))
     return sales.unionByName(low).unionByName(hist).unionByName(sup).unionByName(bands).unionByName(named)
+
+
+REPORT_FILTERS_SQL = """
+SELECT 'completed_sales' AS view, o.order_id AS ref_id, c.name AS label, o.order_date AS at FROM sales_order o
+JOIN customer_account c ON c.customer_id = o.customer_id JOIN employee e ON e.employee_id = o.employee_id
+LEFT JOIN payment p ON p.order_id = o.order_id WHERE o.order_status = 'Completed'
+UNION ALL SELECT 'low_stock', product_id, p.name, NULL FROM product p JOIN product_category k ON k.category_id = p.category_id WHERE stock_quantity < 20
+UNION ALL SELECT 'customer_history', o.order_id, p.name, o.order_date FROM sales_order o JOIN order_detail d ON d.order_id = o.order_id
+JOIN customer_account c ON c.customer_id = o.customer_id JOIN product p ON p.product_id = d.product_id
+JOIN product_category k ON k.category_id = p.category_id LEFT JOIN payment y ON y.order_id = o.order_id WHERE o.customer_id = 1
+UNION ALL SELECT 'supplier_records', s.supplier_id, p.name, NULL FROM supplier_product s JOIN supplier_firm f ON f.supplier_id = s.supplier_id
+JOIN product p ON p.product_id = s.product_id JOIN product_category k ON k.category_id = p.category_id WHERE s.supplier_id = 1
+UNION ALL SELECT 'inventory_by_band', product_id, CASE WHEN stock_quantity < 10 THEN 'Critical' ELSE 'Low Stock' END, NULL FROM product p
+JOIN product_category k ON k.category_id = p.category_id WHERE stock_quantity < 20 AND stock_quantity <> 0
+UNION ALL SELECT 'products_by_name', product_id, name, NULL FROM product WHERE name = 'Flux USB-C Cable 1m'
+"""
