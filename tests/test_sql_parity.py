@@ -3,6 +3,7 @@
 import pytest
 
 from tradeflow.operators import alerts, exports, insights, kpis, listings, margins, quality, reorder, reports
+from tradeflow.plans import jobs
 from tradeflow.sources.tables import Tables
 from tests.oracle import assert_matches_sql
 
@@ -43,6 +44,7 @@ CASES = {
     "report_customer_history_v1": (reports.report_customer_history_v1, reports.REPORT_CUSTOMER_HISTORY_V1_SQL),
     "report_suppliers": (reports.report_suppliers, reports.REPORT_SUPPLIERS_SQL),
     "report_suppliers_v1": (reports.report_suppliers_v1, reports.REPORT_SUPPLIERS_V1_SQL),
+    "report_filters": (reports.report_filters, reports.REPORT_FILTERS_SQL),
     "report_transactions": (reports.report_transactions, reports.REPORT_TRANSACTIONS_SQL),
     "report_transactions_v1": (reports.report_transactions_v1, reports.REPORT_TRANSACTIONS_V1_SQL),
     "payment_status": (reports.payment_status, reports.PAYMENT_STATUS_SQL),
@@ -92,3 +94,9 @@ def test_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_matches_sql(job(Tables.load(spark, folder)), sql, folder)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_access_matrix_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(jobs.access_matrix(spark, folder), kpis.ACCESS_MATRIX_SQL, folder)

@@ -365,3 +365,8 @@ def access_matrix(grants: DataFrame) -> DataFrame:
     """
     return (grants.groupBy("role", "table_name")
             .agg(F.array_join(F.array_sort(F.collect_set("privilege")), ", ").alias("privileges")))
+
+
+ACCESS_MATRIX_SQL = """
+SELECT role, table_name, string_agg(DISTINCT privilege, ', ' ORDER BY privilege) AS privileges FROM role_grant GROUP BY role, table_name
+"""
