@@ -86,6 +86,16 @@ def test_fk_actions_restrict_cascade_set_null_and_rename(spark):
     assert {r.product_id: r.category_id for r in ch.tables["product"].collect()} == {100: 1, 101: 1002}
 
 
+def test_requested_key_changes(spark):
+    names = ("employee", "customer_account", "supplier_firm", "sales_order", "product")
+    t = Tables.of(spark, product_category=frame(spark, "product_category", [(k, "c") for k in range(1, 6)]), **{n: frame(spark, n, []) for n in names})
+    asked = [(1, 1, None), (2, 1, 50), (3, 2, 60), (4, 3, 60), (5, 4, 5), (6, 5, 70)]
+    df = spark.createDataFrame([(k, "product_category", row, new) for k, row, new in asked], "change_id long, table_name string, row_id long, new_id long")
+    deletes, renames, refused = orders.key_change_sets(t, df)
+    assert [r.key for r in deletes.collect()] == [1] and sorted((r.old_key, r.new_key) for r in renames.collect()) == [(2, 60), (5, 70)]
+    assert {r.change_id: r.reason for r in refused.collect()} == {2: "Row named before", 4: "Id asked for before", 5: "Id is taken"}
+
+
 def test_supplier_receipts_raise_stock_and_log(spark):
     t = Tables.of(spark,
                   product=frame(spark, "product", [(1, "Pad", Decimal("3.00"), 4, 1)]),

@@ -47,3 +47,13 @@ def test_jobs_return_what_they_wrote(spark, small):
     t = Tables.load(spark, small)
     assert rows(jobs.bulk_price_update(spark, small)) == rows(changes.bulk_price_update(t).report)
     assert jobs.reorder_suggestions(spark, small).count() > 0
+
+
+def test_deleting_a_row_rewrites_its_file_only(spark, small, tmp_path):
+    Tables.load(spark, small).stock_movement.repartition(4).write.parquet(str(tmp_path / "in put" / "stock_movement.parquet"))
+    t = Tables(spark, small, sources={"stock_movement": (str(tmp_path / "in put" / "stock_movement.parquet"),)})
+    change = changes.delete_last_movement(t)
+    gone = change.report.collect()
+    after = commit(t, change, str(tmp_path / "next"))
+    assert len(gone) == 1 and len(set(after.stock_movement.inputFiles()) & set(t.stock_movement.inputFiles())) == 3
+    assert rows(after.stock_movement) == rows(t.stock_movement.filter(f"stock_txn_id != {gone[0].stock_txn_id}"))

@@ -6,6 +6,7 @@ pure DataFrame transform.  Each function returns a ``Change``:
 * ``report``: one row per request (accepted or rejected, and why) or per
   affected row, as the caller sees it;
 * ``tables``: the new versions of the tables it rewrites;
+* ``kept``: files of such a table that stay as they are, if only the others are rewritten;
 * ``appended``: rows to append to append-only tables (audit log, stock
   ledger, new purchase orders), with new ids already assigned.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ class Change:
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
+    kept: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
 
 def with_new_ids(rows: DataFrame, id_col: str, existing: DataFrame, order: list[str]) -> DataFrame:
@@ -447,12 +450,21 @@ FROM m GROUP BY table_name
 
 
 def delete_last_movement(t: Tables, product_id: int = 1, movement_type: str = "OUT") -> Change:
-    """Delete the ledger row with the highest id of one product and exact movement type."""
+    """Delete the ledger row with the highest id of one product and exact movement type.
+
+    Only the file that holds the row is rewritten; the new version shares all others with the present one.
+    """
     m = t.stock_movement
-    last = (m.filter((F.col("product_id") == product_id) & (F.col("transaction_type") == movement_type))
-            .agg(F.max("stock_txn_id").alias("stock_txn_id")).filter(F.col("stock_txn_id").isNotNull()))
-    gone = m.join(last, "stock_txn_id", "left_semi")
-    return Change(gone.select(*m.columns), {"stock_movement": m.join(last, "stock_txn_id", "left_anti")})
+    last = m.filter((F.col("product_id") == product_id) & (F.col("transaction_type") == movement_type)).agg(F.max("stock_txn_id")).first()[0]
+    if last is None:
+        return Change(m.limit(0))
+    gone, rest = F.col("stock_txn_id") == last, F.coalesce(F.col("stock_txn_id") != last, F.lit(True))
+    if not t.files("stock_movement"):
+        return Change(m.filter(gone), {"stock_movement": m.filter(rest)})
+    touched = {unquote(r[0]) for r in m.filter(gone).select("_metadata.file_path").distinct().collect()}
+    # The same file may be written file:/a and file:///a.
+    kept = tuple(f for f in map(unquote, m.inputFiles()) if urlsplit(f) not in set(map(urlsplit, touched)))
+    return Change(m.filter(gone), {"stock_movement": t.spark.read.schema(m.schema).parquet(*touched).filter(rest)}, kept={"stock_movement": kept})
 
 
 DELETE_LAST_MOVEMENT_SQL = """

@@ -194,6 +194,26 @@ def post_day(t: Tables, deliveries: DataFrame, requests: DataFrame, at: dt.datet
                    "refused_orders": placed.report.filter("not accepted").select("order_id", "reason")})
 
 
+def key_change_sets(t: Tables, key_changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Deletes, key changes and refused requests from (change_id, table_name, row_id, new_id); no new id means delete.
+
+    The first request for a row counts. A new id is refused if a row has it already or an earlier request asks for it.
+    """
+    parents = sorted({fk.parent for fk in FOREIGN_KEYS})
+    ids = functools.reduce(DataFrame.unionByName, [t.get(name).select(F.lit(name).alias("table_name"), F.col(SCHEMAS[name].names[0]).alias("new_id"))
+                                                   for name in parents]).distinct().withColumn("_taken", F.lit(True))
+    firsts = {f"_first_{c}": key_changes.groupBy("table_name", c).agg(F.min("change_id").alias(f"_first_{c}")) for c in ("row_id", "new_id")}
+    judged = (key_changes.join(firsts["_first_row_id"], ["table_name", "row_id"]).join(firsts["_first_new_id"], ["table_name", "new_id"], "left")
+              .join(ids, ["table_name", "new_id"], "left")
+              .withColumn("reason", F.when(F.col("change_id") != F.col("_first_row_id"), F.lit("Row named before"))
+                          .when(F.col("_taken"), F.lit("Id is taken"))
+                          .when(F.col("change_id") != F.col("_first_new_id"), F.lit("Id asked for before"))).checkpoint())
+    good = judged.filter("reason is null")
+    return (good.filter("new_id is null").select("table_name", F.col("row_id").alias("key")),
+            good.filter("new_id is not null").select("table_name", F.col("row_id").alias("old_key"), F.col("new_id").alias("new_key")),
+            judged.filter("reason is not null").select(*key_changes.columns, "reason"))
+
+
 def fk_actions(t: Tables, deletes: DataFrame, renames: DataFrame) -> Change:
     """Apply the declared reference actions to a delete set and a key-change set.
 

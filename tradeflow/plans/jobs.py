@@ -381,6 +381,15 @@ def post_day(spark: SparkSession, folder: str) -> DataFrame:
     return carry_out(t, orders.post_day(t, deliveries, requests), "post_day")
 
 
+def fk_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletes rows and changes ids as asked for (``key_change``), with all that refers to them."""
+    t = _t(spark, folder)
+    deletes, renames, refused = orders.key_change_sets(t, spark.read.parquet(f"{folder}/key_change.parquet"))
+    change = orders.fk_actions(t, deletes, renames)
+    change.appended["refused_key_changes"] = refused
+    return carry_out(t, change, "fk_actions")
+
+
 def archive_closed_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return carry_out(t, changes.archive_closed_orders(t), "archive_closed_orders")

@@ -22,6 +22,9 @@ from tradeflow.streaming.runner import fresh_location
 def new_versions(t: Tables, change: Change) -> dict[str, DataFrame]:
     """Full new contents of every table the change touches."""
     out: dict[str, DataFrame] = dict(change.tables)
+    for name, paths in change.kept.items():
+        if paths:
+            out[name] = out[name].unionByName(t.spark.read.schema(SCHEMAS[name]).parquet(*paths))
     for name, rows in change.appended.items():
         if name in SCHEMAS:
             out[name] = out.get(name, t.get(name)).unionByName(rows.select(*SCHEMAS[name].names))
@@ -38,7 +41,7 @@ def commit(t: Tables, change: Change, folder: str) -> Tables:
             rewritten = t.frames[name]
         if rewritten is not None:
             rewritten.write.parquet(table_path(folder, name))
-            files[name] = (table_path(folder, name),)
+            files[name] = (*change.kept.get(name, ()), table_path(folder, name))
     for name, rows in change.appended.items():
         if name in SCHEMAS:
             path = table_path(f"{folder}/appended", name)
