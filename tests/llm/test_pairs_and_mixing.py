@@ -64,6 +64,29 @@ def test_reparameterised_questions_are_found_and_accidents_are_not(spark, no_doc
     assert decontamination.contaminated(odd_docs, items.limit(0)).count() == 0
 
 
+def test_values_may_change_their_number_of_words(spark):
+    """Questions made up for the test."""
+    long = ("Tom has 3 boxes of apples in the cellar of his old house. Every box holds 40 apples and weighs 12 kg when it is full. Tom sells "
+            "two boxes to Ann for 5 dollars and takes the rest to the market on Friday. How many apples does he take there")
+    short = "A pump fills the tank in 1 hour and the smaller pump fills it in 5 hours, so how long do both pumps need when they work at once"
+    items = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    other = (long.replace("Tom", "Mary Ann").replace(" Ann for", " Lee Brown for").replace("40", "1,250").replace("3 boxes", "2.5 boxes")
+             .replace("12 kg", "300 pounds").replace("two boxes", "one and a half boxes"))
+    figures = "Ann 5 Tom 6 km 7 hours Lee 8 " * 200
+    docs = spark.createDataFrame([(1, "So. " + other + "? Yes"), (2, short.replace("1 hour", "3 hours").replace("5 hours", "1 hour")),
+                                  (3, figures), (4, short.replace("A pump", "The pump"))], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.reparameterised) for r in decontamination.contaminated(docs, items).collect()}
+    assert got == {(1, 1, True), (2, 2, True), (4, 2, False)}
+
+
+def test_extra_columns_and_a_very_long_text_do_no_harm(spark):
+    items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string").withColumn("doc_id", F.lit("clash"))
+    text = "some other words 1 2 3 " * 40_000
+    docs = spark.createDataFrame([(1, text + QUESTION + " " + text), (2, text), (3, "")], "doc_id long, text string")
+    docs = docs.select("*", *(F.lit("clash").alias(c) for c in ("item_id", "hash", "template", "runs", "shift")))
+    assert [r.doc_id for r in decontamination.contaminated(docs, items).collect()] == [1]
+
+
 def test_mix_meets_its_targets(spark, small, odd_docs, no_docs):
     got = mixing.mix(spark.read.parquet(f"{small}/../sf0.01/documents.parquet")).collect()
     taken, target = defaultdict(int), {}
