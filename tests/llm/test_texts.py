@@ -52,6 +52,29 @@ def test_wording_gives_identifiers_away(spark):
     assert got[90] == "phone:25:35" and got[91] == "" and got[0] == ""
 
 
+def discovered(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.personal_data(docs).select("doc_id", F.transform("found", lambda x: x.value).alias("v")).collect()
+    return {value for row in rows for value in row.v}
+
+
+def test_unknown_values_do_not_speak_against_a_wording_but_others_do(spark):
+    """Numbers made up for the test."""
+    known = [f"call me at +1 202 555 {1000 + k}" for k in range(6)]
+    local = ["call me at 0171-55512", "call me at 0172-55513"]
+    assert discovered(spark, known + local) == {"0171-55512", "0172-55513"}
+    assert not discovered(spark, known + local + [f"call me at 2024-01-{10 + k}" for k in range(6)])
+
+
+def test_found_values_make_further_wordings_known(spark):
+    """A chain of wordings made up for the test: each shares three numbers with the next."""
+    texts = [f"phone number is +1 202 555 {1000 + k}" for k in range(3)] + [f"phone number is 0171-0{k}" for k in range(3)]
+    steps = ["ring her", "text him", "reach them", "dial me", "try us"]
+    for n, words in enumerate(steps):
+        texts += [f"please {words} 017{1 + n}-0{k}" for k in range(3)] + [f"please {words} 017{2 + n}-0{k}" for k in range(3)]
+    assert discovered(spark, texts) == {f"017{n}-0{k}" for n in range(1, 7) for k in range(3)}
+
+
 def test_random_strings_are_secrets_and_words_are_not(spark):
     random = [hashlib.sha512(str(k).encode()).digest().hex().upper()[:64] for k in range(30)]
     docs = spark.createDataFrame([(k, f"see {x} there") for k, x in enumerate(random)]

@@ -2,8 +2,9 @@
 
 Addresses, numbers and cards that pass their checks are the seeds. The two words before them are lexical
 patterns ("account number ..."). Patterns and the values that follow them form a graph: a pattern is
-trusted by the share of its distinct values that are known, a value by the patterns that lead to it. Both are
-scored in turn, and values of trusted patterns become known although no rule describes them.
+trusted by its distinct values of one kind against those known to be something else, such as dates and numbers that
+fail a check. Values of trusted patterns become known although no rule describes them, and may make further patterns
+trusted, until no new value is found.
 """
 
 from __future__ import annotations
@@ -23,10 +24,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Any other token with a digit that could identify somebody.
-IDENTIFIER = r"(?<![\p{L}\p{N}_])[A-Z]{0,4}-?[0-9][0-9A-Za-z/-]{3,30}+(?![\p{L}\p{N}_@])"
-ROUNDS = 3
-#: A pattern needs this many distinct known values, and this share of all its values, to be trusted.
+IDENTIFIER = r"(?<![\p{L}\p{N}_])[A-Z]{0,4}-?[0-9][0-9A-Za-z/-]{3,}+(?![\p{L}\p{N}_@])"
+#: Years and dates are no identifiers.
+DATE = r"^(?:1[89][0-9]{2}|20[0-9]{2}|[0-9]{1,4}[/-][0-9]{1,2}[/-][0-9]{1,4})$"
+#: The kind of values that are known to be no personal data.
+OTHER = "-"
+#: A pattern needs this many distinct known values of a kind, and this share of what it is weighed by, to be trusted.
 SUPPORT, TRUST = 3, 0.8
+#: What an unknown value weighs against a pattern; a value known to be something else weighs 1.
+DOUBT = 0.1
+#: Characters before a value in which its two words must lie.
+CONTEXT = 80
 
 
 def _luhn(digits: Column) -> Column:
@@ -52,33 +60,35 @@ def _settled(span: Column) -> Column:
 
 def _wording(text: Column, span: Column) -> Column:
     """The two words before a span in lower case; null where there are fewer or they hold digits."""
-    before = F.lower(F.substring(text, F.greatest(span.start - 40, F.lit(0)) + 1, F.least(span.start, F.lit(40))))
+    before = F.lower(F.substring(text, F.greatest(span.start - CONTEXT, F.lit(0)) + 1, F.least(span.start, F.lit(CONTEXT))))
     return F.nullif(F.regexp_extract(before, r"(?:^|[^\p{L}\p{N}])(\p{L}+[^\p{L}\p{N}]+\p{L}+)[^\p{L}\p{N}]*$", 1), F.lit(""))
 
 
-def _discovered(mentions: DataFrame, support: int, trust: float, rounds: int) -> DataFrame:
+def _discovered(mentions: DataFrame, support: int, trust: float) -> DataFrame:
     """Kinds of (wording, value) pairs that trusted wordings lead to.
 
-    ``mentions`` has wording, value and kind (null: unknown) for each place in the texts.
+    ``mentions`` has wording, value and kind (null: unknown) for each place in the texts. Each turn adds values to
+    those known and takes none away, so the turns end.
     """
     graph = materialised(mentions.filter("wording is not null").groupBy("wording", "value").agg(F.max("kind").alias("seed")))
-    known = graph.filter("seed is not null").groupBy("value").agg(F.max("seed").alias("kind"))
-    trusted = None
-    for _ in range(rounds):
-        votes = (graph.join(known, "value", "left").groupBy("wording", "kind").agg(F.count("*").alias("n")))
-        per_wording = votes.groupBy("wording").agg(F.sum("n").alias("all"),
-                                                   F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
-        trusted = materialised(per_wording.filter((F.col("top.n") >= support) & (F.col("top.n") >= trust * F.col("all")))
+    known = materialised(graph.filter("seed is not null").groupBy("value").agg(F.max("seed").alias("kind")))
+    while True:
+        votes = (graph.join(known, "value", "left").groupBy("wording", "kind")
+                 .agg((F.count("*") * F.when(F.col("kind").isNull(), DOUBT).otherwise(1.0)).alias("n")))
+        top = F.max(F.when(F.col("kind") != OTHER, F.struct("n", "kind")))
+        trusted = materialised(votes.groupBy("wording").agg(F.sum("n").alias("all"), top.alias("top"))
+                               .filter((F.col("top.n") >= support) & (F.col("top.n") >= trust * F.col("all")))
                                .select("wording", F.col("top.kind").alias("found"), (F.col("top.n") / F.col("all")).alias("trust")))
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
-        led = (graph.filter("seed is null").join(trusted, "wording").groupBy("value", "found").agg((1 - doubt).alias("belief"))
-               .filter(F.col("belief") >= trust).groupBy("value").agg(F.max_by("found", "belief").alias("kind")))
-        known = materialised(graph.filter("seed is not null").groupBy("value").agg(F.max("seed").alias("kind")).unionByName(led)
-                             .groupBy("value").agg(F.max("kind").alias("kind")))
-    return graph.filter("seed is null").join(trusted, "wording").select("wording", "value", "found")
+        led = graph.filter("seed is null").join(trusted, "wording")
+        belief = F.sum(-F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))).alias("belief")
+        new = materialised(led.join(known, "value", "left_anti").groupBy("value", "found").agg(belief)
+                           .groupBy("value").agg(F.max(F.struct("belief", "found")).alias("best")).select("value", "best.found"))
+        if new.isEmpty():
+            return led.join(known.filter(F.col("kind") != OTHER), "value").select("wording", "value", F.col("kind").alias("found"))
+        known = materialised(known.unionByName(new.withColumnRenamed("found", "kind")))
 
 
-def personal_data(docs: DataFrame, support: int = SUPPORT, trust: float = TRUST, rounds: int = ROUNDS) -> DataFrame:
+def personal_data(docs: DataFrame, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
     """Spans of personal data in ``docs`` (doc_id, text; other columns are ignored).
 
     Returns one row per row: doc_id, ``base`` (spans of checked patterns) and ``found`` (spans that their
@@ -96,13 +106,15 @@ def personal_data(docs: DataFrame, support: int = SUPPORT, trust: float = TRUST,
                                               lambda x: ~spans.overlaps(x, "settled"))))
 
     def mention(span: Column) -> Column:
+        kind = (F.when(span.kind == "", F.when(span.value.rlike(DATE), OTHER))
+                .when(F.array_contains("base", span), span.kind).otherwise(OTHER))
         return F.struct(span.start.alias("start"), span.end.alias("end"), span.value.alias("value"),
-                        F.nullif(span.kind, F.lit("")).alias("kind"), _wording(text, span).alias("wording"))
+                        kind.alias("kind"), _wording(text, span).alias("wording"))
     scanned = materialised(scanned.select("doc_id", "row", "base",
-                                          F.transform(F.concat("base", "others"), mention).alias("mentions")))
+                                          F.transform(F.concat("settled", "others"), mention).alias("mentions")))
     mentions = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*").distinct()
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("found")).cast("int") - 1
-    more = (mentions.filter("kind is null").join(_discovered(mentions, support, trust, rounds), ["wording", "value"])
+    more = (mentions.filter("kind is null").join(_discovered(mentions, support, trust), ["wording", "value"])
             .groupBy("row").agg(F.collect_list(F.struct("start", order.alias("order"), "end", F.col("found").alias("kind"), "value"))
                                 .alias("found")))
     return scanned.join(more, "row", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
