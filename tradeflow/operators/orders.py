@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import ntz
@@ -223,66 +223,50 @@ def fk_actions(t: Tables, deletes: DataFrame, renames: DataFrame) -> Change:
     reference.  ``renames``: (table_name, old_key, new_key); the parent key
     changes and every child reference follows (ON UPDATE CASCADE).
     The report has one row per (table_name, action) with the rows affected.
-    """
-    new: dict[str, DataFrame] = {}
-    counts: list[DataFrame] = []
-
-    def current(name: str) -> DataFrame:
-        return new.get(name, t.get(name))
 
-    def count(df: DataFrame, table: str, action: str) -> None:
-        counts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(table).alias("table_name"), F.lit(action).alias("action"), "rows"))
+    Every row carries what was done to it, so one pass over the key columns of a table counts all of its actions.
+    """
+    marked: dict[str, DataFrame] = {}
+    actions: dict[str, set[str]] = {}
+    refused: list[DataFrame] = []
+
+    def mark(name: str, column: str, hits: DataFrame, action: str, value: Column | None = None) -> None:
+        """Note ``action`` at rows whose ``column`` is in ``hits`` and put ``value`` there; without a value they go."""
+        rows = marked.get(name, t.get(name).withColumns({"_gone": F.lit(False), "_done": F.expr("cast(array() as array<string>)")}))
+        hit = F.col("_hit").isNotNull() & ~F.col("_gone")
+        changed = {"_done": F.when(hit, F.array_append("_done", F.lit(action))).otherwise(F.col("_done"))}
+        changed |= {"_gone": F.col("_gone") | hit} if value is None else {column: F.when(hit, value).otherwise(F.col(column))}
+        marked[name] = rows.join(hits.withColumn("_hit", F.lit(True)), column, "left").withColumns(changed).select(*rows.columns)
+        actions.setdefault(name, set()).add(action)
 
     key_of = {name: SCHEMAS[name].fields[0].name for name in TABLE_NAMES}
     parents = sorted({fk.parent for fk in FOREIGN_KEYS})
     for parent in parents:
         pk = key_of[parent]
         asked = deletes.filter(F.col("table_name") == parent).select(F.col("key").alias(pk)).distinct()
-        blocked = None
+        allowed = asked
         for fk in FOREIGN_KEYS:
             if fk.parent == parent and fk.on_delete == "restrict":
-                refs = t.get(fk.child).select(F.col(fk.column).alias(pk))
-                hit = asked.join(refs, pk, "left_semi")
-                blocked = hit if blocked is None else blocked.unionByName(hit)
-        allowed = asked if blocked is None else asked.join(blocked, pk, "left_anti")
-        count(asked.join(allowed, pk, "left_anti"), parent, "delete_refused")
-        gone = current(parent).join(allowed, pk, "left_semi")
-        count(gone, parent, "deleted")
-        new[parent] = current(parent).join(allowed, pk, "left_anti")
+                allowed = allowed.join(t.get(fk.child).select(F.col(fk.column).alias(pk)), pk, "left_anti")
+        allowed = allowed.checkpoint()
+        refused.append(asked.join(allowed, pk, "left_anti").agg(F.count("*").alias("rows"))
+                       .select(F.lit(parent).alias("table_name"), F.lit("delete_refused").alias("action"), "rows"))
+        mark(parent, pk, allowed, "deleted")
         for fk in FOREIGN_KEYS:
-            if fk.parent != parent or fk.on_delete == "restrict":
-                continue
-            child = current(fk.child)
-            ref = allowed.select(F.col(pk).alias(fk.column))
-            if fk.on_delete == "cascade":
-                count(child.join(ref, fk.column, "left_semi"), fk.child, "cascade_deleted")
-                new[fk.child] = child.join(ref, fk.column, "left_anti")
-            else:
-                hit = ref.withColumn("_hit", F.lit(True))
-                marked = child.join(hit, fk.column, "left")
-                count(marked.filter(F.col("_hit")), fk.child, "set_null")
-                new[fk.child] = (marked.withColumn(fk.column, F.when(F.col("_hit"), F.lit(None).cast("bigint"))
-                                                   .otherwise(F.col(fk.column)))
-                                 .select(*child.columns))
+            if fk.parent == parent and fk.on_delete != "restrict":
+                cascade = fk.on_delete == "cascade"
+                mark(fk.child, fk.column, allowed.withColumnRenamed(pk, fk.column), "cascade_deleted" if cascade else "set_null",
+                     None if cascade else F.lit(None).cast("bigint"))
     for parent in parents:
-        pk = key_of[parent]
-        remap = (renames.filter(F.col("table_name") == parent)
-                 .select(F.col("old_key").alias(pk), F.col("new_key").alias("_new")))
-        parent_df = current(parent)
-        count(parent_df.join(remap, pk, "left_semi"), parent, "key_updated")
-        new[parent] = (parent_df.join(remap, pk, "left").withColumn(pk, F.coalesce("_new", pk))
-                       .select(*parent_df.columns))
+        remap = renames.filter(F.col("table_name") == parent).select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new"))
+        mark(parent, key_of[parent], remap.withColumnRenamed("_old", key_of[parent]), "key_updated", F.col("_new"))
         for fk in FOREIGN_KEYS:
-            if fk.parent != parent:
-                continue
-            child = current(fk.child)
-            m = remap.withColumnRenamed(pk, fk.column)
-            count(child.join(m, fk.column, "left_semi"), fk.child, "reference_updated")
-            new[fk.child] = (child.join(m, fk.column, "left").withColumn(fk.column, F.coalesce("_new", fk.column))
-                             .select(*child.columns))
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    report = report.groupBy("table_name", "action").agg(F.sum("rows").alias("rows"))
-    return Change(report, new)
+            if fk.parent == parent:
+                mark(fk.child, fk.column, remap.withColumnRenamed("_old", fk.column), "reference_updated", F.col("_new"))
+
+    def counted(name: str) -> DataFrame:
+        times = [F.struct(F.lit(action).alias("action"), F.coalesce(F.sum(F.size("_done") - F.size(F.array_remove("_done", action))), F.lit(0))
+                          .cast("bigint").alias("rows")) for action in sorted(actions[name])]
+        return marked[name].agg(F.array(*times).alias("all")).select(F.lit(name).alias("table_name"), F.inline("all"))
+    report = functools.reduce(DataFrame.unionByName, [*refused, *map(counted, marked)])
+    return Change(report, {name: rows.filter("not _gone").drop("_gone", "_done") for name, rows in marked.items()})
