@@ -99,3 +99,11 @@ def test_a_day_of_the_tables_keeps_its_books(spark, request, which):
     assert len(report) == 6 and all(r.rows_after == r.rows_before + r.rows_added for r in report.values())
     assert all(report[name].rows_before == n for name, n in given.items())
     assert report["sales_order"].rows_added == report["payment"].rows_added > 0 and report["product"].rows_changed > 0
+
+
+def test_many_rounds_settle_a_long_chain(spark):
+    """Each order wants the last unit of two products that its neighbours want too, so its fate hangs on all before it."""
+    chain = [(r, p, 1) for r in range(28) for p in (r, r + 1)]
+    got = fitting_requests(spark.createDataFrame(chain, "request long, product_id long, quantity int"),
+                           spark.createDataFrame([(p, 1) for p in range(29)], "product_id long, stock int"), 0)
+    assert sorted(r.request for r in got.collect()) == list(range(0, 28, 2))

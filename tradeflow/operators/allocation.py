@@ -6,7 +6,8 @@ request surely fits if stock would last even if all undecided ones before it got
 alone leave too little. Each round settles at least every request whose earlier rivals are settled. A small remainder is replayed in order.
 
 Running sums are built from the parts of one sorted copy, so a product that most requests ask for is spread over
-many tasks.
+many tasks. What a round leaves is written and read back: Spark then knows its size, whereas its estimate for a checkpoint
+multiplies at every join, until after some twenty rounds the number itself no longer fits in memory.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.session import shared_folder
+from tradeflow.streaming.runner import fresh_location
 
 #: Undecided rows that one task replays in order; more are settled in rounds first.
 REPLAYED = 200_000
@@ -54,25 +55,31 @@ def fitting_requests(demand: DataFrame, stock: DataFrame, replayed: int = REPLAY
     ``demand`` has one row per request and product: request, product_id and quantity, above 0. ``stock`` has one row per
     product: product_id and stock. A request for a product without stock row fails.
     """
-    shared_folder(demand.sparkSession)
+    spark = demand.sparkSession
+    folder = fresh_location(spark, "allocation")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
     unknown = demand.join(stock, "product_id", "left_anti").select("request")
     place = F.monotonically_increasing_id()
-    rows = (demand.select("request", "product_id", F.col("quantity").cast("long").alias("quantity")).join(unknown, "request", "left_anti")
-            .orderBy("product_id", "request").withColumn("place", place).withColumn("part", F.shiftright("place", 33))
-            .withColumn("accepted", F.lit(False)).checkpoint())
-    stock = stock.select("product_id", F.col("stock").cast("long").alias("stock"))
-    found, left = [rows.select("request").limit(0)], rows.count()
+    rows = stored(demand.select("request", "product_id", F.col("quantity").cast("long").alias("quantity")).join(unknown, "request", "left_anti")
+                  .orderBy("product_id", "request").withColumn("place", place).withColumn("part", F.shiftright("place", 33))
+                  .withColumn("accepted", F.lit(False)), "rows")
+    stock = stored(stock.select("product_id", F.col("stock").cast("long").alias("stock")).join(rows, "product_id", "left_semi"), "stock")
+    found, left, turn = [rows.select("request").limit(0)], rows.count(), 0
     while left > replayed:
+        turn += 1
         summed = _summed(rows, stock)
         needed = F.col("quantity")
-        verdicts = (summed.filter("not accepted").groupBy("request")
-                    .agg(F.every(F.col("most") + needed <= F.col("stock")).alias("_fits"),
-                         F.some(F.col("least") + needed > F.col("stock")).alias("_fails")).filter("_fits or _fails").checkpoint())
+        verdicts = stored(summed.filter("not accepted").groupBy("request")
+                          .agg(F.every(F.col("most") + needed <= F.col("stock")).alias("_fits"),
+                               F.some(F.col("least") + needed > F.col("stock")).alias("_fails")).filter("_fits or _fails"), f"verdicts-{turn}")
         found.append(verdicts.filter("_fits").select("request"))
         rows = (rows.join(verdicts, "request", "left").filter("_fails is null or not _fails")
                 .withColumn("accepted", F.col("accepted") | F.coalesce("_fits", F.lit(False))).drop("_fits", "_fails"))
         contested = rows.filter("not accepted").select("product_id").distinct()
-        rows = rows.join(contested, "product_id", "left_semi").checkpoint()
+        rows = stored(rows.join(contested, "product_id", "left_semi"), f"rows-{turn}")
         left = rows.filter("not accepted").count()
     if left:
         last = _summed(rows, stock).filter("not accepted").select("request", "product_id", "quantity", "stock", "least")
