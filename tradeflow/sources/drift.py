@@ -10,6 +10,7 @@ the columns so that a second run changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,14 @@ def to_current_shape(older: DataFrame, name: str) -> DataFrame:
 
 def column_contents(name: str, table: DataFrame) -> DataFrame:
     """Per column of a table: its rows, those with a value, and the number of different values."""
-    found = table.agg(F.count("*").alias("n"), *(F.count(c).alias(f"filled_{c}") for c in table.columns),
-                      *(F.countDistinct(c).alias(f"distinct_{c}") for c in table.columns))
-    rows = F.array(*(F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("n").alias("row_count"),
-                              F.col(f"filled_{c}").alias("filled"), F.col(f"distinct_{c}").alias("distinct_values"))
-                     for c in table.columns))
-    return found.select(F.inline(rows))
+    def contents(c: str) -> DataFrame:
+        values = table.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n"))
+        filled = F.when(F.col("value").isNotNull(), F.col("n"))
+        return values.agg(*(F.coalesce(x, F.lit(0)).alias(k) for k, x in (("row_count", F.sum("n")), ("filled", F.sum(filled)),
+                                                                          ("distinct_values", F.count("value")))))
+    # One column at a time: counting the different values of all at once would hold every row once per column.
+    return functools.reduce(DataFrame.unionByName, (contents(c).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+                                                    for c in table.columns))
 
 
 def payment_status_or_paid(payment: DataFrame):
