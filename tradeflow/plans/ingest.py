@@ -2,9 +2,9 @@
 
 A row is quarantined when it breaks a declared rule (the rules of
 ``check_violations``) or holds a reference to a missing parent (the rules
-of ``fk_violations``).  Clean rows are written once each (exact copies are
-dropped with a distributed ``distinct``, which combines copies map-side
-even when one row is repeated millions of times).
+of ``fk_violations``).  Clean rows are written once each: exact copies are
+dropped with a distributed ``distinct`` over partitions of bounded size, so
+the memory of a task does not grow with the table.
 
 Reference checks work on the distinct missing values only: the child column
 is aggregated per value, anti-joined to the parent keys, and the (usually
@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.dealing import dealt
 from tradeflow.operators.quality import table_rules
 from tradeflow.plans.runs import publish, run_folder
 from tradeflow.sources.tables import (ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, NUMERIC_CHECKS, SCHEMAS,
@@ -84,7 +85,7 @@ def split(t: Tables, name: str) -> tuple[DataFrame, DataFrame]:
     """(clean rows written once, quarantined rows with their rule names)."""
     m = marked(t, name)
     cols = [f.name for f in SCHEMAS[name].fields]
-    clean = m.filter(F.size("broken_rules") == 0).select(*cols).distinct()
+    clean = dealt(m.filter(F.size("broken_rules") == 0).select(*cols), cols, t.get(name).count()).distinct()
     quarantined = m.filter(F.size("broken_rules") > 0)
     return clean, quarantined
 
