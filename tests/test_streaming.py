@@ -81,6 +81,16 @@ def test_fold_equals_plain_replay(moves, stock):
     assert got == expected
 
 
+def test_movements_of_a_popular_product_are_packed_in_order(spark):
+    """One task decides on all withdrawals of a product; it must not have to sort each of them."""
+    rows = [(i, 1 + (i % 10 == 0), ("IN", "OUT", "RETURN", None)[i % 4], i % 7 or None) for i in range(30_000, 0, -1)]
+    ledger = spark.createDataFrame(rows, "stock_txn_id long, product_id long, transaction_type string, quantity int")
+    runs = sorted(jobs.movement_runs(ledger).collect(), key=lambda r: (r.product_id, r.first, r.last))
+    assert len(runs) < 10
+    got = [(i, r.product_id, kind, q) for r in runs for i, kind, q in zip(r.stock_txn_id, r.kind, r.quantity, strict=True)]
+    assert got == [(i, p, {"IN": 1, "OUT": 2}.get(kind, 0), q) for i, p, kind, q in sorted(rows, key=lambda x: (x[1], x[0]))]
+
+
 def test_admission_rule_on_made_up_rows():
     rows = pd.DataFrame({"stock_txn_id": [3, 1, 2, 4, 5], "transaction_type": ["OUT", "OUT", "IN", "out", "OUT"],
                          "quantity": [8, 5, 2, 1, 3]})

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.admission import ADMITTED, LEVEL, OPENING, REFUSED, fold, insufficient_message
+from tradeflow.functions.dealing import ROWS_PER_TASK
 from tradeflow.sources.tables import SCHEMAS, read_table
 from tradeflow.streaming.keyed import KeyedTable
 from tradeflow.streaming.runner import fresh_location, run_to_end, table_stream
@@ -111,10 +114,50 @@ def stream_order_totals(spark: SparkSession, folder: str, max_files: int | None
 ADMISSION_SCHEMA = _schema(product_id=LONG, opening_stock=INT, admitted_out=LONG, rejected_out=LONG, closing_stock=LONG)
 REJECTED_SCHEMA = _schema(stock_txn_id=LONG, product_id=LONG, message=TEXT)
 _DECIDED = T.StructType([*ADMISSION_SCHEMA.fields, *_schema(stock_txn_id=LONG, message=TEXT).fields])
+_RUNS = _schema(product_id=LONG, first=LONG, last=LONG, stock_txn_id=T.ArrayType(LONG), kind=T.ArrayType(T.ByteType()), quantity=T.ArrayType(INT))
+
+#: Movement types that change a level, by their number in a run; others have number 0.
+_KINDS = ("", "IN", "OUT")
+#: Runs that are unpacked at once.
+_UNPACKED = 50
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of rows of the same product, which come in the order of product and arrival."""
+    for rows in batches:
+        if rows.num_rows:
+            ends = np.append(np.flatnonzero(np.diff(rows["product_id"].to_numpy())) + 1, rows.num_rows)
+            starts = np.append(0, ends[:-1])
+            lists = [pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), rows[c]) for c in ("stock_txn_id", "kind", "quantity")]
+            edges = [rows["product_id"].take(pa.array(starts)), *[rows["stock_txn_id"].take(pa.array(i)) for i in (starts, ends - 1)]]
+            yield pa.RecordBatch.from_arrays([*edges, *lists], _RUNS.names)
+
+
+def movement_runs(ledger: DataFrame) -> DataFrame:
+    """The ledger as runs of movements that follow each other in a product, to be sorted by product_id, first and last.
+
+    Sorting the rows themselves is dealt by product and arrival, so a popular product is spread over many tasks. The task that decides
+    on all of its withdrawals then sorts a few runs instead of many rows.
+    """
+    kind = F.coalesce(F.array_position(F.lit(list(_KINDS[1:])), F.col("transaction_type")), F.lit(0)).cast("byte")
+    rows = ledger.filter("product_id is not null").select("product_id", "stock_txn_id", kind.alias("kind"), "quantity")
+    return (rows.repartitionByRange(ledger.count() // ROWS_PER_TASK + 1, "product_id", "stock_txn_id")
+            .sortWithinPartitions("product_id", "stock_txn_id").mapInArrow(_pack, _RUNS))
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of the runs, a few runs at a time."""
+    for runs in batches:
+        for start in range(0, len(runs), _UNPACKED):
+            part = runs.iloc[start:start + _UNPACKED]
+            rows = {c: np.concatenate(part[c].tolist()) for c in ("stock_txn_id", "kind", "quantity")}
+            of = np.repeat(np.arange(len(part)), part["stock_txn_id"].map(len))
+            yield part[["product_id", "opening_stock"]].iloc[of].reset_index(drop=True).assign(
+                stock_txn_id=rows["stock_txn_id"], transaction_type=np.array(_KINDS, dtype=object)[rows["kind"]], quantity=rows["quantity"])
 
 
 def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Refused withdrawals and one result per product, from rows in the order of product and arrival.
+    """Refused withdrawals and one result per product, from runs in the order of product and arrival.
 
     Only the level of the product at hand is kept, so a product with any number of rows takes no more memory.
     """
@@ -124,9 +167,7 @@ def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         empty = pd.Series([None] * len(entries), dtype=object)
         return pd.DataFrame({"product_id": pd.Series(list(entries), dtype="int64"), **numbers, "stock_txn_id": empty.astype("Int64"), "message": empty})
     book: dict = {}
-    for rows in batches:
-        if not len(rows):
-            continue
+    for rows in _unpack(batches):
         rows, touched = fold(book, rows)
         refused = rows[(rows["transaction_type"] == "OUT") & ~rows["admitted"]]
         texts = [insufficient_message(*x) for x in zip(refused["product_id"], refused["available"], refused["quantity"], strict=True)]
@@ -153,10 +194,9 @@ def start_stock_admission(ledger: DataFrame, products: DataFrame, checkpoint: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         level = table.current(batch.sparkSession).select("product_id", F.col("closing_stock").alias("_level"))
-        rows = (batch.filter("product_id is not null").select("stock_txn_id", "product_id", "transaction_type", "quantity")
-                .join(opening.join(level, "product_id", "left"), "product_id", "left")
-                .select("stock_txn_id", "product_id", "transaction_type", "quantity", F.coalesce("_level", "_stock").alias("opening_stock")))
-        decided = (rows.repartition("product_id").sortWithinPartitions("product_id", "stock_txn_id")
+        runs = (movement_runs(batch).join(opening.join(level, "product_id", "left"), "product_id", "left")
+                .select(*_RUNS.names, F.coalesce("_level", "_stock").alias("opening_stock")))
+        decided = (runs.repartition("product_id").sortWithinPartitions("product_id", "first", "last")
                    .mapInPandas(_decide, _DECIDED).checkpoint())
         results = decided.filter("stock_txn_id is null").select(*ADMISSION_SCHEMA.names, F.lit(batch_id).cast("long").alias("turn"))
         table.add(results, batch_id, rejected=decided.filter("stock_txn_id is not null").select(*REJECTED_SCHEMA.names))
