@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from tradeflow.functions.dealing import ROWS_PER_TASK, dealt
+from tradeflow.operators import insights
+from tradeflow.sources.tables import Tables
 
 
 def test_partitions_grow_with_the_rows_and_keep_keys_together(spark):
@@ -11,3 +13,13 @@ def test_partitions_grow_with_the_rows_and_keep_keys_together(spark):
     assert spread.select("part").distinct().count() == 5
     assert spread.groupBy("key").agg(F.count_distinct("part").alias("n")).filter("n > 1").count() == 0
     assert dealt(rows, ["key"], 1000).select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(insights, "dealt", lambda df, keys, rows: calls.append((keys, rows)) or dealt(df, keys, rows))
+    t = Tables.of(spark, sales_order=spark.sql("select 1L as order_id, 'Completed' as order_status"),
+                  order_detail=spark.sql("select 1L as order_id, id as product_id, 1 as quantity from range(20)"))
+    pairs = insights.products_bought_together(t)
+    assert pairs.count() == 190 and pairs.filter("orders_together = 1 and lift = 1").count() == 190
+    assert (["product_a", "product_b"], 190) in calls

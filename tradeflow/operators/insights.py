@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_decimal, month_year_text, ntz
+from tradeflow.functions.dealing import dealt
+from tradeflow.session import shared_folder
 from tradeflow.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -215,17 +217,24 @@ SELECT customer_id, month, CAST(closing - charged + paid AS DECIMAL(38,2)) AS op
 
 
 def products_bought_together(t: Tables) -> DataFrame:
-    """Pairs of products in the same completed order, and how much more often than by chance (``lift``)."""
+    """Pairs of products in the same completed order, and how much more often than by chance (``lift``).
+
+    Lines and pairs are dealt to as many tasks as their number needs, so the memory of a task does not grow with the tables.
+    """
+    shared_folder(t.spark)
     done = t.sales_order.filter(F.col("order_status") == "Completed").select("order_id")
-    bought = t.order_detail.filter("quantity > 0").join(done, "order_id", "left_semi").select("order_id", "product_id").distinct()
+    lines = t.order_detail.filter("quantity > 0").select("order_id", "product_id")
+    bought = dealt(lines, ["order_id"], lines.count()).join(done, "order_id", "left_semi").distinct().checkpoint()
     orders = bought.groupBy("product_id").agg(F.count("*").alias("n"))
-    used = bought.agg(F.count_distinct("order_id").alias("_orders"))
+    sizes = bought.groupBy("order_id").agg(F.count("*").alias("n"))
+    used = sizes.agg(F.count("*").alias("_orders"), F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).alias("_pairs")).first()
     a, b = (bought.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
-    pairs = a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    pairs = (dealt(a.join(b, "order_id").filter("product_a < product_b").select("product_a", "product_b"), ["product_a", "product_b"], used._pairs)
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
     for side in "ab":
         pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), f"product_{side}")
-    lift = F.col("orders_together").cast("double") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.crossJoin(F.broadcast(used)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    lift = F.col("orders_together").cast("double") * F.lit(used._orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
