@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from tradeflow.functions import dealing
 from tradeflow.functions.dealing import ROWS_PER_TASK, dealt
 from tradeflow.operators import insights
-from tradeflow.sources.tables import Tables
+from tradeflow.plans import ingest
+from tradeflow.sources.tables import FOREIGN_KEYS, Tables
 
 
 def test_partitions_grow_with_the_rows_and_keep_keys_together(spark):
@@ -23,3 +25,12 @@ def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
     pairs = insights.products_bought_together(t)
     assert pairs.count() == 190 and pairs.filter("orders_together = 1 and lift = 1").count() == 190
     assert (["product_a", "product_b"], 190) in calls
+
+
+def test_references_to_a_large_table_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 50)
+    fk = next(fk for fk in FOREIGN_KEYS if (fk.child, fk.parent) == ("order_detail", "sales_order"))
+    t = Tables.of(spark, sales_order=spark.range(0, 1000, 2).toDF("order_id"), order_detail=spark.range(1000).toDF("order_id"))
+    missing = ingest.missing_values(t, fk).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r.order_id for r in missing) == list(range(1, 1000, 2))
+    assert len({r.part for r in missing}) > 20

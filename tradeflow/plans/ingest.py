@@ -17,11 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions import dealing
 from tradeflow.functions.dealing import dealt
 from tradeflow.operators.quality import table_rules
 from tradeflow.plans.runs import publish, run_folder
 from tradeflow.sources.tables import (ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, NUMERIC_CHECKS, SCHEMAS,
-                                      TABLE_NAMES, Tables, table_path)
+                                      TABLE_NAMES, ForeignKey, Tables, table_path)
 
 
 # The time column of each fact table that jobs filter on; clean files are sorted by it.
@@ -55,10 +56,17 @@ def check_schemas(spark: SparkSession, folder: str) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def _missing_values(t: Tables, fk) -> DataFrame:
-    values = t.get(fk.child).filter(F.col(fk.column).isNotNull()).select(fk.column).distinct()
+def missing_values(t: Tables, fk: ForeignKey) -> DataFrame:
+    """Values of a reference that no parent has.
+
+    References to a large table have many different values, so they are dealt to as many tasks as their number needs.
+    """
+    values = t.get(fk.child).filter(F.col(fk.column).isNotNull()).select(fk.column)
     parents = t.get(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
-    return values.join(parents, fk.column, "left_anti")
+    if parents.count() > dealing.ROWS_PER_TASK:
+        rows = t.get(fk.child).count() + parents.count()
+        values, parents = (dealt(df, [fk.column], rows) for df in (values, parents))
+    return values.distinct().join(parents, fk.column, "left_anti")
 
 
 def marked(t: Tables, name: str) -> DataFrame:
@@ -71,7 +79,7 @@ def marked(t: Tables, name: str) -> DataFrame:
     conds = [(f"{col}:{rule}", cond) for col, rule, cond in table_rules(name)]
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == name):
         flag = f"_orphan{i}"
-        df = df.join(_missing_values(t, fk).withColumn(flag, F.lit(True)), fk.column, "left")
+        df = df.join(missing_values(t, fk).withColumn(flag, F.lit(True)), fk.column, "left")
         conds.append((f"{fk.column}:fk", F.coalesce(F.col(flag), F.lit(False))))
     any_broken = F.lit(False)
     for _, cond in conds:
