@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tradeflow.operators import orders
+from tradeflow.operators import allocation, orders
 from tradeflow.operators.allocation import fitting_requests
 from tradeflow.plans import jobs
 from tradeflow.plans.snapshots import commit
@@ -107,3 +107,18 @@ def test_many_rounds_settle_a_long_chain(spark):
     got = fitting_requests(spark.createDataFrame(chain, "request long, product_id long, quantity int"),
                            spark.createDataFrame([(p, 1) for p in range(29)], "product_id long, stock int"), 0)
     assert sorted(r.request for r in got.collect()) == list(range(0, 28, 2))
+
+
+def test_requests_are_not_gathered_for_joins(spark, monkeypatch, capsys):
+    """Sorted requests look small in files; sending them all to every task would go by way of one process."""
+    summed = allocation._summed
+
+    def explained(rows, stock):
+        summed(rows, stock).explain()
+        return summed(rows, stock)
+    monkeypatch.setattr(allocation, "_summed", explained)
+    wanted = spark.createDataFrame([(1, 1, 2), (2, 1, 2), (3, 1, 1)], "request long, product_id long, quantity int")
+    got = fitting_requests(wanted, spark.createDataFrame([(1, 3)], "product_id long, stock int"))
+    assert sorted(r.request for r in got.collect()) == [1, 3]
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [part" in plan and "BroadcastHashJoin [part" not in plan

@@ -7,7 +7,8 @@ alone leave too little. Each round settles at least every request whose earlier
 
 Running sums are built from the parts of one sorted copy, so a product that most requests ask for is spread over
 many tasks. What a round leaves is written and read back: Spark then knows its size, whereas its estimate for a checkpoint
-multiplies at every join, until after some twenty rounds the number itself no longer fits in memory.
+multiplies at every join, until after some twenty rounds the number itself no longer fits in memory. Sorted rows take so little room
+in files that Spark would send millions of them to every executor by way of the driver, so their joins ask to be merges.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def fitting_requests(demand: DataFrame, stock: DataFrame, replayed: int = REPLAY
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}").hint("merge")
     unknown = demand.join(stock, "product_id", "left_anti").select("request")
     place = F.monotonically_increasing_id()
     rows = stored(demand.select("request", "product_id", F.col("quantity").cast("long").alias("quantity")).join(unknown, "request", "left_anti")
