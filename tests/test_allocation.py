@@ -91,6 +91,30 @@ def test_a_day_sells_what_it_received(spark, shop, tmp_path):
     assert refused == [["Invalid delivery", "Unknown supplier"], ["Insufficient stock", "Unknown customer"]]
 
 
+def priced(spark, *lines):
+    """Order requests of customer 1 from (order, product, quantity, price in millions)."""
+    rows = asked(spark, *[(order, 1, product, n) for order, product, n, _ in lines])
+    prices = spark.createDataFrame([(k, Decimal(millions * 10**6)) for k, (*_, millions) in enumerate(lines)], "line_id long, price decimal(10,2)")
+    return rows.drop("price").join(prices, "line_id")
+
+
+def test_an_order_too_large_for_its_total_is_refused(spark, shop, tmp_path):
+    """The order table holds totals below 100 million. Order 1 is above; what it wants is left to order 2."""
+    deliveries = spark.createDataFrame([(1, 1, 3, 1, Decimal(1), None)], DELIVERY)
+    change = orders.post_day(shop, deliveries, priced(spark, (1, 3, 2, 60), (1, 1, 1, 1), (2, 3, 10, 9), (3, 1, 5, 1)))
+    assert {r.order_id: r.reason for r in change.appended["refused_orders"].collect()} == {1: "Total too large"}
+    after = commit(shop, change, str(tmp_path / "next"))
+    assert {r.order_id: r.total_amount for r in after.sales_order.collect()} == {2: Decimal(90 * 10**6), 3: Decimal(5 * 10**6)}
+    assert {r.product_id: r.stock_quantity for r in after.product.collect()} == {1: 0, 2: 0, 3: 0}
+
+
+def test_lines_that_make_a_total_too_large_are_dropped(spark, shop):
+    """Of order 1, product 2 is out of stock and takes no room in the total; then 50 million do not fit beside 60, but 20 do."""
+    headers, lines, _ = orders.requested_orders(shop, priced(spark, (1, 1, 1, 60), (1, 2, 1, 50), (1, 3, 1, 50), (1, 3, 2, 10), (2, 3, 7, 1), (3, 1, 2, 99)))
+    report = {r.order_id: tuple(r)[1:] for r in orders.place_orders_partial(shop, headers, lines).report.collect()}
+    assert report == {1: (4, 2, Decimal(80 * 10**6)), 2: (1, 1, Decimal(7 * 10**6)), 3: (1, 0, Decimal(0))}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_a_day_of_the_tables_keeps_its_books(spark, request, which):
     folder = request.getfixturevalue(which)
