@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.plans import ingest, refresh, runs
-from tradeflow.sources.tables import TABLE_NAMES, Tables, table_path
+from tradeflow.sources.tables import FOREIGN_KEYS, TABLE_NAMES, Tables, table_path
 from tests.oracle import assert_matches_sql
 
 
@@ -52,3 +52,29 @@ def test_daily_refresh_rerun_replaces_outputs(spark, small, tmp_path):
     assert runs.latest_run(spark, out).endswith("/runs/r2")
     dash = spark.read.parquet(f"{out}/runs/r2/reports/dashboard_kpis")
     assert dash.count() == 10
+
+
+def test_ingest_joins_its_stored_lists_of_missing_references(spark, odd, tmp_path):
+    t = Tables.load(spark, odd)
+    clean, quarantined = ingest.split(t, "order_detail", str(tmp_path))
+    lists = {name: spark.read.parquet(str(tmp_path / name)) for name in ("order_detail.order_id", "order_detail.product_id")}
+    for fk in (fk for fk in FOREIGN_KEYS if fk.child == "order_detail"):
+        found = lists[f"order_detail.{fk.column}"]
+        assert sorted(found.collect()) == sorted(ingest.missing_values(t, fk).collect()), fk
+    for part in (clean, quarantined):
+        read = {os.path.basename(os.path.dirname(path)) for path in part.inputFiles()}
+        assert set(lists) <= read and "sales_order.parquet" not in str(part.inputFiles())
+    assert [sorted(map(str, part.collect())) for part in (clean, quarantined)] == \
+        [sorted(map(str, part.collect())) for part in ingest.split(t, "order_detail")]
+
+
+def test_rows_with_empty_and_unknown_references_are_told_apart(spark, tmp_path):
+    # Made-up rows: a category that exists, one that does not (twice), and none.
+    rows = [(1, "Mouse", 1, 1), (2, "Pad", 1, 9), (2, "Pad", 1, 9), (3, "Hub", 1, None), (1, "Mouse", 1, 1)]
+    t = Tables.of(spark, product_category=spark.createDataFrame([(1, "Mice")], "category_id long, category_name string"),
+                  product=spark.createDataFrame(rows, "product_id long, name string, stock_quantity int, category_id long")
+                  .selectExpr("product_id", "name", "cast(1 as decimal(10,2)) as price", "stock_quantity", "category_id"))
+    clean, quarantined = ingest.split(t, "product", str(tmp_path))
+    assert [r.product_id for r in clean.collect()] == [1]
+    assert sorted((r.product_id, *r.broken_rules) for r in quarantined.collect()) == [
+        (2, "category_id:fk"), (2, "category_id:fk"), (3, "category_id:not_null")]

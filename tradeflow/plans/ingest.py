daily_refresh: find missing references once per table

Symptom: the ingest step of daily_refresh (also ingest_snapshot) worked out missing references twice, once for clean and once for quarantined rows, and shuffled whole tables to join lists that are usually short.
Evidence: on tables ten times those of scale 0.1, the run read 97.6 million rows, shuffled 1134 MB and took 222 s of CPU; each table with references was scanned, checked and shuffled for either output.
Fix: the missing values of each reference are written once under the run's folder and joined from there; their size is then known when the join is planned, so Spark broadcasts a short list and still shuffles for a long one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2056 -> 1690 s, shuffle 10.58 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 9781 -> 7001 s, shuffle 78.06 -> 42.68 GB, spill 1.70 -> 0.01 GB, read 32.71 -> 28.98 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 2618 -> 873 MB; with hot keys, at 1 GB of input CPU 1994 -> 1653 s, shuffle 9.92 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 461 -> 352 MB.

@@ -8,7 +8,9 @@ the memory of a task does not grow with the table.
 
 Reference checks work on the distinct missing values only: the child column
 is aggregated per value, anti-joined to the parent keys, and the (usually
-short) list of missing values is joined back to mark the rows.
+short) list of missing values is joined back to mark the rows.  The ingest job
+stores that list: clean and quarantined rows then use the same one, and as its size
+is known, a short list is joined without a shuffle of the table.
 """
 
 from __future__ import annotations
@@ -69,17 +71,23 @@ def missing_values(t: Tables, fk: ForeignKey) -> DataFrame:
     return values.distinct().join(parents, fk.column, "left_anti")
 
 
-def marked(t: Tables, name: str) -> DataFrame:
+def marked(t: Tables, name: str, missing_folder: str | None = None) -> DataFrame:
     """The table with ``broken_rules``: names ('column:rule') of every rule the row breaks.
 
     The list is built only for rows that break something (a plain OR of the
-    rules decides); clean rows get an empty list.
+    rules decides); clean rows get an empty list.  With ``missing_folder``, the missing values of
+    each reference are written there once, instead of being found again whenever the result is used.
     """
     df = t.get(name)
     conds = [(f"{col}:{rule}", cond) for col, rule, cond in table_rules(name)]
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == name):
         flag = f"_orphan{i}"
-        df = df.join(missing_values(t, fk).withColumn(flag, F.lit(True)), fk.column, "left")
+        missing = missing_values(t, fk)
+        if missing_folder:
+            path = f"{missing_folder}/{name}.{fk.column}"
+            missing.write.mode("overwrite").parquet(path)
+            missing = t.spark.read.schema(missing.schema).parquet(path)
+        df = df.join(missing.withColumn(flag, F.lit(True)), fk.column, "left")
         conds.append((f"{fk.column}:fk", F.coalesce(F.col(flag), F.lit(False))))
     any_broken = F.lit(False)
     for _, cond in conds:
@@ -89,9 +97,9 @@ def marked(t: Tables, name: str) -> DataFrame:
     return df.select(*cols, F.when(any_broken, listed).otherwise(F.array().cast("array<string>")).alias("broken_rules"))
 
 
-def split(t: Tables, name: str) -> tuple[DataFrame, DataFrame]:
+def split(t: Tables, name: str, missing_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean rows written once, quarantined rows with their rule names)."""
-    m = marked(t, name)
+    m = marked(t, name, missing_folder)
     cols = [f.name for f in SCHEMAS[name].fields]
     clean = dealt(m.filter(F.size("broken_rules") == 0).select(*cols), cols, t.get(name).count()).distinct()
     quarantined = m.filter(F.size("broken_rules") > 0)
@@ -159,6 +167,8 @@ INGEST_COUNTS_SQL = ("WITH " + ",\n".join(f"m_{n} AS (SELECT t.*, ({_broken_sql(
 def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
     """Write ``clean/<table>.parquet``, ``quarantine/<table>.parquet`` and the counts under ``target``.
 
+    ``missing/<table>.<column>`` holds the values of each reference that no parent has.
+
     Fails before writing anything if a stored schema differs.  Each clean
     fact file is sorted by its time column (a local sort, no shuffle), so
     the min/max statistics of its row groups let date filters skip them.  Returns the
@@ -167,7 +177,7 @@ def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
     check_schemas(spark, in_folder)
     t = Tables.load(spark, in_folder)
     for name in TABLE_NAMES:
-        clean, quarantined = split(t, name)
+        clean, quarantined = split(t, name, f"{target}/missing")
         if name in DATE_COLUMNS:
             clean = clean.sortWithinPartitions(DATE_COLUMNS[name])
         clean.write.mode("overwrite").parquet(table_path(f"{target}/clean", name))
