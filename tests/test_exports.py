@@ -41,6 +41,14 @@ HEADERS = {
 }
 
 
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    # Made-up names with line breaks, a null and a repeated row, so lines of the file are not rows.
+    rows = spark.createDataFrame([(2, "a\r\nb"), (1, None), (2, "a\r\nb"), (None, "c")], "id long, name string").repartition(3)
+    for single in (True, False):
+        assert exports.write_csv(rows, str(tmp_path / f"some-{single}"), ("ID", "Name"), ("id", True), single_file=single) == 4
+        assert exports.write_csv(rows.limit(0), str(tmp_path / f"none-{single}"), ("ID", "Name"), ("id", True), single_file=single) == 0
+
+
 def test_every_download_on_the_odd_tables(spark, odd, tmp_path):
     t = Tables.load(spark, odd)
     for name, header in HEADERS.items():

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflow.operators import exports
 from tradeflow.plans import ingest, refresh, runs
-from tradeflow.sources.tables import FOREIGN_KEYS, TABLE_NAMES, Tables, table_path
+from tradeflow.sources.tables import FOREIGN_KEYS, SCHEMAS, TABLE_NAMES, Tables, table_path
 from tests.oracle import assert_matches_sql
 
 
@@ -40,10 +41,21 @@ def test_schema_change_fails_before_writing(spark, small, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_ingest_counts_each_table_once(spark, small, tmp_path, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df.columns) or count(df))
+    written = ingest.write_ingest(spark, small, str(tmp_path)).collect()
+    assert sorted(counted) == sorted(SCHEMAS[name].names for name in TABLE_NAMES)
+    assert {r.table_name: r.rows_read for r in written} == {name: count(spark.read.parquet(table_path(small, name))) for name in TABLE_NAMES}
+
+
 def test_daily_refresh_rerun_replaces_outputs(spark, small, tmp_path):
     out = str(tmp_path / "nightly")
     first = {r.output_name: r.rows for r in refresh.daily_refresh(spark, small, out, run_id="r1").collect()}
     assert len(first) == 15 and first["ingest_snapshot"] == 12
+    clean = Tables.load(spark, f"{out}/runs/r1/ingest/clean")
+    assert {name: first[name] for name in exports.EXPORTS} == {name: build(clean).count() for name, (build, _, _) in exports.EXPORTS.items()}
     second = {r.output_name: r.rows for r in refresh.daily_refresh(spark, small, out, run_id="r2").collect()}
     assert first == second
     logs = [spark.read.parquet(f"{out}/runs/{run}/{log}") for run, log in (("r2", "audit_log.parquet"), ("r2", "ingest/clean/audit_log.parquet"))]

daily_refresh: count each raw table and each export once

Symptom: daily_refresh counted the same raw tables up to six times while it checked references and dealt rows out, and worked out every export a second time only to count its rows.
Evidence: on tables ten times those of scale 0.1, a run read 84.4 million rows in 378 stages, though the raw tables hold 8.5 million; the counts for the manifest alone joined and shuffled the orders and payments again.
Fix: a set of tables remembers how many rows each of them has, and a CSV export counts its rows while it writes them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2056 -> 1690 s, shuffle 10.58 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 9781 -> 7001 s, shuffle 78.06 -> 42.68 GB, spill 1.70 -> 0.01 GB, read 32.71 -> 28.98 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 2618 -> 873 MB; with hot keys, at 1 GB of input CPU 1994 -> 1653 s, shuffle 9.92 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 461 -> 352 MB.

@@ -9,7 +9,7 @@ text with their two places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_decimal, day_text, minute_text, stock_band
@@ -161,13 +161,13 @@ def csv_line(values: list[str]) -> str:
     return ",".join(field(v) for v in values)
 
 
-def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[str, bool], single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[str, bool], single_file: bool = True) -> int:
     """Write ``df`` as CSV into the new folder ``path``: header line, CRLF line ends, rows in ``order``.
 
     Each row becomes one text line built by column expressions, so values are
     written exactly as stored (a line break inside a value stays as it is).
     All parts are sorted and written in parallel; in the order of their names they hold the header and then the rows.
-    ``single_file`` joins them into one file for download.
+    ``single_file`` joins them into one file for download. Returns the number of rows, counted while they are written.
     """
     col, ascending = order
     body = df.select(F.lit(1).alias("_part"), F.col(col).alias("_key"),
@@ -175,9 +175,12 @@ def write_csv(df: DataFrame, path: str, header: tuple[str, ...], order: tuple[st
     head = df.sparkSession.createDataFrame([(0, None, csv_line(list(header)))], body.schema)
     key = F.col("_key").asc() if ascending else F.col("_key").desc()
     lines = head.unionByName(body).orderBy("_part", key).select("value")
+    seen = Observation()
+    lines = lines.observe(seen, F.count(F.lit(1)).alias("lines"))
     lines.write.option("lineSep", "\r\n").text(f"{path}/_parts" if single_file else path)
     if single_file:
         _join_parts(df.sparkSession, f"{path}/_parts", f"{path}/part-all.txt")
+    return seen.get["lines"] - 1
 
 
 def _join_parts(spark: SparkSession, parts: str, target: str) -> None:

@@ -65,8 +65,8 @@ def missing_values(t: Tables, fk: ForeignKey) -> DataFrame:
     """
     values = t.get(fk.child).filter(F.col(fk.column).isNotNull()).select(fk.column)
     parents = t.get(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
-    if parents.count() > dealing.ROWS_PER_TASK:
-        rows = t.get(fk.child).count() + parents.count()
+    if t.rows(fk.parent) > dealing.ROWS_PER_TASK:
+        rows = t.rows(fk.child) + t.rows(fk.parent)
         values, parents = (dealt(df, [fk.column], rows) for df in (values, parents))
     return values.distinct().join(parents, fk.column, "left_anti")
 
@@ -101,7 +101,7 @@ def split(t: Tables, name: str, missing_folder: str | None = None) -> tuple[Data
     """(clean rows written once, quarantined rows with their rule names)."""
     m = marked(t, name, missing_folder)
     cols = [f.name for f in SCHEMAS[name].fields]
-    clean = dealt(m.filter(F.size("broken_rules") == 0).select(*cols), cols, t.get(name).count()).distinct()
+    clean = dealt(m.filter(F.size("broken_rules") == 0).select(*cols), cols, t.rows(name)).distinct()
     quarantined = m.filter(F.size("broken_rules") > 0)
     return clean, quarantined
 
@@ -172,7 +172,7 @@ def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
     Fails before writing anything if a stored schema differs.  Each clean
     fact file is sorted by its time column (a local sort, no shuffle), so
     the min/max statistics of its row groups let date filters skip them.  Returns the
-    counts as read back from what was written.
+    counts, those of clean and quarantined rows as read back from what was written.
     """
     check_schemas(spark, in_folder)
     t = Tables.load(spark, in_folder)
@@ -184,11 +184,10 @@ def write_ingest(spark: SparkSession, in_folder: str, target: str) -> DataFrame:
         quarantined.write.mode("overwrite").parquet(table_path(f"{target}/quarantine", name))
     written = None
     for name in TABLE_NAMES:
-        total = t.get(name).agg(F.count(F.lit(1)).alias("rows_read"))
         q = spark.read.parquet(table_path(f"{target}/quarantine", name)).agg(
             F.count(F.lit(1)).alias("rows_quarantined"))
         c = spark.read.parquet(table_path(f"{target}/clean", name)).agg(F.count(F.lit(1)).alias("rows_clean"))
-        part = (total.crossJoin(q).crossJoin(c)
+        part = (q.crossJoin(c).withColumn("rows_read", F.lit(t.rows(name)).cast("bigint"))
                 .select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_clean",
                         (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_clean")).alias("rows_repeated")))
         written = part if written is None else written.unionByName(part)

@@ -52,9 +52,8 @@ def daily_refresh(spark: SparkSession, in_folder: str, out_folder: str, as_of: d
             clean.audit_log.unionByName(entry).write.mode("overwrite").parquet(f"{run}/audit_log.parquet")
     for name in exports.EXPORTS:
         build, header, order = exports.EXPORTS[name]
-        frame = build(clean)
-        exports.write_csv(frame, f"{run}/exports/{name}", header, order)
-        parts.append(frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows"))
+        rows = exports.write_csv(build(clean), f"{run}/exports/{name}", header, order)
+        parts.append(spark.range(1).select(F.lit(name).alias("output_name"), F.lit(rows).cast("bigint").alias("rows")))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)

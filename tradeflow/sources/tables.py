@@ -209,6 +209,7 @@ class Tables:
     #: Files of the tables that do not lie in ``folder``.
     sources: dict[str, tuple[str, ...]] = field(default_factory=dict)
     _read: set[str] = field(default_factory=set)
+    _rows: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
@@ -234,6 +235,12 @@ class Tables:
                 raise KeyError(f"table {name} was not given")
         return self.frames[name]
 
+    def rows(self, name: str) -> int:
+        """The number of rows of a table, which is counted once."""
+        if name not in self._rows:
+            self._rows[name] = self.get(name).count()
+        return self._rows[name]
+
     def files(self, name: str) -> tuple[str, ...] | None:
         """The Parquet files or folders a table is read from; None if it comes from elsewhere."""
         if self.loader is not None or name in self.frames and name not in self._read:
