@@ -220,15 +220,22 @@ def products_bought_together(t: Tables) -> DataFrame:
     """Pairs of products in the same completed order, and how much more often than by chance (``lift``).
 
     Lines and pairs are dealt to as many tasks as their number needs, so the memory of a task does not grow with the tables.
+    Lines are dealt by order, so repeated ones are dropped and the products of an order counted where they are; orders of
+    one product make no pairs and are left out of the pairing.
     """
     shared_folder(t.spark)
     done = t.sales_order.filter(F.col("order_status") == "Completed").select("order_id")
     lines = t.order_detail.filter("quantity > 0").select("order_id", "product_id")
-    bought = dealt(lines, ["order_id"], lines.count()).join(done, "order_id", "left_semi").distinct().checkpoint()
+    # An inner join, as Spark would move a semi join below the dealing and shuffle the lines twice.
+    of_done = dealt(lines, ["order_id"], lines.count()).join(done, "order_id")
+    copy = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy("product_id"))
+    bought = (of_done.withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+              .withColumn("n", F.count("*").over(Window.partitionBy("order_id"))).checkpoint())
     orders = bought.groupBy("product_id").agg(F.count("*").alias("n"))
-    sizes = bought.groupBy("order_id").agg(F.count("*").alias("n"))
-    used = sizes.agg(F.count("*").alias("_orders"), F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)).alias("_pairs")).first()
-    a, b = (bought.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    sizes = bought.groupBy("n").agg(F.expr("count(*) div n").alias("_orders"))
+    used = sizes.agg(*[F.coalesce(F.sum(F.expr(x)), F.lit(0)).alias(name)
+                       for x, name in (("_orders", "_orders"), ("_orders * (n * (n - 1) div 2)", "_pairs"))]).first()
+    a, b = (bought.filter("n > 1").select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
     pairs = (dealt(a.join(b, "order_id").filter("product_a < product_b").select("product_a", "product_b"), ["product_a", "product_b"], used._pairs)
              .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
     for side in "ab":
