@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 from tradeflow.operators import exports
+from tradeflow.plans import jobs
 from tradeflow.sources.tables import SCHEMAS, Tables
 
 
@@ -49,6 +50,31 @@ def test_rows_are_counted_while_they_are_written(spark, tmp_path):
         assert exports.write_csv(rows.limit(0), str(tmp_path / f"none-{single}"), ("ID", "Name"), ("id", True), single_file=single) == 0
 
 
+def test_orders_are_joined_once_for_the_file_and_the_result(spark, odd, monkeypatch):
+    places = {}
+    written = exports.write_csv
+    monkeypatch.setattr(exports, "write_csv", lambda df, path, *a, **b: places.update({path: df.inputFiles()}) or written(df, path, *a, **b))
+    rows = jobs.export_orders(spark, odd)
+    [(path, read)] = places.items()
+    assert read == rows.inputFiles() and not any("sales_order" in file for file in read)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, exports.export_orders(Tables.load(spark, odd)).collect()))
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 1
+
+
+def test_orders_keep_every_payment_and_lose_only_those_without_a_customer(spark):
+    # Made-up orders: paid twice, unpaid without an employee, of an unknown customer, and without a customer.
+    at = dt.datetime(2026, 3, 5, 14, 7)
+    orders = [(1, 1, 5, at, Decimal("9.50"), "Completed"), (2, 1, None, None, None, "Pending"), (3, 8, 5, at, Decimal("1.00"), "Completed"),
+              (4, None, 5, at, Decimal("1.00"), "Completed")]
+    payments = [(1, 1, Decimal("4.00"), "Cash", "Partial", at), (2, 1, Decimal("5.50"), "Card", "Paid", at), (3, 3, Decimal("1.00"), "Cash", "Paid", at)]
+    t = Tables.of(spark, sales_order=spark.createDataFrame(orders, SCHEMAS["sales_order"]), payment=spark.createDataFrame(payments, SCHEMAS["payment"]),
+                  customer_account=spark.createDataFrame([(1, "Sara", None, None, None, "Active", None)], SCHEMAS["customer_account"]),
+                  employee=spark.createDataFrame([(5, "Omar", None, None, None, None)], SCHEMAS["employee"]))
+    assert sorted(map(tuple, exports.export_orders(t).collect()), key=str) == [
+        (1, "Sara", "Omar", "05 Mar 2026 14:07", Decimal("9.50"), "Completed", "Card"),
+        (1, "Sara", "Omar", "05 Mar 2026 14:07", Decimal("9.50"), "Completed", "Cash"), (2, "Sara", None, None, None, "Pending", None)]
+
+
 def test_every_download_on_the_odd_tables(spark, odd, tmp_path):
     t = Tables.load(spark, odd)
     for name, header in HEADERS.items():

export_orders: join the orders once for the file and the result

Symptom: export_orders shuffled 204 MB on tables of 36 MB.
Evidence: the joins of orders, customers and payments (81 MB of shuffles) ran once for the CSV file and again for whoever used the returned rows, and their last step a third time to find the sort ranges.
Fix: the joined rows are stored once as Parquet below the shared folder; the sort for the file and the result read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 457 -> 378 s, shuffle 1.43 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.75 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1658 -> 1250 s, shuffle 12.53 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 4.68 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 454 -> 401 s, shuffle 1.40 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.75 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -211,9 +211,16 @@ def _join_parts(spark: SparkSession, parts: str, target: str) -> None:
     files.delete(where, True)
 
 
-def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True) -> DataFrame:
-    """Build one of the six exports, write it under ``path`` and return its rows."""
+def export_to_csv(t: Tables, name: str, path: str, single_file: bool = True, rows_path: str | None = None) -> DataFrame:
+    """Build one of the six exports, write it under ``path`` and return its rows.
+
+    With ``rows_path``, a new folder, the rows are stored there first. Sorting them for the file and using the
+    result then read the stored rows instead of joining the tables again.
+    """
     build, header, order = EXPORTS[name]
     rows = build(t)
+    if rows_path:
+        rows.write.parquet(rows_path)
+        rows = t.spark.read.schema(rows.schema).parquet(rows_path)
     write_csv(rows, path, header, order, single_file=single_file)
     return rows

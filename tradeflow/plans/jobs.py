@@ -298,7 +298,8 @@ def export_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_to_csv(_t(spark, folder), "export_orders", fresh_location(spark, "export_orders"))
+    return exports.export_to_csv(_t(spark, folder), "export_orders", fresh_location(spark, "export_orders"),
+                                 rows_path=fresh_location(spark, "export_orders_rows"))
 
 
 def export_transactions(spark: SparkSession, folder: str) -> DataFrame:
